@@ -10,11 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pumpjack.config import LEVELS
-from pumpjack.functions.numeric import r2
+from pumpjack.functions.numeric import dec, r2
 
 
 def variance(value: Column, reference: Column) -> Column:
-    return r2((value - reference) / reference * 100)
+    """Percent variance rounded to 2 places, computed in decimal (callers guard a zero
+    reference)."""
+    return r2((dec(value) - dec(reference)) / dec(reference) * 100)
 
 
 def grade_level(value: Column, reference: Column, direction: Column | str,

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 
 def dec(col: Column) -> Column:
-    """A measure as ``decimal(18,6)``, its stored type, for exact sums and means."""
-    return col.cast("decimal(18,6)")
+    """A measure as a decimal with 6 places (its stored scale), so that sums, means and
+    ratios that land exactly on a half cent round the way a NUMERIC column does."""
+    return col.cast("decimal(28,6)")
 
 
 def r2(col: Column) -> Column:
-    """Round half up to 2 places."""
-    return F.round(col, 2)
+    """Round half up to 2 places; the result is a double."""
+    return F.round(col, 2).cast("double")
 
 
 def rnd(col: Column, places: int) -> Column:
-    return F.round(col, places)
+    return F.round(col, places).cast("double")
 
 
 def div_if_positive(num: Column, den: Column) -> Column:
@@ -36,6 +37,6 @@ def div_if_nonzero(num: Column, den: Column) -> Column:
 
 
 def pct_variance(value: Column, reference: Column) -> Column:
-    """``(value - reference) / reference * 100`` rounded to 2 places; NULL for a zero or
-    NULL reference."""
-    return r2(div_if_nonzero(value - reference, reference) * 100)
+    """``(value - reference) / reference * 100`` rounded to 2 places, computed in decimal;
+    NULL for a zero or NULL reference."""
+    return F.when(reference != 0, r2((dec(value) - dec(reference)) / dec(reference) * 100))

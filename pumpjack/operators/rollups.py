@@ -293,7 +293,7 @@ def hourly_physics(hourly: DataFrame, day_kpis: DataFrame, wells: DataFrame,
                ["well_id", "day"], "left")
          .join(wells.select("well_id", F.col("peso_sarta_aire").alias("_air")), "well_id", "left")
          .join(reserve.select("well_id", F.col("gravedad_api").alias("_api")), "well_id", "left"))
-    rod_air_klb = r2(F.col("_air") / 1000)
+    rod_air_klb = r2(dec(F.col("_air")) / 1000)
     th, fluid = F.col("theoretical_bbl"), F.col("fluid")
     return h.select(
         "well_id", "day", "hour",

@@ -59,9 +59,11 @@ def _eq(a, b, tol):
 
 
 def assert_same(spark_df, sql: str, base_dir: str, key: list[str], tol: float = 1e-6,
-                max_report: int = 5):
+                max_report: int = 5, ignore: list[str] | None = None):
     got = spark_df.toPandas()
     want = duck(sql, base_dir)
+    for col in ignore or []:
+        got, want = got.drop(columns=[col]), want.drop(columns=[col])
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), f"rows: spark {len(got)} vs sql {len(want)}"
     got = got.sort_values(key, na_position="first").reset_index(drop=True)
