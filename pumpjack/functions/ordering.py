@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpjack.session import shared_dir
+
 _LOCAL_BITS = 33
 
 
@@ -16,6 +18,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     each partition's starting position.  The numbered frame is checkpointed so both uses
     see the same rows.
     """
+    shared_dir(df.sparkSession)
     numbered = (df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
                 .checkpoint())
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)

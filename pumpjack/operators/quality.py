@@ -86,8 +86,13 @@ def row_flags(r: DataFrame, limits: DataFrame) -> DataFrame:
         .otherwise("PASS"))
 
 
-def validate_diagnoses(diagnoses: DataFrame, strokes: DataFrame) -> DataFrame:
-    """Checks broken by each diagnosis, in a fixed order; valid when none."""
+def validate_diagnoses(diagnoses: DataFrame, strokes: DataFrame, keep: bool = False) -> DataFrame:
+    """Checks broken by each diagnosis, in a fixed order; valid when none.
+
+    ``keep`` also returns the diagnosis's own columns (for the clean and quarantine
+    tables).  Both lookups are aggregates joined back by key: stroke ids are made
+    distinct and diagnosis ids counted before joining, so no side multiplies.
+    """
     ids = strokes.select("stroke_id").distinct().withColumn("_known", F.lit(True))
     dup = (diagnoses.groupBy("diagnostico_id").agg(F.count(F.lit(1)).alias("_n")))
     j = (diagnoses.join(ids, "stroke_id", "left").join(dup, "diagnostico_id", "left"))
@@ -97,7 +102,8 @@ def validate_diagnoses(diagnoses: DataFrame, strokes: DataFrame) -> DataFrame:
         F.when((score < 0) | (score > 1), F.lit("score_range")),
         F.when(F.col("_known").isNull(), F.lit("stroke_exists")),
         F.when(F.col("_n") > 1, F.lit("diagnosis_unique"))))
-    return j.select("diagnostico_id", "stroke_id", (F.size(checks) == 0).alias("valid"),
+    extra = [c for c in diagnoses.columns if c not in ("diagnostico_id", "stroke_id")] if keep else []
+    return j.select("diagnostico_id", "stroke_id", *extra, (F.size(checks) == 0).alias("valid"),
                     checks.alias("failed"))
 
 
@@ -150,20 +156,24 @@ def reconcile_layers(wells: DataFrame, readings: DataFrame, reserves: DataFrame)
                     F.when((readings_n > 0) & (days > 0), "OK").otherwise("MISSING").alias("status"))
 
 
-def profile_completeness(df: DataFrame) -> DataFrame:
-    """Rows, non-null count, approximate distinct count and coverage of every column,
-    all from one aggregate over the table."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in df.columns:
-        aggs.append(F.count(F.col(c)).alias(f"{c}|nn"))
-        aggs.append(F.approx_count_distinct(F.col(c), 0.05).alias(f"{c}|nd"))
-    stats = df.agg(*aggs)
-    specs = [F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("rows"),
-                      F.col(f"`{c}|nn`").alias("non_null"),
-                      F.col(f"`{c}|nd`").alias("distinct_approx")) for c in df.columns]
-    out = stats.select(F.inline(F.array(*specs)))
-    return out.withColumn("coverage_pct",
-                          F.when(F.col("rows") > 0, F.col("non_null") / F.col("rows") * 100))
+def profile_completeness(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Rows, non-null count, approximate distinct count and coverage of every column.
+
+    Each row is unpivoted into (column, hash of value) cells and one aggregate groups them
+    by column name, so the map side keeps one HyperLogLog++ sketch per column (fixed
+    memory, relative standard deviation ``rsd``) and only the sketches are shuffled.  A
+    single sketch expression keeps the aggregation buffer small however many columns the
+    table has.  Values are hashed to 64 bits first so that every column fits one type.
+    """
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in df.columns])))
+    stats = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("h").alias("non_null"),
+        F.approx_count_distinct("h", rsd).alias("distinct_approx"))
+    return stats.withColumn("coverage_pct",
+                            F.when(F.col("rows") > 0, F.col("non_null") / F.col("rows") * 100))
 
 
 def tag_coverage(landing: DataFrame, k: int = 20) -> DataFrame:

@@ -6,15 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.operators import quality
+from pumpjack.operators.readings import merge_readings
 from pumpjack.operators.snapshot import link_status as link_state
 from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import AS_OF
+from pumpjack.session import run_dir
+from pumpjack.sources.sinks import replace_partitions, write_new
 
 
-def dq_range_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One verdict per merged reading and range rule, all rules in one pass."""
-    return quality.range_verdicts(Warehouse(spark, base_dir).merged).select(
-        "well_id", "timestamp_lectura", "rule", "value", "min_value", "max_value", "verdict")
+VERDICT_COLUMNS = ["well_id", "timestamp_lectura", "rule", "value", "min_value", "max_value",
+                   "verdict"]
+
+
+def dq_range_check(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One verdict per merged reading and range rule, all rules in one pass.
+
+    Verdicts are written partitioned by reading date; a rerun replaces the verdicts of
+    the dates it covers and keeps the others, and the key (well, time, rule) is unique
+    within a date, so reruns never duplicate a verdict.
+    """
+    out_dir = out_dir or run_dir(spark, "dq_results")
+    verdicts = quality.range_verdicts(Warehouse(spark, base_dir).merged).select(
+        *VERDICT_COLUMNS, F.to_date("timestamp_lectura").alias("date"))
+    # Range partitioning on (date, well, time) gives balanced tasks, each covering a
+    # contiguous slice of one or two dates: few files per date, and a busy well's day is
+    # split across tasks instead of landing in one.
+    ordered = verdicts.repartitionByRange("date", "well_id", "timestamp_lectura")
+    written = replace_partitions(ordered, out_dir, ["date"])
+    return written.select(*VERDICT_COLUMNS)
 
 
 def dq_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,7 +52,6 @@ def _well_status(w: Warehouse, as_of: str) -> DataFrame:
     # Only the last day of readings can hold verdicts in the window; the filter reaches
     # the Parquet scan before the merge.
     recent = w.readings.where(F.col("timestamp_lectura") >= since)
-    from pumpjack.operators.readings import merge_readings
     verdicts = quality.range_verdicts(merge_readings(recent))
     return quality.well_dq_status(w.wells, verdicts, as_of)
 
@@ -49,10 +67,22 @@ def dq_row_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.row_flags(w.merged, w.limits)
 
 
-def validate_diagnoses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outside-service diagnoses with the checks each one breaks."""
+def validate_diagnoses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outside-service diagnoses with the checks each one breaks.
+
+    Valid rows go to ``<out_dir>/clean`` with their original columns; rejected rows go to
+    ``<out_dir>/quarantine`` together with the list of failed checks.  Both are written
+    from one checked table, so the diagnoses are read and joined once.
+    """
+    out_dir = out_dir or run_dir(spark, "diagnoses")
     w = Warehouse(spark, base_dir)
-    return quality.validate_diagnoses(w.t.stroke_diagnoses, w.t.card_strokes)
+    diagnoses = w.t.stroke_diagnoses
+    checked = write_new(quality.validate_diagnoses(diagnoses, w.t.card_strokes, keep=True),
+                        "diagnoses", f"{out_dir}/checked")
+    checked.where("valid").select(*diagnoses.columns).write.mode("error").parquet(
+        f"{out_dir}/clean")
+    checked.where(~F.col("valid")).write.mode("error").parquet(f"{out_dir}/quarantine")
+    return checked.select("diagnostico_id", "stroke_id", "valid", "failed")
 
 
 def find_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +100,7 @@ def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, non-null and approximate distinct counts and coverage per readings column."""
-    return quality.profile_completeness(Warehouse(spark, base_dir).readings)
+    return quality.profile_completeness(Warehouse(spark, base_dir).readings, rsd=0.01)
 
 
 def tag_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

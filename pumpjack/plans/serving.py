@@ -9,15 +9,26 @@ from pumpjack.operators import dimensions, grading, models, serving
 from pumpjack.operators.snapshot import link_status
 from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import AS_OF
+from pumpjack.session import run_dir
+from pumpjack.sources.sinks import insert_missing
 
 KPI_METRICS = ["kpi_mtbf", "kpi_uptime", "kpi_kwh_bbl", "kpi_vol_eff", "pump_fill_monitor"]
 
 
-def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Calendar covering the readings, padded by a year on each side."""
+def _calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimensions.dim_date(dimensions.calendar_bounds(Warehouse(spark, base_dir).readings))
 
 
+def dim_date(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Calendar covering the readings, padded by a year on each side.
+
+    Dates are inserted into the table at ``table_dir`` only when missing, so a rerun adds
+    nothing and rows already there are kept as they are.
+    """
+    table_dir = table_dir or run_dir(spark, "dim_date")
+    return insert_missing(_calendar(spark, base_dir), table_dir, ["date_key"])
+
+
 def dim_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 24 hours of the day with day and night labels."""
     return dimensions.dim_hour(spark)
@@ -25,7 +36,7 @@ def dim_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months of the calendar dimension."""
-    return dimensions.dim_month(dim_date(spark, base_dir))
+    return dimensions.dim_month(_calendar(spark, base_dir))
 
 
 def dim_well(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", app: str = "pumpjack",
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # One JVM runs the driver and all tasks; the default 1 GiB heap is too small.
+        conf["spark.driver.memory"] = "8g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
