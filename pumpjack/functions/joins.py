@@ -20,3 +20,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def single_row(df: DataFrame) -> DataFrame:
     """Broadcast a one-row frame (a global aggregate); its size is one row by construction."""
     return F.broadcast(df)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of ``one_row`` (a global aggregate: exactly one row) to every row
+    of ``df``.  It is a broadcast hash join on a constant key, so the output has as many
+    rows as ``df`` and ``df`` is never shuffled."""
+    key = "__attach"
+    return (df.withColumn(key, F.lit(0))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key).drop(key))

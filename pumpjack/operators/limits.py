@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.config import TEMPLATE_WELL, WELL_DEFAULTS
+from pumpjack.functions.joins import attach_row
 
 LIMIT_FIELDS = ["target_value", "baseline_value", "min_critical", "min_warning",
                 "max_warning", "max_critical", "tolerancia_variacion_pct"]
@@ -28,7 +29,7 @@ def effective_limits(wells: DataFrame, limits: DataFrame) -> DataFrame:
     template = (lim.where(F.col("well_id") == TEMPLATE_WELL)
                 .agg(F.collect_list(F.struct("variable_name", *LIMIT_FIELDS)).alias("tmpl")))
     well_ids = wells.select("well_id").union(limits.select("well_id")).distinct()
-    grid = (well_ids.crossJoin(F.broadcast(template))
+    grid = (attach_row(well_ids, template)
             .select("well_id", F.explode("tmpl").alias("t"))
             .select("well_id", "t.*"))
     own = lim.select("well_id", "variable_name",
@@ -64,7 +65,7 @@ def resolve_targets(wells: DataFrame, limits: DataFrame) -> DataFrame:
     template = own.where(F.col("well_id") == TEMPLATE_WELL).agg(
         *[F.max(f"own_{n}").alias(f"tmpl_{n}") for n in TARGET_VARIABLES])
     j = (wells.select("well_id", "longitud_carrera_nominal_unidad_in")
-         .join(own, "well_id", "left").crossJoin(F.broadcast(template)))
+         .join(own, "well_id", "left").transform(lambda d: attach_row(d, template)))
     cols = [F.coalesce(F.col(f"own_{n}"), F.col(f"tmpl_{n}"), F.lit(WELL_DEFAULTS[n])).alias(n)
             for n in ("spm_target", "fill_target", "kwh_bbl_target")]
     cols.append(F.coalesce(F.col("own_stroke_target"), F.col("longitud_carrera_nominal_unidad_in"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.config import CONSISTENCY_RULES, RANGE_RULES, TEMPLATE_WELL
+from pumpjack.functions.joins import attach_row
 
 
 def range_verdicts(r: DataFrame, rules: dict = RANGE_RULES) -> DataFrame:
@@ -71,8 +72,8 @@ def row_flags(r: DataFrame, limits: DataFrame) -> DataFrame:
     bounds = (limits.where((F.col("well_id") == TEMPLATE_WELL)
                            & (F.col("variable_name") == "presion_cabezal"))
               .agg(F.max("min_warning").alias("_lo"), F.max("max_warning").alias("_hi")))
-    j = r.select("well_id", "timestamp_lectura", "spm_promedio", "potencia_actual_motor",
-                 "presion_cabezal").crossJoin(F.broadcast(bounds))
+    j = attach_row(r.select("well_id", "timestamp_lectura", "spm_promedio",
+                            "potencia_actual_motor", "presion_cabezal"), bounds)
     spm, power, whp = F.col("spm_promedio"), F.col("potencia_actual_motor"), F.col("presion_cabezal")
     flags = {
         "spm_flag": F.coalesce((spm < 1) | (spm > 20), F.lit(False)),

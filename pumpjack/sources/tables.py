@@ -125,6 +125,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 READING_COLUMNS = [c for c, _ in _COLUMNS["well_readings"]]
+LANDING_COLUMNS = [c for c, _ in _COLUMNS["scada_landing"]]
 READING_TYPES = dict(_COLUMNS["well_readings"])
 CARD_COLUMNS = ["surface_rod_position", "surface_rod_load",
                 "downhole_pump_position", "downhole_pump_load"]
