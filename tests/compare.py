@@ -74,3 +74,15 @@ def assert_same(spark_df, sql: str, base_dir: str, key: list[str], tol: float =
             if not _eq(got.at[i, col], want.at[i, col], tol):
                 bad.append((col, [got.at[i, k] for k in key], got.at[i, col], want.at[i, col]))
     assert not bad, f"{len(bad)} mismatches, e.g. {bad[:max_report]}"
+
+
+def assert_frames_close(got_df, want_df, key: list[str], tol: float = 1e-6):
+    """Two Spark frames hold the same rows, doubles equal within ``tol``."""
+    got = got_df.toPandas()
+    want = want_df.select(*got.columns).toPandas()
+    assert len(got) == len(want), f"rows: {len(got)} vs {len(want)}"
+    got = got.sort_values(key, na_position="first").reset_index(drop=True)
+    want = want.sort_values(key, na_position="first").reset_index(drop=True)
+    bad = [(c, i) for c in got.columns for i in range(len(got))
+           if not _eq(got.at[i, c], want.at[i, c], tol)]
+    assert not bad, f"{len(bad)} mismatches, e.g. {bad[:5]}"
