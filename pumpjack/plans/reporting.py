@@ -9,6 +9,8 @@ from pumpjack.config import WELL_DEFAULTS
 from pumpjack.functions.grading import grade_level
 from pumpjack.operators import rollups
 from pumpjack.operators.readings import latest_non_null, merge_readings, newest_reserve
+from pumpjack.session import run_dir
+from pumpjack.sources.sinks import replace_partitions
 from pumpjack.sources.tables import Tables
 
 
@@ -16,9 +18,14 @@ def _merged(t: Tables) -> DataFrame:
     return merge_readings(t.well_readings)
 
 
-def hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly facts per well: gauge means, counter maxima, run minutes, motor state."""
-    return rollups.hourly_rollup(_merged(Tables(spark, base_dir)))
+def hourly_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly facts per well: gauge means, counter maxima, run minutes, motor state.
+
+    Written to ``out_dir`` partitioned by date; a rerun replaces the dates it covers.
+    """
+    hourly = rollups.hourly_rollup(_merged(Tables(spark, base_dir)))
+    out_dir = out_dir or run_dir(spark, "hourly")
+    return replace_partitions(hourly, out_dir, ["day"]).select(*hourly.columns)
 
 
 def counter_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,9 +54,16 @@ def hourly_oil_uptime_grade(spark: SparkSession, base_dir: str) -> DataFrame:
                          var.alias("variance"), level.alias("level"))
 
 
-def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily facts per well: production, run time, energy, loads and failure flags."""
-    return rollups.daily_rollup(_merged(Tables(spark, base_dir)))
+def daily_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily facts per well: production, run time, energy, loads and failure flags.
+
+    Written to ``out_dir`` partitioned by month; a rerun replaces the months it covers.
+    """
+    daily = rollups.daily_rollup(_merged(Tables(spark, base_dir)))
+    out_dir = out_dir or run_dir(spark, "daily")
+    written = replace_partitions(daily.withColumn("month", F.date_format("day", "yyyy-MM")),
+                                 out_dir, ["month"])
+    return written.select(*daily.columns)
 
 
 def end_of_day_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,9 +82,15 @@ def daily_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.daily_completeness(rollups.daily_rollup(_merged(Tables(spark, base_dir))))
 
 
-def monthly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly facts per well from daily facts."""
-    return rollups.monthly_rollup(rollups.daily_rollup(_merged(Tables(spark, base_dir))))
+def monthly_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly facts per well from daily facts, always over whole months.
+
+    Written to ``out_dir`` partitioned by month: each month present in the input is
+    recomputed from all of its days and replaces that month as a whole.
+    """
+    monthly = rollups.monthly_rollup(rollups.daily_rollup(_merged(Tables(spark, base_dir))))
+    out_dir = out_dir or run_dir(spark, "monthly")
+    return replace_partitions(monthly, out_dir, ["month"]).select(*monthly.columns)
 
 
 def daily_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
