@@ -301,3 +301,53 @@ def hourly_physics(hourly: DataFrame, day_kpis: DataFrame, wells: DataFrame,
         F.col("tank_temp").alias("tank_temp_f"),
         (rod_air_klb * (1 - F.coalesce(api, F.lit(30.0)) / 141.5)).alias("buoyant_rod_weight"),
         F.when((fluid > 0) & (th > 0), r2(fluid / th * 100)).alias("lift_eff_pct"))
+
+
+# The seven daily means filled by ``daily_averages``: output -> (hourly column, raw column).
+DAILY_MEANS = {
+    "avg_lift_eff_pct": ("lift_eff_pct", "eficiencia_levantamiento"),
+    "avg_buoyant_rod_weight": ("buoyant_rod_weight", "rod_weight_buoyant"),
+    "avg_fluid_level_ft": ("fluid_level_ft", "nivel_fluido_dinamico"),
+    "avg_pdp_psi": ("pdp", "presion_descarga_bomba"),
+    "avg_tank_temp_f": ("tank_temp", "temperatura_tanque_aceite"),
+    "avg_motor_power_hp": ("power_hp", "potencia_actual_motor"),
+    "avg_fluid_flow_bpd": ("fluid_flow", "fluid_flow_monitor_bpd"),
+}
+# Raw means are used only where one of these is still missing after the hourly means.
+RAW_MEAN_GATE = ["avg_lift_eff_pct", "avg_buoyant_rod_weight", "avg_fluid_level_ft"]
+
+
+def daily_averages(daily: DataFrame, hourly: DataFrame, physics: DataFrame,
+                   r: DataFrame) -> DataFrame:
+    """Seven daily means per well-day: the mean of the hourly values first; the mean of
+    the day's merged readings fills what is left, but only on days where lift
+    efficiency, buoyant rod weight or fluid level is still missing.
+
+    Both sources are aggregated to one row per well-day before the joins.
+    """
+    keys = ["well_id", "day", "hour"]
+    hours = hourly.select(*keys, "pdp", "tank_temp", "power_hp", "fluid_flow").join(
+        physics.select(*keys, "lift_eff_pct", "buoyant_rod_weight", "fluid_level_ft"),
+        keys, "left")
+    from_hours = hours.groupBy("well_id", "day").agg(
+        *[F.avg(h).alias(f"h_{name}") for name, (h, _) in DAILY_MEANS.items()])
+    from_raw = (r.withColumn("day", F.to_date("timestamp_lectura")).groupBy("well_id", "day")
+                .agg(*[F.avg(raw).alias(f"r_{name}") for name, (_, raw) in DAILY_MEANS.items()]))
+    j = (daily.select("well_id", "day").join(from_hours, ["well_id", "day"], "left")
+         .join(from_raw, ["well_id", "day"], "left"))
+    gate = F.lit(False)
+    for name in RAW_MEAN_GATE:
+        gate = gate | F.col(f"h_{name}").isNull()
+    cols = [F.coalesce(F.col(f"h_{name}"), F.when(gate, F.col(f"r_{name}"))).alias(name)
+            for name in DAILY_MEANS]
+    return j.select("well_id", "day", *cols)
+
+
+def monthly_refresh(monthly: DataFrame, averages: DataFrame, reserve: DataFrame) -> DataFrame:
+    """Monthly facts with the seven means of their enriched days (unweighted means of the
+    daily means) and remaining reserves defaulting to the well's initial reserve."""
+    means = (averages.withColumn("month", F.date_format("day", "yyyy-MM"))
+             .groupBy("well_id", "month").agg(*[F.avg(n).alias(n) for n in DAILY_MEANS]))
+    return (monthly.join(means, ["well_id", "month"], "left")
+            .join(reserve.select("well_id", F.col("reserva_inicial_teorica")
+                                 .alias("remaining_reserves_bbl")), "well_id", "left"))

@@ -111,3 +111,27 @@ def hourly_physics(spark: SparkSession, base_dir: str) -> DataFrame:
         daily.select("well_id", "day", "fluid"), ["well_id", "day"])
     return rollups.hourly_physics(rollups.hourly_rollup(r), day_kpis, t.well_master,
                                   newest_reserve(t.reserve_records))
+
+
+def _physics_inputs(t: Tables):
+    r = _merged(t)
+    daily = rollups.daily_rollup(r)
+    day_kpis = rollups.daily_kpis(daily, t.well_master).join(
+        daily.select("well_id", "day", "fluid"), ["well_id", "day"])
+    hourly = rollups.hourly_rollup(r)
+    reserve = newest_reserve(t.reserve_records)
+    physics = rollups.hourly_physics(hourly, day_kpis, t.well_master, reserve)
+    return r, daily, hourly, physics, reserve
+
+
+def daily_averages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven daily means from hourly values first and merged readings second."""
+    r, daily, hourly, physics, _ = _physics_inputs(Tables(spark, base_dir))
+    return rollups.daily_averages(daily, hourly, physics, r)
+
+
+def monthly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly facts with the means of their enriched days and remaining reserves."""
+    r, daily, hourly, physics, reserve = _physics_inputs(Tables(spark, base_dir))
+    averages = rollups.daily_averages(daily, hourly, physics, r)
+    return rollups.monthly_refresh(rollups.monthly_rollup(daily), averages, reserve)

@@ -94,7 +94,8 @@ def fill_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
                                  _loads(w), acc)
 
 
-def _kpi_wide(w: Warehouse, as_of: str) -> DataFrame:
+def kpi_wide_of(w: Warehouse, as_of: str) -> DataFrame:
+    """The wide KPI table of a warehouse context."""
     from pumpjack.operators import rollups
     from pumpjack.operators.readings import latest_non_null
     hours = latest_non_null(w.readings, "horas_operacion_acumuladas", "lifetime_hours")
@@ -109,12 +110,12 @@ def _kpi_wide(w: Warehouse, as_of: str) -> DataFrame:
 
 def kpi_wide(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The wide KPI serving table."""
-    return _kpi_wide(Warehouse(spark, base_dir), as_of)
+    return kpi_wide_of(Warehouse(spark, base_dir), as_of)
 
 
 def kpi_daily_history(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Wide KPI rows that carry a daily MTBF."""
-    wide = _kpi_wide(Warehouse(spark, base_dir), as_of)
+    wide = kpi_wide_of(Warehouse(spark, base_dir), as_of)
     return wide.where(F.col("mtbf_day_hours").isNotNull()).select(
         "well_id", "day", "mtbf_day_hours", "mtbf_day_days", "uptime_pct", "kwh_bbl",
         "vol_eff_pct", "oil", "fluid", "run_hours", "failures", "mtbf_target", "uptime_target",
@@ -123,7 +124,7 @@ def kpi_daily_history(spark: SparkSession, base_dir: str, as_of: str = AS_OF) ->
 
 def kpi_monthly_summary(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Wide KPI rows with a monthly MTBF, labelled ``Mon YYYY`` (still one row per day)."""
-    wide = _kpi_wide(Warehouse(spark, base_dir), as_of)
+    wide = kpi_wide_of(Warehouse(spark, base_dir), as_of)
     return wide.where(F.col("mtbf_month_hours").isNotNull()).select(
         "well_id", "day", "month", F.date_format("day", "MMM yyyy").alias("month_label"),
         "mtbf_month_hours", "mtbf_month_days", "month_uptime_pct", "month_kwh_bbl",
