@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 
 def event_ts(moddate: Column, modtime: Column) -> Column:
-    """``date(moddate) + modtime``; NULL when the time text is not ``HH:MM:SS``."""
+    """``date(moddate) + modtime``; NULL when the time text is not ``HH:MM:SS`` or names
+    no valid time of day.
+
+    The timestamp is assembled from integer parts (``substring_index`` and a cast, no
+    regex split or interval arithmetic), which keeps this per-row expression about as
+    cheap as reading the column.
+    """
     ok = modtime.rlike(r"^\d{1,2}:\d{2}:\d{2}$")
-    parts = F.split(modtime, ":")
-    interval = F.make_dt_interval(
-        F.lit(0), parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("decimal(18,6)"))
-    day = F.date_trunc("day", moddate).cast("timestamp_ntz")
-    return F.when(ok, day + interval)
+    hours = F.substring_index(modtime, ":", 1).try_cast("int")
+    minutes = F.substring_index(F.substring_index(modtime, ":", 2), ":", -1).try_cast("int")
+    seconds = F.substring_index(modtime, ":", -1).try_cast("decimal(16,6)")
+    ts = F.try_make_timestamp_ntz(F.year(moddate), F.month(moddate), F.dayofmonth(moddate),
+                                  hours, minutes, seconds)
+    return F.when(ok, ts)
 
 
 def day_start(day: Column) -> Column:

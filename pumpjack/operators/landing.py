@@ -92,41 +92,72 @@ def latest_per_tag(landing: DataFrame, day: str) -> DataFrame:
                        F.col("b.measure").alias("measure"), F.col("b.event_ts").alias("event_ts"))
 
 
-def typed_measure(measure: Column, data_type: T.DataType) -> Column:
-    """Measure text as ``data_type``: blanks trimmed, a decimal comma read as a point,
-    unreadable text (``N/A``, empty, junk) NULL.  Text tags are kept as given."""
+def measure_number(measure: Column) -> Column:
+    """Measure text as a number: blanks trimmed, a decimal comma read as a point,
+    unreadable text (``N/A``, empty, junk) NULL."""
+    return F.regexp_replace(F.trim(measure), ",", ".").try_cast("double")
+
+
+def typed_measure(measure: Column, number: Column, data_type: T.DataType) -> Column:
+    """The value of a tag as ``data_type`` from its text and its parsed number: text tags
+    keep their text (blank is NULL), flags are non-zero numbers, counters whole numbers."""
     if isinstance(data_type, T.StringType):
         return F.when(F.trim(measure) != "", measure)
-    text = F.regexp_replace(F.trim(measure), ",", ".")
     if isinstance(data_type, T.BooleanType):
-        return text.try_cast("double").cast("boolean")
-    number = text.try_cast("double")
+        return number.cast("boolean")
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         return F.when(number == F.floor(number), number.try_cast(data_type))
     return number
 
 
+TEXT_COLUMNS = [c for c in MEASURE_COLUMNS if isinstance(READING_TYPES[c], T.StringType)]
+NUMBER_COLUMNS = [c for c in MEASURE_COLUMNS if c not in TEXT_COLUMNS]
+WHOLE_COLUMNS = [c for c in NUMBER_COLUMNS
+                 if isinstance(READING_TYPES[c], (T.IntegerType, T.LongType))]
+
+
 def pivot_tags(landing: DataFrame, tag_map: DataFrame, wells: DataFrame,
                bucket: str | None = None) -> DataFrame:
     """Pivot landing rows to one reading per well and event time (or time ``bucket``,
     e.g. ``'minute'``).  Unknown wells and unmapped tags are dropped; repeated values of
     a tag in a bucket take the largest (``on`` if any for the motor state).
 
-    The tag catalog is joined to name each row's column, and one aggregate of
-    conditional maxima (one per declared reading column) builds the wide row, with
-    partial aggregation before the shuffle on (well, time).
+    Each measure is parsed once.  Numeric tags go through Spark's pivot with the column
+    list given (no extra job to find it): an aggregate by (well, time, column) and a
+    placement aggregate, both hash-based with partial aggregation before the shuffle.
+    Text tags (dynamometer cards, a few percent of rows) are pivoted on their own, since
+    the largest text cannot use hash aggregation, and joined back by key.
     """
     tags = bounded_broadcast(tag_map.select("var_id", "column_name"))
     known = bounded_broadcast(wells.select(F.col("well_id").alias("unit_id")).distinct())
     rows = (landing.join(known, "unit_id", "left_semi").join(tags, "var_id")
             .transform(with_event_ts).where(F.col("event_ts").isNotNull()))
     ts = F.date_trunc(bucket, "event_ts").cast("timestamp_ntz") if bucket else F.col("event_ts")
+    keys = ["well_id", "timestamp_lectura"]
     rows = rows.select(F.col("unit_id").alias("well_id"), ts.alias("timestamp_lectura"),
                        "column_name", "measure")
-    aggs = [F.max(F.when(F.col("column_name") == c,
-                         typed_measure(F.col("measure"), READING_TYPES[c]))).alias(c)
-            for c in MEASURE_COLUMNS]
-    return rows.groupBy("well_id", "timestamp_lectura").agg(*aggs)
+    name = F.col("column_name")
+    number = measure_number(F.col("measure"))
+    # Counters only take whole numbers; anything else is unreadable for them.
+    number = F.when(~name.isin(WHOLE_COLUMNS) | (number == F.floor(number)), number)
+    numbers = (rows.where(~name.isin(TEXT_COLUMNS)).select(*keys, "column_name",
+                                                          number.alias("num"))
+               .groupBy(*keys).pivot("column_name", NUMBER_COLUMNS).agg(F.max("num")))
+    texts = (rows.where(name.isin(TEXT_COLUMNS))
+             .select(*keys, "column_name",
+                     F.when(F.trim("measure") != "", F.col("measure")).alias("txt"))
+             .groupBy(*keys).pivot("column_name", TEXT_COLUMNS).agg(F.max("txt")))
+    wide = numbers.join(texts, keys, "full_outer")
+    out = []
+    for c in MEASURE_COLUMNS:
+        t = READING_TYPES[c]
+        if isinstance(t, T.BooleanType):
+            out.append(F.col(c).cast("boolean").alias(c))
+        elif isinstance(t, (T.IntegerType, T.LongType)):
+            out.append(F.col(c).try_cast(t).alias(c))
+        else:
+            out.append(F.col(c))
+    return wide.select(*keys, *out)
 
 
 def discover_wells(landing: DataFrame, name_tag: int) -> DataFrame:
