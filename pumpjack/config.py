@@ -118,3 +118,74 @@ CONSISTENCY_RULES = {
 
 # The well whose limits serve as the template for every other well.
 TEMPLATE_WELL = 1
+
+# Variable sheet categories -> logical class; any other category is a SENSOR.
+CATEGORY_CLASS = {
+    "Identificación y Ubicación": "DISEÑO",
+    "Completación y Geología": "YACIMIENTO",
+    "Presiones y Fluidos": "YACIMIENTO",
+    "Equipos (Nominales)": "DISEÑO",
+    "Operación y Monitoreo del Equipo": "SENSOR",
+    "Sensores y Otros": "SENSOR",
+    "Cargas y Carreras": "SENSOR",
+    "Tarjetas de Dinamómetro": "SENSOR",
+    "Producción y Fluidos (Diarios)": "KPI",
+    "Indicadores de Eficiencia y POC": "KPI",
+    "Acumuladores y Contadores": "KPI",
+    "Propiedades Dinámicas/Calculadas": "YACIMIENTO",
+}
+DEFAULT_CLASS = "SENSOR"
+# Logical class -> (source table, volatility); other classes: ("otros", "MEDIA").
+CLASS_SOURCE_VOLATILITY = {
+    "SENSOR": ("landing_scada_data", "ALTA"),
+    "DISEÑO": ("tbl_pozo_maestra", "BAJA"),
+    "KPI": ("dataset_current_values", "MEDIA"),
+}
+OTHER_SOURCE_VOLATILITY = ("otros", "MEDIA")
+
+# Unit spellings found in the unit sheet -> standard symbol.  Labels only: no value is
+# ever converted.
+UNIT_ALIASES = {
+    "PSI": "psi", "Psi": "psi", "psi": "psi",
+    "Pies": "ft", "Pie": "ft", "ft": "ft", "In": "in", "in": "in", "inches": "in",
+    "F": "°F",
+    "bpd": "bpd", "Barriles/día o BPD": "bpd", "bbl": "bbl", "bl": "bbl", "BLPD": "BLPD",
+    "scf/D": "scf/d", "scf": "scf", "mcf": "mcf",
+    "SPM": "spm", "RPM": "rpm", "Hz": "Hz",
+    "Lb": "lbf",
+    "HP": "hp", "Hp": "hp",
+    "kwh": "kWh", "kwh/bl": "kWh/bbl", "kwh/bbl": "kWh/bbl",
+    "Centipoises": "cP", "cP": "cP",
+    "mili Darcy": "mD",
+    "A": "A", "AMP": "A", "VAC": "V",
+    "%": "%", "Fracion (0-1)": "1",
+    "Adimensional": "-", "°API o Adimensional": "°API",
+    "mg/L": "mg/L",
+    "num": "num", "strokes": "num", "Strokes/D": "strokes/d",
+    "By/BN": "1",
+    "hh.mm": "h",
+    "Grados, min, seg": "°", "Grados?": "°",
+}
+# Unit cells that name no unit and are dropped.
+UNIT_PLACEHOLDERS = ["nan", "", "N/A", "lista", "Segun formato VSD", "Formato Drive"]
+
+# Panel named when a variable's usage mentions it; it wins over every other panel.
+TRANSVERSAL_PANEL = "Transversal"
+
+# Quality rule sheet: representativeness "0-100%" is a percent range; anything else
+# only requires a positive value.  Latency in seconds when the sheet gives none.
+PERCENT_RANGE = (0.0, 100.0)
+POSITIVE_MINIMUM = 0.0001
+DEFAULT_LATENCY_S = 300
+# Form ids whose consistency links are skipped (no valid rule code for them).
+CONSISTENCY_EXCLUDED_FORMS = [155]
+
+# Seeded limits: critical bounds as multiples of the warning band.
+CRITICAL_MIN_FACTOR = 0.5
+CRITICAL_MAX_FACTOR = 1.5
+
+# Name matching: weights of shared words, description similarity and name similarity,
+# the score a match must exceed, and the similarity the fuzzy cascade tiers require.
+MATCH_WEIGHTS = (0.5, 0.35, 0.15)
+MATCH_MIN_SCORE = 0.25
+CASCADE_MIN_SIMILARITY = 0.65
