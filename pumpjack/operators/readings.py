@@ -36,14 +36,16 @@ def with_day_hour(r: DataFrame) -> DataFrame:
 def latest_readings(readings: DataFrame, wells: DataFrame) -> DataFrame:
     """The merged newest reading of every well in ``wells``.
 
-    Only the newest timestamp per well is looked up (a small aggregate bounded by the
-    number of wells), then only the raw rows at that timestamp are merged, so the full
-    readings table is never shuffled.
+    Only the newest timestamp per well is looked up (a small aggregate with one row per
+    well, partially aggregated before its shuffle), then only the raw rows at that
+    timestamp are merged.  Adaptive execution measures that per-well table at run time
+    and broadcasts it when it is under the broadcast threshold, so the full readings
+    table is not shuffled for the semi join.
     """
     well_ids = bounded_broadcast(wells.select("well_id").distinct())
     newest = (readings.select(*KEY).join(well_ids, "well_id", "left_semi")
               .groupBy("well_id").agg(F.max("timestamp_lectura").alias("timestamp_lectura")))
-    rows = readings.join(F.broadcast(newest), KEY, "left_semi")
+    rows = readings.join(newest, KEY, "left_semi")
     return merge_readings(rows)
 
 
@@ -73,3 +75,18 @@ def latest_non_null(readings: DataFrame, column: str, alias: str | None = None)
             .groupBy("well_id")
             .agg(F.max(F.struct("timestamp_lectura", column)).alias("s"))
             .select("well_id", F.col(f"s.{column}").alias(alias or column)))
+
+
+def refresh_snapshot(wells: DataFrame, previous: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Newest row per well over a previous snapshot (``last_ts`` and measures) and new
+    merged readings; rows at the same time merge column by column, so a late row never
+    displaces a newer one.  Silent wells keep a row of NULLs.  Work is proportional to
+    the wells plus the new rows, not to the history."""
+    cols = [c for c in previous.columns if c != "well_id"]
+    new = new_rows.withColumnRenamed("timestamp_lectura", "last_ts").select("well_id", *cols)
+    both = previous.where(F.col("last_ts").isNotNull()).unionByName(new)
+    merged = both.groupBy("well_id", "last_ts").agg(
+        *[F.max(c).alias(c) for c in cols if c != "last_ts"])
+    newest = merged.groupBy("well_id").agg(F.max("last_ts").alias("last_ts"))
+    latest = merged.join(newest, ["well_id", "last_ts"], "left_semi")
+    return wells.select("well_id").join(latest, "well_id", "left").select(*previous.columns)

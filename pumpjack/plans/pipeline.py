@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.operators import dimensions, grading, landing, quality, rollups, serving
-from pumpjack.operators.readings import merge_readings
+from pumpjack.operators.readings import merge_readings, refresh_snapshot
 from pumpjack.operators.readings import snapshot as build_snapshot
 from pumpjack.operators.snapshot import link_status
 from pumpjack.plans.context import Warehouse
@@ -79,19 +79,6 @@ def full_reporting_rebuild(spark: SparkSession, base_dir: str, out_dir: str | No
     return out.census()
 
 
-def _refresh_snapshot(wells: DataFrame, previous: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Newest row per well over the previous snapshot and newly merged readings; rows at
-    the same time merge column by column.  Silent wells keep a row of NULLs."""
-    cols = [c for c in previous.columns if c != "well_id"]
-    new = new_rows.withColumnRenamed("timestamp_lectura", "last_ts").select("well_id", *cols)
-    both = previous.where(F.col("last_ts").isNotNull()).unionByName(new)
-    merged = both.groupBy("well_id", "last_ts").agg(
-        *[F.max(c).alias(c) for c in cols if c != "last_ts"])
-    newest = merged.groupBy("well_id").agg(F.max("last_ts").alias("last_ts"))
-    latest = merged.join(newest, ["well_id", "last_ts"], "left_semi")
-    return wells.select("well_id").join(latest, "well_id", "left").select(*previous.columns)
-
-
 def polling_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                   as_of: str = AS_OF) -> DataFrame:
     """One poll: take in payloads received since the last poll, pivot them to readings,
@@ -121,7 +108,7 @@ def polling_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = No
     previous = (spark.read.parquet(prev_state["snapshot_path"]) if prev_state is not None
                 else build_snapshot(w.wells, w.readings))
     snap_path = f"{state_dir}/snapshot/poll={poll}"
-    _refresh_snapshot(w.wells, previous, new).write.mode("error").parquet(snap_path)
+    refresh_snapshot(w.wells, previous, new).write.mode("error").parquet(snap_path)
     snap = spark.read.parquet(snap_path)
     w.snapshot = snap
     levels = serving.kpi_levels(grading.grade_snapshot_kpis(snap, w.targets, w.metrics),

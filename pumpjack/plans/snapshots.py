@@ -9,6 +9,11 @@ from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import AS_OF
 
 
+def well_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole newest merged reading of every well (NULLs for a silent well)."""
+    return Warehouse(spark, base_dir).snapshot
+
+
 def snapshot_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rod and gearbox load %, flowing pressure, MTBF, water cut and shift per well."""
     return Warehouse(spark, base_dir).metrics
