@@ -17,7 +17,7 @@ from pumpjack.session import run_dir
 from pumpjack.sources.sinks import replace_partitions, table_exists, upsert, write_new
 from pumpjack.sources.tables import LANDING_COLUMNS
 
-# The tag that carried the well name in the original controller numbering.
+# Default controller tag of the well name; pass the tag your controllers use.
 WELL_NAME_TAG = 306
 
 
