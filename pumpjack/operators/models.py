@@ -79,25 +79,30 @@ def inflow_to_snapshot(snap: DataFrame, results: DataFrame) -> DataFrame:
 def inflow_asof_hourly(hours: DataFrame, results: DataFrame) -> DataFrame:
     """Qmax of the newest inflow result at or before each well-hour's start.
 
-    Hours and results are put in one time line per well; a running ``last`` over it
-    carries the newest result forward, so no hour is paired with every earlier result.
-    On equal times a result sorts before the hour, so a result on the hour counts, and
-    among results at one time the smallest method and origin come last (and win).
+    A result counts from the first hour start at or after its time.  Results are first
+    reduced to the newest one per (well, that hour start): latest time, then smallest
+    method and origin.  A pre-aggregate with partial merging, so a well with many
+    results never reaches the window with more than one row per hour.  Hours and reduced
+    results then share one time line per well, and a running ``last`` carries the newest
+    result forward; a result sorts before an hour at the same start, so a result exactly
+    on the hour counts.  No hour is paired with every earlier result.
     """
+    ts = F.col("fecha_calculo")
+    floor = F.date_trunc("hour", ts).cast("timestamp_ntz")
+    start = F.when(floor == ts, floor).otherwise(floor + F.expr("INTERVAL 1 HOUR"))
+    order = F.struct((-F.unix_micros(ts.cast("timestamp"))).alias("t"), F.col("metodo"),
+                     F.col("origen"))
+    reduced = (results.where(F.col("qmax").isNotNull())
+               .groupBy("well_id", start.alias("t"))
+               .agg(F.min_by(F.struct(ts.alias("result_ts"), F.col("qmax")), order).alias("res")))
     h = hours.select("well_id", "day", "hour",
                      (F.col("day").cast("timestamp_ntz")
                       + F.make_dt_interval(F.lit(0), F.col("hour"))).alias("t"),
                      F.lit(1).alias("kind"),
-                     F.lit(None).cast("string").alias("metodo"),
-                     F.lit(None).cast("string").alias("origen"),
                      F.lit(None).cast("struct<result_ts:timestamp_ntz,qmax:double>").alias("res"))
-    r = results.where(F.col("qmax").isNotNull()).select(
-        "well_id", F.lit(None).cast("date").alias("day"), F.lit(None).cast("int").alias("hour"),
-        F.col("fecha_calculo").alias("t"), F.lit(0).alias("kind"), "metodo", "origen",
-        F.struct(F.col("fecha_calculo").alias("result_ts"), F.col("qmax")).alias("res"))
-    w = (Window.partitionBy("well_id")
-         .orderBy(F.col("t"), F.col("kind"), F.col("metodo").desc_nulls_first(),
-                  F.col("origen").desc_nulls_first())
+    r = reduced.select("well_id", F.lit(None).cast("date").alias("day"),
+                       F.lit(None).cast("int").alias("hour"), "t", F.lit(0).alias("kind"), "res")
+    w = (Window.partitionBy("well_id").orderBy(F.col("t"), F.col("kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     line = h.unionByName(r).withColumn("cur", F.last("res", ignorenulls=True).over(w))
     return line.where(F.col("kind") == 1).select(
