@@ -24,8 +24,10 @@ def single_row(df: DataFrame) -> DataFrame:
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of ``one_row`` (a global aggregate: exactly one row) to every row
-    of ``df``.  It is a broadcast hash join on a constant key, so the output has as many
-    rows as ``df`` and ``df`` is never shuffled."""
-    key = "__attach"
-    return (df.withColumn(key, F.lit(0))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key).drop(key))
+    of ``df``.
+
+    The row is packed into one struct and read as a scalar subquery, which Spark runs
+    once and reads as a constant, so no join or shuffle touches ``df``.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("row")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])
