@@ -70,23 +70,13 @@ def newest_reserve(reserves: DataFrame) -> DataFrame:
 
 def latest_non_null(readings: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     """Per well, the value of ``column`` at the newest timestamp where it is non-null
-    (rows at that timestamp give their largest value).  No merge shuffle is needed."""
-    return (readings.where(F.col(column).isNotNull())
-            .groupBy("well_id")
-            .agg(F.max(F.struct("timestamp_lectura", column)).alias("s"))
-            .select("well_id", F.col(f"s.{column}").alias(alias or column)))
-
-
-def refresh_snapshot(wells: DataFrame, previous: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Newest row per well over a previous snapshot (``last_ts`` and measures) and new
-    merged readings; rows at the same time merge column by column, so a late row never
-    displaces a newer one.  Silent wells keep a row of NULLs.  Work is proportional to
-    the wells plus the new rows, not to the history."""
-    cols = [c for c in previous.columns if c != "well_id"]
-    new = new_rows.withColumnRenamed("timestamp_lectura", "last_ts").select("well_id", *cols)
-    both = previous.where(F.col("last_ts").isNotNull()).unionByName(new)
-    merged = both.groupBy("well_id", "last_ts").agg(
-        *[F.max(c).alias(c) for c in cols if c != "last_ts"])
-    newest = merged.groupBy("well_id").agg(F.max("last_ts").alias("last_ts"))
-    latest = merged.join(newest, ["well_id", "last_ts"], "left_semi")
-    return wells.select("well_id").join(latest, "well_id", "left").select(*previous.columns)
+    (rows at that timestamp give their largest value).
+
+    Two hash aggregates instead of one sort-based pick over a struct: the newest time
+    per well, then the largest value among the rows at that time.  The per-well times
+    are a small table that adaptive execution broadcasts into the semi join.
+    """
+    rows = readings.where(F.col(column).isNotNull()).select("well_id", "timestamp_lectura", column)
+    newest = rows.groupBy("well_id").agg(F.max("timestamp_lectura").alias("timestamp_lectura"))
+    return (rows.join(newest, ["well_id", "timestamp_lectura"], "left_semi")
+            .groupBy("well_id").agg(F.max(column).alias(alias or column)))

@@ -196,12 +196,16 @@ def daily_rollup(r: DataFrame) -> DataFrame:
 
 
 def end_of_day_state(r: DataFrame) -> DataFrame:
-    """Motor state of each well-day's last reading, NULL when that reading has none."""
-    last = F.max(F.struct("timestamp_lectura", "estado_motor"))
+    """Motor state of each well-day's last reading, NULL when that reading has none.
+
+    Merged readings have one row per (well, time), so ``max_by`` has no ties; its buffer
+    (a flag and a time) is fixed-width, so the aggregate is hash-based with partial
+    aggregation, and a NULL state at the last reading is kept as NULL.
+    """
     return (r.withColumn("day", F.to_date("timestamp_lectura"))
-            .groupBy("well_id", "day").agg(last.alias("s"))
-            .select("well_id", "day", F.col("s.timestamp_lectura").alias("last_ts"),
-                    F.col("s.estado_motor").alias("motor_on_end")))
+            .groupBy("well_id", "day")
+            .agg(F.max("timestamp_lectura").alias("last_ts"),
+                 F.max_by("estado_motor", "timestamp_lectura").alias("motor_on_end")))
 
 
 def daily_kpis(daily: DataFrame, wells: DataFrame) -> DataFrame:
