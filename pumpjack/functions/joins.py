@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it is proven to hold at most this many rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A side is broadcast only when its estimated size, times an allowance for data that
+# grows when decompressed, stays under this many bytes.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DECOMPRESSION_ALLOWANCE = 10
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to a
-    shuffled join.  The check stops counting after ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes scaled to the selected columns;
+    aggregates and filters never estimate above their input).  No job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size, with the decompression
+    allowance, is at most ``max_bytes``; otherwise leave the join to a shuffle (which
+    adaptive execution may still turn into a broadcast once sizes are measured)."""
+    if estimated_bytes(df) * DECOMPRESSION_ALLOWANCE <= max_bytes:
         return F.broadcast(df)
     return df
 
