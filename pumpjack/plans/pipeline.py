@@ -29,11 +29,12 @@ class _Writer:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.paths = spark, root, {}
 
-    def save(self, name: str, df: DataFrame, partitions: list[str] | None = None) -> DataFrame:
+    def save(self, name: str, df: DataFrame, partitions: list[str] | None = None,
+             spread: list[str] | None = None) -> DataFrame:
         path = os.path.join(self.root, name)
         self.paths[name] = path
         if partitions:
-            return replace_partitions(df, path, partitions)
+            return replace_partitions(df, path, partitions, spread)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -55,14 +56,16 @@ def full_reporting_rebuild(spark: SparkSession, base_dir: str, out_dir: str | No
     w = Warehouse(spark, base_dir)
     out = _Writer(spark, out_dir or run_dir(spark, "warehouse"))
     day = F.to_date("timestamp_lectura")
-    readings = out.save("readings", w.merged.withColumn("date", day), ["date"]).drop("date")
+    big = ["well_id", "timestamp_lectura"]
+    readings = out.save("readings", w.merged.withColumn("date", day), ["date"], big).drop("date")
     # Every later step reads the written readings, not the raw table.
     w.readings = readings
     w.merged = readings
     out.save("landing_readings",
              landing.pivot_tags(w.t.scada_landing, w.t.tag_map, w.wells).withColumn("date", day),
-             ["date"])
-    out.save("dq_results", quality.range_verdicts(readings).withColumn("date", day), ["date"])
+             ["date"], big)
+    out.save("dq_results", quality.range_verdicts(readings).withColumn("date", day), ["date"],
+             big + ["rule"])
     out.paths["dim_date"] = os.path.join(out.root, "dim_date")
     insert_missing(dimensions.dim_date(dimensions.calendar_bounds(readings)),
                    out.paths["dim_date"], ["date_key"])

@@ -31,8 +31,8 @@ def dq_range_check(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     # Range partitioning on (date, well, time) gives balanced tasks, each covering a
     # contiguous slice of one or two dates: few files per date, and a busy well's day is
     # split across tasks instead of landing in one.
-    ordered = verdicts.repartitionByRange("date", "well_id", "timestamp_lectura")
-    written = replace_partitions(ordered, out_dir, ["date"])
+    written = replace_partitions(verdicts, out_dir, ["date"],
+                                 spread=["well_id", "timestamp_lectura"])
     return written.select(*VERDICT_COLUMNS)
 
 

@@ -29,9 +29,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         or bool(spark.read.parquet(path).inputFiles()))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                       spread: list[str] | None = None) -> DataFrame:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it
-    holds (dynamic overwrite); other partitions stay.  Returns the table as written."""
+    holds (dynamic overwrite); other partitions stay.  Returns the table as written.
+
+    Rows are first clustered so that each task writes few partition folders: hashed by
+    the partition columns (one file per folder; right for aggregated facts), or, for
+    large tables, range-partitioned by the partition columns plus ``spread`` columns, so
+    tasks stay balanced when one partition value holds far more rows than others.
+    """
+    if spread:
+        df = df.repartitionByRange(*partition_cols, *spread)
+    else:
+        df = df.repartition(*partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     return df.sparkSession.read.parquet(path)
