@@ -52,10 +52,3 @@ def level_colour(level: Column) -> Column:
     for lvl, (_, _, colour) in LEVELS.items():
         expr = F.when(level == lvl, colour).otherwise(expr)
     return expr
-
-
-def level_severity(level: Column) -> Column:
-    expr = F.lit(None).cast("string")
-    for lvl, (_, severity, _) in LEVELS.items():
-        expr = F.when(level == lvl, severity).otherwise(expr)
-    return expr

@@ -26,11 +26,6 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -
     return df
 
 
-def single_row(df: DataFrame) -> DataFrame:
-    """Broadcast a one-row frame (a global aggregate); its size is one row by construction."""
-    return F.broadcast(df)
-
-
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of ``one_row`` (a global aggregate: exactly one row) to every row
     of ``df``.

@@ -26,16 +26,6 @@ def rnd(col: Column, places: int) -> Column:
     return F.round(col, places).cast("double")
 
 
-def div_if_positive(num: Column, den: Column) -> Column:
-    """``num / den`` when ``den > 0``, else NULL."""
-    return F.when(den > 0, num / den)
-
-
-def div_if_nonzero(num: Column, den: Column) -> Column:
-    """``num / den`` when ``den`` is non-zero, else NULL (no error under ANSI mode)."""
-    return F.when(den != 0, num / den)
-
-
 def pct_variance(value: Column, reference: Column) -> Column:
     """``(value - reference) / reference * 100`` rounded to 2 places, computed in decimal;
     NULL for a zero or NULL reference."""

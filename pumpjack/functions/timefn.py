@@ -21,12 +21,3 @@ def event_ts(moddate: Column, modtime: Column) -> Column:
     ts = F.try_make_timestamp_ntz(F.year(moddate), F.month(moddate), F.dayofmonth(moddate),
                                   hours, minutes, seconds)
     return F.when(ok, ts)
-
-
-def day_start(day: Column) -> Column:
-    """A date as a midnight ``timestamp_ntz``."""
-    return day.cast("timestamp_ntz")
-
-
-def hour_start(day: Column, hour: Column) -> Column:
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, F.lit(0), F.lit(0))

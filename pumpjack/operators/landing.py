@@ -98,18 +98,6 @@ def measure_number(measure: Column) -> Column:
     return F.regexp_replace(F.trim(measure), ",", ".").try_cast("double")
 
 
-def typed_measure(measure: Column, number: Column, data_type: T.DataType) -> Column:
-    """The value of a tag as ``data_type`` from its text and its parsed number: text tags
-    keep their text (blank is NULL), flags are non-zero numbers, counters whole numbers."""
-    if isinstance(data_type, T.StringType):
-        return F.when(F.trim(measure) != "", measure)
-    if isinstance(data_type, T.BooleanType):
-        return number.cast("boolean")
-    if isinstance(data_type, (T.IntegerType, T.LongType)):
-        return F.when(number == F.floor(number), number.try_cast(data_type))
-    return number
-
-
 TEXT_COLUMNS = [c for c in MEASURE_COLUMNS if isinstance(READING_TYPES[c], T.StringType)]
 NUMBER_COLUMNS = [c for c in MEASURE_COLUMNS if c not in TEXT_COLUMNS]
 WHOLE_COLUMNS = [c for c in NUMBER_COLUMNS

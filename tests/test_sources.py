@@ -1,7 +1,5 @@
 """Readers and matchers on small inputs built here, odd rows included."""
 
-import os
-
 from pyspark.sql import types as T
 
 from pumpjack.operators import linkage
