@@ -78,18 +78,38 @@ def extract_after(landing: DataFrame, watermark: str) -> DataFrame:
     return attach_row(rows, top)
 
 
+# Order key of a landing row packed into one decimal: event time in microseconds, then
+# ``idn`` in the low digits.  A row without an event time sorts below every timed row.
+_IDN_DIGITS = 20
+
+
+def _idn_scale() -> Column:
+    return F.lit(str(10 ** _IDN_DIGITS)).cast("decimal(38,0)")
+
+
+def _order_key(event: Column, idn: Column) -> Column:
+    micros = F.coalesce(F.unix_micros(event.cast("timestamp")) + 1, F.lit(0))
+    return (micros.cast("decimal(38,0)") * _idn_scale() + idn.cast("decimal(38,0)")
+            ).cast("decimal(38,0)")
+
+
 def latest_per_tag(landing: DataFrame, day: str) -> DataFrame:
     """For one event date, the newest row of each (unit, location, tag): latest event
-    time (a NULL time loses), then larger ``idn``.  One aggregate with partial merging, so
-    a busy unit never sorts its rows in one task."""
+    time (a NULL time loses), then larger ``idn``.
+
+    Time and ``idn`` are packed into one decimal key, so the pick is a hash aggregate
+    with partial aggregation (no sort of the day's rows and no text in the shuffle);
+    the winning ``idn`` of each tag then fetches its row through a join by ``idn``.
+    """
     d = F.to_date(F.lit(day)).cast("timestamp_ntz")
     next_d = F.date_add(F.to_date(F.lit(day)), 1).cast("timestamp_ntz")
     rows = (landing.where((F.col("moddate") >= d) & (F.col("moddate") < next_d))
             .transform(with_event_ts))
-    best = rows.groupBy("unit_id", "location_id", "var_id").agg(
-        F.max(F.struct("event_ts", "idn", "measure")).alias("b"))
-    return best.select(F.col("b.idn").alias("idn"), "unit_id", "location_id", "var_id",
-                       F.col("b.measure").alias("measure"), F.col("b.event_ts").alias("event_ts"))
+    best = (rows.groupBy("unit_id", "location_id", "var_id")
+            .agg(F.max(_order_key(F.col("event_ts"), F.col("idn"))).alias("k"))
+            .select((F.col("k") % _idn_scale()).cast("long").alias("idn")))
+    return rows.join(best, "idn", "left_semi").select(
+        "idn", "unit_id", "location_id", "var_id", "measure", "event_ts")
 
 
 def measure_number(measure: Column) -> Column:
