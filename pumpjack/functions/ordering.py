@@ -30,3 +30,25 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     out = numbered.join(F.broadcast(starts), "_part")
     return out.withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("int")).drop(
         "_mid", "_part", "_local", "_start")
+
+
+# Newest-first picks keyed by (time, unique serial) pack both into one decimal: the time
+# in microseconds, then the serial in the low digits.  A max over that key is a hash
+# aggregate (a decimal buffer is fixed-width; a struct is not), and the serial of the
+# winner fetches its row.  A row without a time sorts below every timed row.
+_SERIAL_DIGITS = 20
+
+
+def _serial_scale() -> Column:
+    return F.lit(str(10 ** _SERIAL_DIGITS)).cast("decimal(38,0)")
+
+
+def time_serial_key(ts: Column, serial: Column) -> Column:
+    micros = F.coalesce(F.unix_micros(ts.cast("timestamp")) + 1, F.lit(0))
+    return (micros.cast("decimal(38,0)") * _serial_scale() + serial.cast("decimal(38,0)")
+            ).cast("decimal(38,0)")
+
+
+def serial_of(key: Column) -> Column:
+    """The serial packed into a ``time_serial_key``."""
+    return (key % _serial_scale()).cast("long")

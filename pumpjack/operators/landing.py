@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pumpjack.functions.joins import attach_row, bounded_broadcast
+from pumpjack.functions.ordering import serial_of, time_serial_key
 from pumpjack.functions.timefn import event_ts
 from pumpjack.sources.tables import MEASURE_COLUMNS, READING_TYPES
 
@@ -78,21 +79,6 @@ def extract_after(landing: DataFrame, watermark: str) -> DataFrame:
     return attach_row(rows, top)
 
 
-# Order key of a landing row packed into one decimal: event time in microseconds, then
-# ``idn`` in the low digits.  A row without an event time sorts below every timed row.
-_IDN_DIGITS = 20
-
-
-def _idn_scale() -> Column:
-    return F.lit(str(10 ** _IDN_DIGITS)).cast("decimal(38,0)")
-
-
-def _order_key(event: Column, idn: Column) -> Column:
-    micros = F.coalesce(F.unix_micros(event.cast("timestamp")) + 1, F.lit(0))
-    return (micros.cast("decimal(38,0)") * _idn_scale() + idn.cast("decimal(38,0)")
-            ).cast("decimal(38,0)")
-
-
 def latest_per_tag(landing: DataFrame, day: str) -> DataFrame:
     """For one event date, the newest row of each (unit, location, tag): latest event
     time (a NULL time loses), then larger ``idn``.
@@ -106,8 +92,8 @@ def latest_per_tag(landing: DataFrame, day: str) -> DataFrame:
     rows = (landing.where((F.col("moddate") >= d) & (F.col("moddate") < next_d))
             .transform(with_event_ts))
     best = (rows.groupBy("unit_id", "location_id", "var_id")
-            .agg(F.max(_order_key(F.col("event_ts"), F.col("idn"))).alias("k"))
-            .select((F.col("k") % _idn_scale()).cast("long").alias("idn")))
+            .agg(F.max(time_serial_key(F.col("event_ts"), F.col("idn"))).alias("k"))
+            .select(serial_of(F.col("k")).alias("idn")))
     return rows.join(best, "idn", "left_semi").select(
         "idn", "unit_id", "location_id", "var_id", "measure", "event_ts")
 

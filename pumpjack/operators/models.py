@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.config import GLOBAL_DEFAULTS
 from pumpjack.functions.grading import grade_level
+from pumpjack.functions.ordering import serial_of, time_serial_key
 
 COMPLETED = "COMPLETADO"
 
@@ -20,11 +21,12 @@ def top_diagnosis(strokes: DataFrame, diagnoses: DataFrame) -> DataFrame:
     Newest stroke: latest ``stroke_ts``, then larger ``stroke_id``.  Best diagnosis:
     highest non-null score, then smaller pattern id.  Only the exact state text counts.
     """
-    newest = (strokes.where(F.col("estado") == COMPLETED)
-              .groupBy("well_id")
-              .agg(F.max(F.struct("stroke_ts", "stroke_id")).alias("s"))
-              .select("well_id", F.col("s.stroke_id").alias("stroke_id"),
-                      F.col("s.stroke_ts").alias("stroke_ts")))
+    done = strokes.where(F.col("estado") == COMPLETED)
+    newest_ids = (done.groupBy("well_id")
+                  .agg(F.max(time_serial_key(F.col("stroke_ts"), F.col("stroke_id"))).alias("k"))
+                  .select(serial_of(F.col("k")).alias("stroke_id")))
+    newest = done.join(newest_ids, "stroke_id", "left_semi").select(
+        "well_id", "stroke_id", "stroke_ts")
     cand = (diagnoses.where(F.col("score").isNotNull())
             .join(newest, "stroke_id")
             .groupBy("well_id", "stroke_id", "stroke_ts")
@@ -37,10 +39,13 @@ def top_diagnosis(strokes: DataFrame, diagnoses: DataFrame) -> DataFrame:
 def diagnosis_accuracy(top: DataFrame, reviews: DataFrame) -> DataFrame:
     """Classifier accuracy per well against the newest expert label of its top stroke:
     100 when they agree, 0 when not, the score x 100 without a label; graded against 85."""
-    labels = (reviews.join(top.select("stroke_id"), "stroke_id", "left_semi")
-              .groupBy("stroke_id")
-              .agg(F.max(F.struct("updated_at", "validacion_id", "patron_id")).alias("l"))
-              .select("stroke_id", F.col("l.patron_id").alias("label_patron")))
+    mine = reviews.join(top.select("stroke_id"), "stroke_id", "left_semi")
+    newest_ids = (mine.groupBy("stroke_id")
+                  .agg(F.max(time_serial_key(F.col("updated_at"), F.col("validacion_id")))
+                       .alias("k"))
+                  .select(serial_of(F.col("k")).alias("validacion_id")))
+    labels = mine.join(newest_ids, "validacion_id", "left_semi").select(
+        "stroke_id", F.col("patron_id").alias("label_patron"))
     j = top.join(labels, "stroke_id", "left")
     labelled = F.col("label_patron").isNotNull()
     accuracy = (F.when(~labelled, F.col("score") * 100)
