@@ -46,7 +46,8 @@ def variable_catalog(sheet: DataFrame) -> DataFrame:
     return out.select(
         "form_id", "name", "class",
         F.coalesce(source[F.col("class")], F.lit(OTHER_SOURCE_VOLATILITY[0])).alias("source_table"),
-        F.coalesce(volatility[F.col("class")], F.lit(OTHER_SOURCE_VOLATILITY[1])).alias("volatility"))
+        F.coalesce(volatility[F.col("class")], F.lit(OTHER_SOURCE_VOLATILITY[1]))
+        .alias("volatility"))
 
 
 def normalize_units(sheet: DataFrame) -> DataFrame:

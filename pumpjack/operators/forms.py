@@ -14,8 +14,9 @@ def pivot_forms(cells: DataFrame, fields: list[tuple[int, str, T.DataType]],
 
     ``fields`` maps field ids to (column, type) in output order.  A field given twice
     takes its last value in sheet order; text is kept as given; a ``'`` typed before a
-    number is stripped and unreadable numbers are NULL.  The ``key`` column, when missing or zero, takes the
-    form's supplied id.  The pivot is given its field list, so it needs no extra job.
+    number is stripped and unreadable numbers are NULL.  The ``key`` column, when missing
+    or zero, takes the form's supplied id.  The pivot is given its field list, so it needs
+    no extra job.
     """
     ids = [fid for fid, _, _ in fields]
     wide = (cells.groupBy("form_no").pivot("field_id", ids)

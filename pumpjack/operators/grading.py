@@ -51,7 +51,8 @@ def grade_snapshot_kpis(snap: DataFrame, targets: DataFrame, metrics: DataFrame)
         metric_spec("kpi_vol_eff", c("eficiencia_levantamiento"), c("vol_eff_target")),
         metric_spec("pump_fill_monitor", c("pump_fill_monitor"), c("fill_target")),
         metric_spec("gas_fill_monitor", c("monitor_llenado_gas"), c("gas_fill_target")),
-        metric_spec("tank_fluid_temperature", c("temperatura_tanque_aceite"), c("tank_temp_target")),
+        metric_spec("tank_fluid_temperature", c("temperatura_tanque_aceite"),
+                    c("tank_temp_target")),
         metric_spec("daily_downtime", c("tiempo_parada_poc_diario"),
                     F.lit(GLOBAL_DEFAULTS["downtime_target"])),
         metric_spec("pump_spm", c("spm_promedio"), c("spm_target")),

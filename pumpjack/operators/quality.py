@@ -74,7 +74,8 @@ def row_flags(r: DataFrame, limits: DataFrame) -> DataFrame:
               .agg(F.max("min_warning").alias("_lo"), F.max("max_warning").alias("_hi")))
     j = attach_row(r.select("well_id", "timestamp_lectura", "spm_promedio",
                             "potencia_actual_motor", "presion_cabezal"), bounds)
-    spm, power, whp = F.col("spm_promedio"), F.col("potencia_actual_motor"), F.col("presion_cabezal")
+    spm, power = F.col("spm_promedio"), F.col("potencia_actual_motor")
+    whp = F.col("presion_cabezal")
     flags = {
         "spm_flag": F.coalesce((spm < 1) | (spm > 20), F.lit(False)),
         "power_flag": F.coalesce(power <= 0, F.lit(False)),
@@ -103,7 +104,8 @@ def validate_diagnoses(diagnoses: DataFrame, strokes: DataFrame, keep: bool = Fa
         F.when((score < 0) | (score > 1), F.lit("score_range")),
         F.when(F.col("_known").isNull(), F.lit("stroke_exists")),
         F.when(F.col("_n") > 1, F.lit("diagnosis_unique"))))
-    extra = [c for c in diagnoses.columns if c not in ("diagnostico_id", "stroke_id")] if keep else []
+    extra = ([c for c in diagnoses.columns if c not in ("diagnostico_id", "stroke_id")]
+             if keep else [])
     return j.select("diagnostico_id", "stroke_id", *extra, (F.size(checks) == 0).alias("valid"),
                     checks.alias("failed"))
 
@@ -154,7 +156,8 @@ def reconcile_layers(wells: DataFrame, readings: DataFrame, reserves: DataFrame)
     return j.select("well_id", readings_n.alias("readings"),
                     F.coalesce(F.col("reserves"), F.lit(0)).cast("long").alias("reserves"),
                     days.alias("days"),
-                    F.when((readings_n > 0) & (days > 0), "OK").otherwise("MISSING").alias("status"))
+                    F.when((readings_n > 0) & (days > 0), "OK").otherwise("MISSING")
+                    .alias("status"))
 
 
 def profile_completeness(df: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -301,7 +301,8 @@ def hourly_physics(hourly: DataFrame, day_kpis: DataFrame, wells: DataFrame,
     th, fluid = F.col("theoretical_bbl"), F.col("fluid")
     return h.select(
         "well_id", "day", "hour",
-        r2(F.col("pip") / (F.lit(PSI_PER_FT_WATER) * specific_gravity(api))).alias("fluid_level_ft"),
+        r2(F.col("pip") / (F.lit(PSI_PER_FT_WATER) * specific_gravity(api)))
+        .alias("fluid_level_ft"),
         F.col("tank_temp").alias("tank_temp_f"),
         (rod_air_klb * (1 - F.coalesce(api, F.lit(30.0)) / 141.5)).alias("buoyant_rod_weight"),
         F.when((fluid > 0) & (th > 0), r2(fluid / th * 100)).alias("lift_eff_pct"))

@@ -82,7 +82,8 @@ def dashboard(dim_well: DataFrame, snap: DataFrame, metrics: DataFrame, physics:
         F.col("kpi_mtbf_value").alias("mtbf_hours"), F.col("kpi_mtbf_level").alias("mtbf_level"),
         F.col("kpi_uptime_value").alias("uptime_pct"),
         F.col("kpi_uptime_level").alias("uptime_level"),
-        F.col("kpi_kwh_bbl_value").alias("kwh_bbl"), F.col("kpi_kwh_bbl_level").alias("kwh_bbl_level"),
+        F.col("kpi_kwh_bbl_value").alias("kwh_bbl"),
+        F.col("kpi_kwh_bbl_level").alias("kwh_bbl_level"),
         F.col("kpi_vol_eff_value").alias("vol_eff_pct"),
         F.col("kpi_vol_eff_level").alias("vol_eff_level"),
         F.col("produccion_petroleo_diaria").alias("oil_bpd"),

@@ -24,7 +24,8 @@ def snapshot_metrics(snap: DataFrame, wells: DataFrame) -> DataFrame:
     hours, pocs = F.col("horas_operacion_acumuladas"), F.col("conteo_poc_medidor_acum")
     fluid = dec(F.col("produccion_fluido_diaria"))
     hour = F.hour("last_ts")
-    depth = dec(F.col("m_profundidad_vertical_yacimiento")) - dec(F.col("m_profundidad_vertical_bomba"))
+    depth = (dec(F.col("m_profundidad_vertical_yacimiento"))
+             - dec(F.col("m_profundidad_vertical_bomba")))
     return s.select(
         "well_id",
         F.when(rated != 0, r2(dec(F.col("maximum_rod_load")) / rated * 100)).alias("rod_load_pct"),

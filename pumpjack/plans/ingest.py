@@ -21,7 +21,8 @@ from pumpjack.sources.tables import LANDING_COLUMNS
 WELL_NAME_TAG = 306
 
 
-def ingest_api_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_api_payloads(spark: SparkSession, base_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     """Explode saved API responses into landing rows.
 
     Bodies are parsed once with a declared schema.  Unreadable bodies go with their raw

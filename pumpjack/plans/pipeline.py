@@ -123,6 +123,7 @@ def polling_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = No
     upto = batch.agg(F.max("received_at").alias("m")).first()["m"]
     if upto is None and prev_state is not None:
         upto = prev_state["received_upto"]
-    spark.createDataFrame([(upto, snap_path)], "received_upto timestamp_ntz, snapshot_path string") \
-        .write.mode("overwrite").parquet(state_path)
+    state = spark.createDataFrame([(upto, snap_path)],
+                                  "received_upto timestamp_ntz, snapshot_path string")
+    state.write.mode("overwrite").parquet(state_path)
     return spark.read.parquet(serving_path)
