@@ -20,10 +20,11 @@ def filter_size(keys: int, bits_per_key: int = 16, most: int = 1 << 28) -> int:
     return min(most, max(64, 1 << (max(1, keys) * bits_per_key - 1).bit_length()))
 
 
-def places(key: Column, bits: int, hashes: int = HASHES) -> list[Column]:
-    """The bits of a key: its hash stepped by a second hash."""
-    first, step = F.xxhash64(key), F.xxhash64(key, F.lit(1))
-    return [F.pmod(F.shiftright(first, 1) + F.shiftright(step, 4) * k, F.lit(bits)) for k in range(hashes)]
+def places(key: Column, bits: int, seed: int = 0, hashes: int = HASHES) -> list[Column]:
+    """The bits of a key: its hash stepped by a second hash.  Each seed gives other bits."""
+    first, step = F.xxhash64(F.lit(seed), key), F.xxhash64(key, F.lit(seed))
+    return [F.pmod(F.shiftright(first, 1) + F.shiftright(step, 4) * k, F.lit(bits))
+            for k in range(hashes)]
 
 
 def with_bits(cells: DataFrame, bits: int) -> Column:
@@ -39,10 +40,10 @@ def with_bits(cells: DataFrame, bits: int) -> Column:
     return checkpointed(whole.select(F.col("chunks.numbers").alias("filter"))).scalar()
 
 
-def may_contain(chunks: Column, key: Column, bits: int, hashes: int = HASHES) -> Column:
+def may_contain(chunks: Column, key: Column, bits: int, seed: int = 0) -> Column:
     """Whether all bits of ``key`` are set."""
     found = F.lit(True)
-    for cell in places(key, bits, hashes):
+    for cell in places(key, bits, seed):
         number = F.shiftright(cell, 6)
         chunk = F.get(chunks, F.shiftright(number, 10).cast("int"))
         value = F.get(chunk, number.bitwiseAND(CHUNK - 1).cast("int"))

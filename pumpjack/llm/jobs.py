@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpjack.llm import decontaminate, exact_dedup, mixing, quality, simhash
+from pumpjack.llm import (decontaminate, exact_dedup, mixing, quality, secret_scan, simhash,
+                          token_counts, url_filter)
+
+# Which pages to take: a domain and the start of a path, and the verdict.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +60,36 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weight of every document against junk and toxic text, and whether it is sampled."""
     return quality.resample(_table(spark, tables_dir, "documents"),
                             unwanted_kinds(_table(spark, tables_dir, "labels")))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document: counts by kind, and all places as ``kind:start:end``."""
+    found = secret_scan.scan(_table(spark, tables_dir, "documents"))
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(
+        ":", F.get(kinds, x["kind"]), x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    fixed = F.filter("spans", lambda x: x["kind"] < len(secret_scan.RULES))
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{name}") for k, name in enumerate(secret_scan.RULES)],
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        count(len(secret_scan.RULES)).alias("n_random"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_histogram(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents and tokens under every context limit.
+
+    ``vocabulary`` is a file of token ranks; by default the byte-level vocabulary for many
+    languages in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = file.read()
+    return token_counts.length_histogram(token_counts.encoded_lengths(
+        _table(spark, tables_dir, "documents"), ranks))
