@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpjack.llm import (decontaminate, exact_dedup, mixing, quality, secret_scan, simhash,
+from pumpjack.llm import (decontaminate, exact_dedup, language_id, mixing, quality, secret_scan, simhash,
                           token_counts, url_filter)
 
 # Which pages to take: a domain and the start of a path, and the verdict.
@@ -93,3 +93,16 @@ def token_histogram(spark: SparkSession, tables_dir: str, vocabulary: str | None
         ranks = file.read()
     return token_counts.length_histogram(token_counts.encoded_lengths(
         _table(spark, tables_dir, "documents"), ranks))
+
+
+def _fold(folds: int) -> Column:
+    """A fixed fold for every document, from its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    prototypes = language_id.fit(docs.where("not held_out"))
+    return language_id.predict(docs, prototypes).withColumn("held_out", _fold(4) == 2).select(
+        "doc_id", "held_out", "lang_pred", "score")
