@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpjack.llm import (decontaminate, exact_dedup, language_id, mixing, quality, secret_scan, simhash,
-                          token_counts, url_filter)
+from pumpjack.llm import (decontaminate, exact_dedup, language_id, language_model, mixing, quality,
+                          secret_scan, simhash, token_counts, url_filter)
 
 # Which pages to take: a domain and the start of a path, and the verdict.
 URL_RULES = {
@@ -106,3 +106,11 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prototypes = language_id.fit(docs.where("not held_out"))
     return language_id.predict(docs, prototypes).withColumn("held_out", _fold(4) == 2).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document, learned from nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _fold(10) == 0)
+    scores = language_model.score(docs, train="not held_out")
+    return scores.withColumn("held_out", _fold(10) == 0).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
