@@ -14,7 +14,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     work behind them.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
