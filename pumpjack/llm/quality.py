@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +81,11 @@ def fit(labelled: DataFrame) -> dict[str, np.ndarray]:
 
     rows = labelled.where("kind is not null").select("text", "kind")
     found = (rows.mapInArrow(task, "kind string, bucket bigint, n bigint")
-             .groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    counts = {kind: np.bincount(x["bucket"], x["n"], BUCKETS) for kind, x in found.groupby("kind")}
+             .groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    counts = {}
+    for kind in found.column("kind").unique().to_pylist():
+        own = found.filter(pc.equal(found.column("kind"), kind))
+        counts[kind] = np.bincount(own.column("bucket").to_numpy(), own.column("n").to_numpy(), BUCKETS)
     target = counts.pop(TARGET, np.zeros(BUCKETS))
     ratios = {}
     for kind, unwanted in counts.items():
