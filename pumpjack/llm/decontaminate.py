@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pumpjack.llm import flat
 from pumpjack.llm.stored import stored
 
-SHARD_BYTES = 1 << 22  # text in one shard
+SHARD_BYTES = 1 << 21  # text in one shard
 BENCHMARK_BYTES = 1 << 22  # benchmark text that a search carries to all shards at once
 CANDIDATES = 1 << 21  # positions that a task intersects at once
 

@@ -169,9 +169,10 @@ def price_grams(counts: DataFrame) -> DataFrame:
     context = F.shiftright("key", 8 * (DEPTH - 1))
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        batches = list(batches)
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         gram = table.column("key").to_numpy()
         chance, seen, level = deep_chances(gram, table.column("n").to_numpy())
         # Unseen contexts are marked by a chance of zero.

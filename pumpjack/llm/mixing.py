@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.ordering import global_position
+from pumpjack.llm.stored import small_table
 
 
 def slot_counts(weights: dict[str, float], slots: int) -> dict[str, int]:
@@ -69,8 +70,8 @@ def interleave(docs: DataFrame, weights: dict[str, float], block_rows: int = 16,
     weights = {name: weight for name, weight in weights.items() if weight > 0}
     names = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"))
     slots = max(period, 10 * len(weights))
-    plan = spark.createDataFrame(schedule(slot_counts(weights, slots)) if weights else [],
-                                 "source string, k long, first_release long, first_deadline long, first_slot long")
+    plan = small_table(spark, schedule(slot_counts(weights, slots)) if weights else [],
+                       "source string, k long, first_release long, first_deadline long, first_slot long")
     # All rows in one order, source by source, numbered across partitions: a source may hold
     # most rows, so no task may need a whole one.
     numbered = global_position(names, [F.col("source"), F.xxhash64("id"), F.col("id")], "place")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pumpjack.session import run_dir, shared_dir
 
@@ -22,3 +25,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once into the checkpoint folder; for small tables inside loops."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows known to the driver, as a table that needs no Python on the executors."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    kind = ", ".join(column.replace(" ", ": ", 1) for column in schema.split(", "))
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{kind}>>")))

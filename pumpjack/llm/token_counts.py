@@ -11,6 +11,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpjack.llm.stored import checkpointed
+
 # How byte-level vocabularies split a text before they merge bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -50,7 +52,7 @@ def length_histogram(lengths: DataFrame, span: int = 1024) -> DataFrame:
     Sums run inside spans of ``span`` lengths and over the totals of spans, so the table needs
     no single task.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("docs")).withColumn(
+    counts = checkpointed(lengths.groupBy("n_tokens").agg(F.count("*").alias("docs"))).withColumn(
         "span", F.expr(f"n_tokens div {span}"))
     tokens = F.col("docs") * F.col("n_tokens")
     spans = counts.groupBy("span").agg(F.sum("docs").alias("span_docs"), F.sum(tokens).alias("span_tokens"))

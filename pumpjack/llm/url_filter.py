@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.llm import bloom
 from pumpjack.llm.exact_dedup import LOWER, UPPER
-from pumpjack.llm.stored import checkpointed
+from pumpjack.llm.stored import checkpointed, small_table
 
 Level = tuple[Column, int]
 
@@ -79,8 +79,8 @@ def judge(pages: DataFrame, rules: dict[str, str], url_column: str = "url") -> D
     keys = candidate_keys(F.col("_host"), F.col("_path"), lengths)
     universe = checkpointed(split.select("_host", "_path").distinct().select(
         F.explode(keys).alias("key")).distinct())
-    cascades = {verdict: build_cascade(spark.createDataFrame(
-        [(rule,) for rule, own in rules.items() if own == verdict], "key string"), universe)
+    cascades = {verdict: build_cascade(small_table(
+        spark, [(rule,) for rule, own in rules.items() if own == verdict], "key string"), universe)
         for verdict in sorted(set(rules.values()))}
 
     def fitting(filters: Column, verdict: str) -> Column:
