@@ -21,9 +21,14 @@ from pumpjack.llm import flat
 from pumpjack.llm.stored import checkpointed
 
 TARGET = "target"
-BUCKETS = 1 << 18
-# Occurrences that an n-gram needs before its ratio counts about half.
-PRIOR = 5.0
+BUCKETS = 1 << 19
+# Occurrences added to each n-gram's counts.
+PRIOR = 1.0
+# Standard errors by which every log ratio is drawn towards zero, and what each n-gram adds to
+# a text's log weight.  Without them the chance differences of thousands of harmless words add
+# up, and long clean texts lose their weight.
+ERRORS = 1.0
+ALLOWANCE = 0.005
 
 # Kinds of letters for the shape of a token: 0 lower case or beyond ASCII, 1 upper case,
 # 2 digit, 3 punctuation that ends clauses, 4 all others.
@@ -62,8 +67,8 @@ def fit(labelled: DataFrame) -> dict[str, np.ndarray]:
     """Of each unwanted kind, every bucket's log ratio of target text to raw text.
 
     ``labelled`` has ``text`` and ``kind``: ``target`` or the name of an unwanted kind.  Raw
-    text for a kind is the target text and that kind together.  Ratios of rare n-grams are
-    drawn towards one.  The counts have a fixed number of buckets, whatever the corpus.
+    text for a kind is the target text and that kind together.  A ratio that may be due to
+    chance counts as one.  The counts have a fixed number of buckets, whatever the corpus.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -91,7 +96,9 @@ def fit(labelled: DataFrame) -> dict[str, np.ndarray]:
     for kind, unwanted in counts.items():
         raw = target + unwanted
         expected = raw * (target.sum() / max(raw.sum(), 1))
-        ratios[kind] = np.log((target + PRIOR) / (expected + PRIOR)).astype(np.float32)
+        ratio = np.log((target + PRIOR) / (expected + PRIOR))
+        error = ERRORS * np.sqrt(1 / (target + PRIOR) + 1 / (expected + PRIOR))
+        ratios[kind] = (np.sign(ratio) * np.maximum(np.abs(ratio) - error, 0)).astype(np.float32)
     return ratios
 
 
@@ -106,7 +113,7 @@ def log_weights(docs: DataFrame, ratios: dict[str, np.ndarray], id_column: str =
         for part in flat.slices(batches):
             text, bucket = features(part.column("text"))
             least = np.zeros(part.num_rows) if not ratios else np.min(
-                [np.bincount(text, ratio[bucket], part.num_rows) for ratio in ratios.values()], axis=0)
+                [np.bincount(text, ratio[bucket] + ALLOWANCE, part.num_rows) for ratio in ratios.values()], axis=0)
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(least)], ["id", "log_weight"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -132,7 +139,7 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
     return high
 
 
-def resample(docs: DataFrame, labelled: DataFrame, least_log_weight: float = -4.0, seed: int = 0,
+def resample(docs: DataFrame, labelled: DataFrame, least_log_weight: float = -3.0, seed: int = 0,
              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (id, log_weight, key, kept) per row of ``docs``.
 

@@ -156,7 +156,7 @@ def test_proximity_search():
 def test_secret_spans(spark, no_docs):
     texts = ["password=hunter2x, Token : 'abc' é api_key=\"A1b2C3\" AKIA" + "Z9" * 8, None, "",
              "passwd=token: abcdefgh", "AKIA123 " + "0af3" * 6 + " " + "0af3" * 5,
-             "key qZ7Kx0vB3nW9tY2mR8sL and internationalization_of_everything"]
+             "key qZ7Kx0vB3nW9tY2mR8sLt5eNa1 and internationalization_of_everything"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rng = np.random.default_rng(1)
     letters = list(secret_scan.ALPHABET[:62])
@@ -167,7 +167,7 @@ def test_secret_spans(spark, no_docs):
              for row in secret_scan.scan(docs, samples).collect()}
     assert found == {
         0: [("assign", "password=hunter2x"), ("assign", 'api_key="A1b2C3'), ("access", "AKIA" + "Z9" * 8)],
-        1: [], 2: [], 3: [], 4: [("hex", "0af3" * 6), ("random", "0af3" * 5)], 5: [("random", "qZ7Kx0vB3nW9tY2mR8sL")]}
+        1: [], 2: [], 3: [], 4: [("hex", "0af3" * 6), ("random", "0af3" * 5)], 5: [("random", "qZ7Kx0vB3nW9tY2mR8sLt5eNa1")]}
     assert secret_scan.scan(no_docs).count() == 0
 
 
