@@ -26,6 +26,17 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -
     return df
 
 
+def broadcast_per_key(df: DataFrame, keys: DataFrame,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when ``keys`` passes the size check of ``bounded_broadcast``.
+
+    For a narrow ``df`` with at most one row for each row of ``keys``, such as an aggregate by
+    key over a far larger table, whose own estimate says nothing about its size."""
+    if estimated_bytes(keys) * DECOMPRESSION_ALLOWANCE <= max_bytes:
+        return F.broadcast(df)
+    return df
+
+
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of ``one_row`` (a global aggregate: exactly one row) to every row
     of ``df``.

@@ -28,7 +28,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     starts = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"))
     out = numbered.join(F.broadcast(starts), "_part")
-    return out.withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("int")).drop(
+    return out.withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("long")).drop(
         "_mid", "_part", "_local", "_start")
 
 

@@ -100,8 +100,11 @@ def latest_per_tag(landing: DataFrame, day: str) -> DataFrame:
 
 def measure_number(measure: Column) -> Column:
     """Measure text as a number: blanks trimmed, a decimal comma read as a point,
-    unreadable text (``N/A``, empty, junk) NULL."""
-    return F.regexp_replace(F.trim(measure), ",", ".").try_cast("double")
+    unreadable text (``N/A``, empty, junk) NULL.  Only plain and exponent notation counts:
+    ``NaN``, ``Infinity`` and suffixed numbers like ``7d`` are junk."""
+    text = F.regexp_replace(F.trim(measure), ",", ".")
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+                  text.try_cast("double"))
 
 
 TEXT_COLUMNS = [c for c in MEASURE_COLUMNS if isinstance(READING_TYPES[c], T.StringType)]

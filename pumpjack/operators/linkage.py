@@ -28,7 +28,8 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^a-z0-9]+"),
+    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "áéíóúüñ", "aeiouun")
+    return F.array_distinct(F.filter(F.split(plain, r"[^a-z0-9]+"),
                                      lambda w: w != ""))
 
 
@@ -87,7 +88,7 @@ def _tier_hit(field: str, kind: str):
         if kind == "exact":
             return value == F.col("key")
         if kind == "contains":
-            return (F.length(value) > 0) & F.col("key").contains(value)
+            return (F.length("key") > 0) & value.contains(F.col("key"))
         return similarity(F.col("key"), value) >= CASCADE_MIN_SIMILARITY
     return hit
 
@@ -103,7 +104,8 @@ def _tier_row(rank: int, tier: str, field: str):
 def match_cascade(names: DataFrame, catalog: DataFrame) -> DataFrame:
     """Match each name (``name_id``, ``name``) to a catalog entry (``tag``,
     ``column_name``, ``cat_name``) through eight tiers from exact to similar; the first
-    tier with a hit wins, and within a tier the best similarity, then the smaller
+    tier with a hit wins (a ``contains`` tier
+    asks for entries that hold the whole name), and within a tier the best similarity, then the smaller
     column name.  Names with no hit stay, with NULLs."""
     cat = _gathered(catalog, ["tag", "column_name", "cat_name"])
     j = attach_row(names.withColumn("key", F.lower(F.trim(F.col("name")))), cat)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.joins import bounded_broadcast
+from pumpjack.functions.joins import bounded_broadcast, broadcast_per_key
 
 KEY = ["well_id", "timestamp_lectura"]
 
@@ -38,14 +38,13 @@ def latest_readings(readings: DataFrame, wells: DataFrame) -> DataFrame:
 
     Only the newest timestamp per well is looked up (a small aggregate with one row per
     well, partially aggregated before its shuffle), then only the raw rows at that
-    timestamp are merged.  Adaptive execution measures that per-well table at run time
-    and broadcasts it when it is under the broadcast threshold, so the full readings
-    table is not shuffled for the semi join.
+    timestamp are merged.  That per-well table is broadcast when the list of wells is
+    small enough, so the full readings table is not shuffled for the semi join.
     """
     well_ids = bounded_broadcast(wells.select("well_id").distinct())
     newest = (readings.select(*KEY).join(well_ids, "well_id", "left_semi")
               .groupBy("well_id").agg(F.max("timestamp_lectura").alias("timestamp_lectura")))
-    rows = readings.join(newest, KEY, "left_semi")
+    rows = readings.join(broadcast_per_key(newest, wells.select("well_id")), KEY, "left_semi")
     return merge_readings(rows)
 
 

@@ -117,8 +117,8 @@ def hourly_facts(r: DataFrame) -> DataFrame:
                            "failures_so_far": failures_so_far.cast("long")})
     return out.withColumn(
         "mtbf_running",
-        F.when(F.col("failures_so_far") > 0, F.col("hours_so_far") / F.col("failures_so_far"))
-        .when(F.col("hours_so_far") > 0, F.col("hours_so_far")))
+        F.when(F.col("hours_so_far") > 0,
+               F.col("hours_so_far") / F.greatest("failures_so_far", F.lit(1))))
 
 
 def counter_deltas(r: DataFrame) -> DataFrame:

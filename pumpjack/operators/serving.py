@@ -37,7 +37,8 @@ def well_selector(wells: DataFrame, link: DataFrame, snap: DataFrame) -> DataFra
                 .when(F.col("estado_motor") == F.lit(False), 2).otherwise(3)).cast("int")
     j = j.withColumn("priority", priority).select("well_id", "nombre_pozo", "priority")
     order = [F.col("priority"), F.col("nombre_pozo").asc_nulls_last(), F.col("well_id")]
-    return global_position(j, order).select("well_id", "nombre_pozo", "priority", "position")
+    return global_position(j, order).select("well_id", "nombre_pozo", "priority",
+                                             F.col("position").cast("int").alias("position"))
 
 
 def kpi_levels(graded: DataFrame, metrics: list[str]) -> DataFrame:
@@ -112,11 +113,15 @@ def status_summary(levels: DataFrame, loads: DataFrame, metrics: DataFrame) -> D
 
 
 def fill_defaults(snap: DataFrame, targets: DataFrame, dim_well: DataFrame,
-                  loads: DataFrame, accuracy: DataFrame | None = None) -> DataFrame:
-    """Fill the snapshot's remaining NULLs after grading: baselines and targets, region,
-    a 60 Hz drive, zero tilt, pump load from rod load, a load legend, model placeholders,
-    data quality 100, and a Vogel-style fallback Qmax = q / (1 - (PIP / (PIP + 500))^2)
-    when both are positive, else 0."""
+                  loads: DataFrame, accuracy: DataFrame | None = None,
+                  inflow: DataFrame | None = None) -> DataFrame:
+    """Fill the snapshot's remaining NULLs after grading: region, a 60 Hz drive, zero tilt,
+    pump load from rod load, a load legend, model placeholders and data quality 100.
+
+    Measurements stay as measured; targets and baselines have their own columns.  ``qmax`` is
+    that of ``inflow`` where known, else a Vogel-style fallback
+    q / (1 - (PIP / (PIP + 500))^2) when both are positive, else 0.  A well without a graded
+    model result has accuracy 0 and the status ``Sin Modelo``."""
     j = (snap.join(targets, "well_id", "left")
          .join(dim_well.select("well_id", "region"), "well_id", "left")
          .join(loads.select("well_id", "rod_load_level"), "well_id", "left"))
@@ -125,18 +130,22 @@ def fill_defaults(snap: DataFrame, targets: DataFrame, dim_well: DataFrame,
                    "well_id", "left")
     else:
         j = j.withColumn("ai_accuracy", F.lit(None).cast("double"))
+    if inflow is not None:
+        j = j.join(inflow.select("well_id", F.col("qmax").alias("known_qmax")), "well_id", "left")
+    else:
+        j = j.withColumn("known_qmax", F.lit(None).cast("double"))
     q, pip = F.col("produccion_fluido_diaria"), F.col("pip")
     ratio = pip / (pip + 500)
     qmax = F.when((q > 0) & (pip > 0), q / (1 - ratio * ratio)).otherwise(F.lit(0.0))
     legend = (F.when(F.col("rod_load_level") == 0, "Carga normal")
-              .when(F.col("rod_load_level") == 1, "Carga en vigilancia")
-              .when(F.col("rod_load_level") == 2, "Carga alta").otherwise("Sin clasificar"))
+              .when(F.col("rod_load_level") == 3, "Carga en vigilancia")
+              .when(F.col("rod_load_level") == 4, "Carga alta").otherwise("Sin clasificar"))
     return j.select(
         "well_id", "last_ts",
         F.coalesce("region", F.lit("SIN REGION")).alias("region"),
-        F.coalesce("spm_promedio", "spm_target").alias("spm"),
-        F.coalesce("pump_fill_monitor", "fill_target").alias("pump_fill"),
-        F.coalesce("kwh_por_barril", "kwh_bbl_baseline").alias("kwh_bbl"),
+        F.col("spm_promedio").alias("spm"), "spm_target",
+        F.col("pump_fill_monitor").alias("pump_fill"), "fill_target",
+        F.col("kwh_por_barril").alias("kwh_bbl"), "kwh_bbl_baseline",
         F.lit(WELL_DEFAULTS["mtbf_baseline"]).alias("mtbf_baseline"),
         F.lit(GLOBAL_DEFAULTS["uptime_baseline"]).alias("uptime_baseline"),
         F.lit(GLOBAL_DEFAULTS["efficiency_baseline"]).alias("efficiency_baseline"),
@@ -144,9 +153,10 @@ def fill_defaults(snap: DataFrame, targets: DataFrame, dim_well: DataFrame,
         F.coalesce("inclinacion_vastago", F.lit(0.0)).alias("stem_tilt"),
         F.coalesce("monitor_carga_bomba", "maximum_rod_load").alias("pump_load"),
         legend.alias("load_legend"),
-        F.coalesce("ai_accuracy", F.lit(GLOBAL_DEFAULTS["accuracy_target"])).alias("ai_accuracy"),
+        F.coalesce("ai_accuracy", F.lit(0.0)).alias("ai_accuracy"),
+        F.when(F.col("ai_accuracy").isNull(), "Sin Modelo").otherwise("Con Modelo").alias("model_status"),
         F.lit(100.0).alias("data_quality_pct"),
-        qmax.alias("qmax_fallback"))
+        F.coalesce("known_qmax", qmax).alias("qmax"))
 
 
 def kpi_wide(daily: DataFrame, kpis: DataFrame, gap: DataFrame, monthly: DataFrame,

@@ -27,13 +27,19 @@ def ingest_api_payloads(spark: SparkSession, base_dir: str,
 
     Bodies are parsed once with a declared schema.  Unreadable bodies go with their raw
     text to ``<out_dir>/quarantine``; the distinct landing rows are appended to
-    ``<out_dir>/landing`` as one new batch folder, and that batch is returned.
+    ``<out_dir>/landing`` as one new batch folder, and that batch is returned.  Rows that
+    earlier runs stored there are left out, so a rerun adds nothing.
     """
     out_dir = out_dir or run_dir(spark, "landing")
     parsed = landing.parse_payloads(Warehouse(spark, base_dir).t.api_payloads)
-    landing.unreadable_payloads(parsed).write.mode("append").parquet(f"{out_dir}/quarantine")
+    unreadable, rows = landing.unreadable_payloads(parsed), landing.payload_rows(parsed)
+    if table_exists(spark, f"{out_dir}/quarantine"):
+        unreadable = unreadable.subtract(spark.read.parquet(f"{out_dir}/quarantine"))
+    if table_exists(spark, f"{out_dir}/landing"):
+        rows = rows.subtract(spark.read.parquet(f"{out_dir}/landing").select(rows.columns))
+    unreadable.write.mode("append").parquet(f"{out_dir}/quarantine")
     batch = os.path.basename(run_dir(spark, "batch"))
-    return write_new(landing.payload_rows(parsed), "landing", f"{out_dir}/landing/batch={batch}")
+    return write_new(rows, "landing", f"{out_dir}/landing/batch={batch}")
 
 
 def incremental_landing_extract(spark: SparkSession, base_dir: str, watermark: str | None = None,
@@ -89,17 +95,20 @@ def upsert_readings(spark: SparkSession, base_dir: str, out_dir: str | None = No
     from ``batch_start`` on with the pump intake pressure raised by one (a correction
     feed).  Matched keys take the batch's pressure, wellhead pressure and motor state,
     even when NULL.  Both sides are written first and the merge goes to a new version
-    folder, so no path is overwritten while it is read.
+    folder, so no path is overwritten while it is read.  Every run has a folder of its own
+    in ``out_dir``.
     """
-    out_dir = out_dir or run_dir(spark, "readings")
+    version = run_dir(spark, "readings")
+    if out_dir:
+        version = os.path.join(out_dir, os.path.basename(version))
     merged = merge_readings(Warehouse(spark, base_dir).readings.select(*UPSERT_COLUMNS))
     ts = F.col("timestamp_lectura")
     target = write_new(merged.where(ts < F.to_timestamp_ntz(F.lit(target_end))), "readings",
-                       f"{out_dir}/v0")
+                       f"{version}/v0")
     batch = write_new(merged.where(ts >= F.to_timestamp_ntz(F.lit(batch_start)))
-                      .withColumn("pip", F.col("pip") + 1), "readings", f"{out_dir}/batch")
+                      .withColumn("pip", F.col("pip") + 1), "readings", f"{version}/batch")
     return upsert(target, batch, ["well_id", "timestamp_lectura"],
-                  ["pip", "presion_cabezal", "estado_motor"], f"{out_dir}/v1")
+                  ["pip", "presion_cabezal", "estado_motor"], f"{version}/v1")
 
 
 def backfill_reporting_range(spark: SparkSession, base_dir: str, start: str = BACKFILL_START,

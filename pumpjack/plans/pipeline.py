@@ -84,12 +84,12 @@ def full_reporting_rebuild(spark: SparkSession, base_dir: str, out_dir: str | No
 
 def polling_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                   as_of: str = AS_OF) -> DataFrame:
-    """One poll: take in payloads received since the last poll, pivot them to readings,
+    """One poll: take in payloads that no earlier poll took in, pivot them to readings,
     append them to the polled readings, refresh the snapshot from the previous one, and
     write the serving row of every well (link state and KPI grades).
 
-    The poll state (payload watermark and current snapshot folder) is one small row in
-    ``state_dir``; the first poll starts from the snapshot of the stored readings.
+    ``state_dir`` holds digests of the payloads taken in, so one that is stored late is still
+    read and none is read twice, and the folder of the current snapshot; the first poll starts from the snapshot of the stored readings.
     """
     state_dir = state_dir or run_dir(spark, "polling")
     poll = os.path.basename(run_dir(spark, "poll"))
@@ -97,8 +97,11 @@ def polling_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = No
     state_path = os.path.join(state_dir, "state")
     payloads = w.t.api_payloads
     prev_state = spark.read.parquet(state_path).first() if table_exists(spark, state_path) else None
+    digest = F.sha2(F.to_json(F.struct("received_at", "source", "body")), 256).alias("digest")
+    taken_path = f"{state_dir}/taken"
     if prev_state is not None:
-        payloads = payloads.where(F.col("received_at") > F.lit(prev_state["received_upto"]))
+        payloads = payloads.select("*", digest).join(
+            spark.read.parquet(taken_path).select("digest"), "digest", "left_anti").drop("digest")
     parsed = landing.parse_payloads(payloads)
     landing.unreadable_payloads(parsed).write.mode("append").parquet(f"{state_dir}/quarantine")
     batch_path = f"{state_dir}/landing/poll={poll}"
@@ -120,10 +123,7 @@ def polling_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = No
            .join(link_status(snap, as_of), "well_id", "left").join(levels, "well_id", "left"))
     serving_path = f"{state_dir}/serving/poll={poll}"
     row.write.mode("error").parquet(serving_path)
-    upto = batch.agg(F.max("received_at").alias("m")).first()["m"]
-    if upto is None and prev_state is not None:
-        upto = prev_state["received_upto"]
-    state = spark.createDataFrame([(upto, snap_path)],
-                                  "received_upto timestamp_ntz, snapshot_path string")
+    payloads.select(digest).distinct().write.mode("error").parquet(f"{taken_path}/poll={poll}")
+    state = spark.createDataFrame([(snap_path,)], "snapshot_path string")
     state.write.mode("overwrite").parquet(state_path)
     return spark.read.parquet(serving_path)

@@ -11,7 +11,7 @@ from pumpjack.operators.snapshot import link_status as link_state
 from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import AS_OF
 from pumpjack.session import run_dir
-from pumpjack.sources.sinks import replace_partitions, write_new
+from pumpjack.sources.sinks import insert_missing, replace_partitions, write_new
 
 
 VERDICT_COLUMNS = ["well_id", "timestamp_lectura", "rule", "value", "min_value", "max_value",
@@ -72,16 +72,17 @@ def validate_diagnoses(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     Valid rows go to ``<out_dir>/clean`` with their original columns; rejected rows go to
     ``<out_dir>/quarantine`` together with the list of failed checks.  Both are written
-    from one checked table, so the diagnoses are read and joined once.
+    from one checked table, so the diagnoses are read and joined once.  A rerun with the
+    same folder adds only diagnoses that it doesn't hold yet.
     """
     out_dir = out_dir or run_dir(spark, "diagnoses")
     w = Warehouse(spark, base_dir)
     diagnoses = w.t.stroke_diagnoses
     checked = write_new(quality.validate_diagnoses(diagnoses, w.t.card_strokes, keep=True),
-                        "diagnoses", f"{out_dir}/checked")
-    checked.where("valid").select(*diagnoses.columns).write.mode("error").parquet(
-        f"{out_dir}/clean")
-    checked.where(~F.col("valid")).write.mode("error").parquet(f"{out_dir}/quarantine")
+                        "checked-diagnoses")
+    insert_missing(checked.where("valid").select(*diagnoses.columns), f"{out_dir}/clean",
+                   ["diagnostico_id"])
+    insert_missing(checked.where(~F.col("valid")), f"{out_dir}/quarantine", ["diagnostico_id"])
     return checked.select("diagnostico_id", "stroke_id", "valid", "failed")
 
 

@@ -91,7 +91,7 @@ def fill_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     acc = models.diagnosis_accuracy(models.top_diagnosis(w.t.card_strokes, w.t.stroke_diagnoses),
                                     w.t.expert_reviews)
     return serving.fill_defaults(w.snapshot, w.targets, dimensions.dim_well(w.wells, w.reserve),
-                                 _loads(w), acc)
+                                 _loads(w), acc, models.newest_inflow(w.t.inflow_results))
 
 
 def kpi_wide_of(w: Warehouse, as_of: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """End-to-end jobs: the full rebuild writes every table; polls refresh the snapshot."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from pumpjack.plans import pipeline, reporting
@@ -38,3 +40,22 @@ def test_polling_cycle_twice(spark, tmp_path):
             assert ts >= base_last[well]
     assert set(r["state"] for r in first.collect()) <= {"ONLINE", "DELAYED", "OFFLINE"}
     assert link_status(spark, base).count() == wells
+
+
+def test_polls_take_in_late_payloads_once(spark, sf001, tmp_path):
+    source, state = tmp_path / "tables", str(tmp_path / "state")
+    source.mkdir()
+    for table in os.listdir(sf001):
+        if table != "api_payloads.parquet":
+            os.symlink(os.path.join(sf001, table), source / table)
+    payloads = spark.read.parquet(f"{sf001}/api_payloads.parquet")
+    oldest = payloads.agg(F.min("received_at")).first()[0]
+    payloads.where(F.col("received_at") > F.lit(oldest)).write.parquet(str(source / "api_payloads.parquet"))
+    taken = []
+    for _ in range(3):
+        pipeline.polling_cycle(spark, str(source), state)
+        taken.append(spark.read.parquet(f"{state}/taken").count())
+        if len(taken) == 1:  # the oldest payload arrives after the first poll
+            payloads.where(F.col("received_at") == F.lit(oldest)).write.mode("append").parquet(
+                str(source / "api_payloads.parquet"))
+    assert taken[0] < taken[1] == taken[2]

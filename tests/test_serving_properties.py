@@ -49,9 +49,9 @@ def test_fill_defaults_leaves_no_gaps(spark, base):
     filled = serving.fill_defaults(spark, base)
     assert filled.count() == len(wells(spark, base))
     for c in ("region", "drive_frequency_hz", "stem_tilt", "ai_accuracy", "data_quality_pct",
-              "qmax_fallback", "load_legend", "mtbf_baseline"):
+              "qmax", "load_legend", "mtbf_baseline"):
         assert filled.where(F.col(c).isNull()).count() == 0, c
-    assert filled.where(F.col("qmax_fallback") < 0).count() == 0
+    assert filled.where(F.col("qmax") < 0).count() == 0
 
 
 def test_discover_wells_counts_every_landing_row(spark, base):

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from pumpjack.config import GRADE_THRESHOLDS
 from pumpjack.functions.grading import grade_level
+from pumpjack.operators import landing, linkage
+from pumpjack.operators.readings import latest_readings
 from pumpjack.operators.rollups import counter_deltas
-from pumpjack.sources.tables import READING_COLUMNS, SCHEMAS
+from pumpjack.plans import ingest
+from pumpjack.plans import quality as quality_jobs
+from pumpjack.sources.tables import READING_COLUMNS, SCHEMAS, Tables
 
 
 @pytest.mark.parametrize("metric, value, target, variance, level", [
@@ -95,3 +99,42 @@ def test_sample_well(spark):
     assert graded["pump_fill_monitor"] == (-26.25, 4)
     assert graded["pump_spm"] == (16.67, 0)
     assert graded["well_head_pressure"] == (-62.50, 5)
+
+
+def test_numbers_in_measures(spark):
+    texts = ["12", " 1,5 ", "-.5", "2.e3", "NaN", "Infinity", "7d", "1f", "N/A", "", None]
+    rows = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "k int, measure string")
+    found = [row[0] for row in rows.orderBy("k").select(landing.measure_number(F.col("measure"))).collect()]
+    assert found == [12.0, 1.5, -0.5, 2000.0] + [None] * 7
+
+
+def test_cascade_finds_catalog_names_that_hold_the_name(spark):
+    names = spark.createDataFrame([(1, "spm"), (2, " ")], "name_id long, name string")
+    catalog = spark.createDataFrame([("1", "spm_promedio", "Strokes"), ("2", "pip", "Intake")],
+                                    "tag string, column_name string, cat_name string")
+    found = {row["name_id"]: row["column_name"] for row in linkage.match_cascade(names, catalog).collect()}
+    assert found == {1: "spm_promedio", 2: None}
+
+
+def test_reruns_in_one_folder_add_nothing(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    for job, name in ((ingest.ingest_api_payloads, "payloads"), (quality_jobs.validate_diagnoses, "diagnoses")):
+        tables = {"payloads": ("landing", "quarantine"), "diagnoses": ("clean", "quarantine")}[name]
+        counts = []
+        for _ in range(2):
+            job(spark, sf001, f"{folder}/{name}")
+            counts.append([spark.read.parquet(f"{folder}/{name}/{table}").count() for table in tables])
+        assert counts[0] == counts[1]
+    first, second = (ingest.upsert_readings(spark, sf001, f"{folder}/readings") for _ in range(2))
+    assert first.exceptAll(second).count() == 0
+
+
+def test_newest_readings_need_no_shuffle_of_all_readings(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        tables = Tables(spark, sf001)
+        plan = latest_readings(tables.well_readings, tables.well_master)._jdf.queryExecution()
+        assert "SortMergeJoin" not in plan.executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
