@@ -63,11 +63,17 @@ def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     known = digests(docs, id_column, text_column)
     chunks, bits = may_repeat(known)
-    names = {"id": "_kept_id", "digest": "_kept_digest"}
-    marked = docs.withColumn(names["digest"], text_digest(F.col(text_column)))
-    repeats = bloom.may_contain(chunks, F.col(names["digest"]), bits)
-    kept = (known.where(bloom.may_contain(chunks, F.col("text_sha256"), bits)).groupBy("text_sha256")
-            .agg(F.max(id_column).alias(names["id"])).withColumnRenamed("text_sha256", names["digest"]))
-    several = marked.where(repeats).join(kept, names["digest"]).where(
+    names = {"id": "_kept_id", "digest": "_kept_digest", "lookup": "_kept_lookup"}
+
+    def with_lookup(rows: DataFrame) -> DataFrame:
+        """Through a lambda's argument the digest is computed once, not for each bit looked up."""
+        return rows.withColumn(names["lookup"], F.array(F.struct(
+            F.col(names["digest"]).alias("key"), chunks.alias("filter"))))
+
+    repeats = F.exists(names["lookup"], lambda x: bloom.may_contain(x["filter"], x["key"], bits))
+    marked = with_lookup(docs.withColumn(names["digest"], text_digest(F.col(text_column))))
+    kept = (with_lookup(known.withColumnRenamed("text_sha256", names["digest"])).where(repeats)
+            .groupBy(names["digest"]).agg(F.max(id_column).alias(names["id"])))
+    several = marked.where(repeats).drop(names["lookup"]).join(kept, names["digest"]).where(
         F.col(id_column).eqNullSafe(F.col(names["id"]))).dropDuplicates([names["digest"]])
     return marked.where(~repeats).select(docs.columns).union(several.select(docs.columns))
