@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpjack.session import shared_dir
+
 # A side is broadcast only when its estimated size, times an allowance for data that
 # grows when decompressed, stays under this many bytes.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -37,6 +39,14 @@ def broadcast_per_key(df: DataFrame, keys: DataFrame,
     return df
 
 
+def counted_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a narrow table, computed once into the checkpoint folder and marked for broadcast
+    when it has at most ``max_rows`` rows.  For aggregates whose size can't be told beforehand."""
+    shared_dir(df.sparkSession)
+    known = df.checkpoint()
+    return F.broadcast(known) if known.count() <= max_rows else known
+
+
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of ``one_row`` (a global aggregate: exactly one row) to every row
     of ``df``.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,3 +38,42 @@ def pivot_forms(cells: DataFrame, fields: list[tuple[int, str, T.DataType]],
                 F.col("_supplied").cast(dtype))
         out.append(value.alias(name))
     return wide.select("form_no", *out)
+
+
+def reserve_forms(cells: DataFrame, wells: DataFrame, fields: dict[str, T.DataType]) -> DataFrame:
+    """One reserve record per hand-typed form, with ``accepted`` and ``uploaded_at``.
+
+    ``cells`` has one entered field per row.  A field's last entry in sheet order counts, even
+    an empty one.  Numbers may hold blanks and apostrophes between digits; what is then no
+    decimal number is NULL.  A form without a usable ``well_id`` is for the well chosen at its
+    upload.  It is accepted if that well is in ``wells``.
+    """
+    names = ["well_id", *fields]
+    wide = (cells.groupBy("form_no").pivot("field", names).agg(F.max_by("value", "line_id"))
+            .join(cells.groupBy("form_no").agg(F.max("well_ref").alias("_chosen"),
+                                               F.max("uploaded_at").alias("uploaded_at"))
+                  .withColumnRenamed("form_no", "_form"), F.col("form_no").eqNullSafe(F.col("_form"))))
+
+    def number(name: str) -> Column:
+        text = F.regexp_replace(name, "[ ']", "")
+        return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double"))
+
+    entered = number("well_id")
+    entered = F.when((entered == F.floor(entered)) & (entered != 0), entered.try_cast("long"))
+    values = [(F.col(name) if isinstance(kind, T.StringType) else number(name)).alias(name)
+              for name, kind in fields.items()]
+    records = wide.select("form_no", F.coalesce(entered, "_chosen").alias("well_id"),
+                          F.to_date("uploaded_at").alias("fecha_registro"), *values, "uploaded_at")
+    known = wells.select("well_id").distinct().withColumn("_known", F.lit(True))
+    return (records.join(known, "well_id", "left")
+            .select(*[c for c in records.columns if c != "uploaded_at"],
+                    F.col("_known").isNotNull().alias("accepted"), "uploaded_at"))
+
+
+def newest_forms(forms: DataFrame) -> DataFrame:
+    """The accepted record of each well and date that was uploaded last, then has the larger number."""
+    values = [c for c in forms.columns if c not in ("well_id", "fecha_registro", "accepted")]
+    return (forms.where(F.col("accepted") & F.col("fecha_registro").isNotNull())
+            .groupBy("well_id", "fecha_registro")
+            .agg(F.max_by(F.struct(*values), F.struct("uploaded_at", "form_no")).alias("form"))
+            .select("well_id", "fecha_registro", "form.*").drop("form_no", "uploaded_at"))

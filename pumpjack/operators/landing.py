@@ -113,6 +113,15 @@ WHOLE_COLUMNS = [c for c in NUMBER_COLUMNS
                  if isinstance(READING_TYPES[c], (T.IntegerType, T.LongType))]
 
 
+def readable(column_name: Column, measure: Column) -> Column:
+    """Whether ``measure`` gives the reading column ``column_name`` a value: text that isn't
+    blank, or a number, which has to be whole for counters."""
+    number = measure_number(measure)
+    whole = ~column_name.isin(WHOLE_COLUMNS) | (number == F.floor(number))
+    return F.coalesce(F.when(column_name.isin(TEXT_COLUMNS), F.trim(measure) != "")
+                      .otherwise(number.isNotNull() & whole), F.lit(False))
+
+
 def pivot_tags(landing: DataFrame, tag_map: DataFrame, wells: DataFrame,
                bucket: str | None = None) -> DataFrame:
     """Pivot landing rows to one reading per well and event time (or time ``bucket``,

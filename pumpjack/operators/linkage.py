@@ -1,9 +1,9 @@
 """Record linkage: matching free-text variable names to the catalog.
 
-The catalog (tag map and variable names) is small by nature, so it is checked against a
-size bound, gathered into one array and attached to every name; each name then scores
-all catalog entries with array functions inside its own row.  Names are never shuffled
-against the catalog and no pair rows are materialised.
+The catalog is dealt into blocks of bounded size, each gathered into one array.  Every distinct
+name meets every block once and scores its entries with array functions inside that row, which
+keeps only the best few; the best of all blocks are then compared.  No pair rows are made, and a
+catalog of any size gives the same matches.
 
 Similarity is ``1 - levenshtein(a, b) / max(len a, len b)`` on lower-cased text.
 """
@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.config import CASCADE_MIN_SIMILARITY, MATCH_MIN_SCORE, MATCH_WEIGHTS
-from pumpjack.functions.joins import attach_row
 
-# Largest catalog gathered into one array.
-MAX_CATALOG_ROWS = 100_000
+# Catalog entries in a block, about.
+BLOCK_ROWS = 5_000
+# Copies of every block, over which the names are spread.
+COPIES = 16
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -33,14 +34,24 @@ def words(text: Column) -> Column:
                                      lambda w: w != ""))
 
 
-def _gathered(catalog: DataFrame, fields: list[str]) -> DataFrame:
-    n = catalog.limit(MAX_CATALOG_ROWS + 1).count()
-    if n > MAX_CATALOG_ROWS:
-        raise ValueError(f"catalog has more than {MAX_CATALOG_ROWS} rows; match by blocks")
-    return catalog.agg(F.collect_list(F.struct(*fields)).alias("cat"))
+def _with_blocks(names: DataFrame, catalog: DataFrame, fields: list[str], block_rows: int) -> DataFrame:
+    """Every row of ``names`` with each block of the catalog as the array ``cat``."""
+    blocks = max(1, -(-catalog.count() // block_rows))
+    dealt = (catalog.groupBy(F.pmod(F.xxhash64(*fields), F.lit(blocks)).alias("block"))
+             .agg(F.collect_list(F.struct(*fields)).alias("cat"))
+             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)))))
+    return (names.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+            .withColumn("copy", F.pmod(F.xxhash64("name"), F.lit(COPIES)).cast("int"))
+            .join(dealt, ["block", "copy"]))
 
 
-def match_weighted(names: DataFrame, catalog: DataFrame) -> DataFrame:
+def _to_all(names: DataFrame, best: DataFrame) -> DataFrame:
+    """``names`` with the match of their text, if it has one."""
+    best = best.withColumnRenamed("name", "_name")
+    return names.join(best, F.col("name").eqNullSafe(F.col("_name")), "left")
+
+
+def match_weighted(names: DataFrame, catalog: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Best catalog match of each name (``name_id``, ``name``) with two alternates.
 
     ``catalog`` has ``cat_name`` and ``description``.  Score = 0.5 x shared words /
@@ -49,9 +60,9 @@ def match_weighted(names: DataFrame, catalog: DataFrame) -> DataFrame:
     Names without a match stay, with NULLs.
     """
     w_words, w_desc, w_name = MATCH_WEIGHTS
-    cat = _gathered(catalog.withColumn("cat_words", words(F.col("cat_name"))
-                                       .alias("w")), ["cat_name", "description", "cat_words"])
-    j = attach_row(names.withColumn("name_words", words(F.col("name"))), cat)
+    entries = catalog.withColumn("cat_words", words(F.col("cat_name")))
+    texts = names.select("name").distinct().withColumn("name_words", words(F.col("name")))
+    j = _with_blocks(texts, entries, ["cat_name", "description", "cat_words"], block_rows)
 
     def score(c):
         shared = F.size(F.array_intersect(F.col("name_words"), c["cat_words"]))
@@ -62,15 +73,20 @@ def match_weighted(names: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.struct(F.round(total, 6).alias("score"), c["cat_name"].alias("match"))
 
     scored = F.filter(F.transform("cat", score), lambda s: s["score"] > MATCH_MIN_SCORE)
-    ranked = F.array_sort(scored, lambda a, b: F.when(a["score"] > b["score"], -1)
-                          .when(a["score"] < b["score"], 1)
-                          .when(a["match"] < b["match"], -1)
-                          .when(a["match"] > b["match"], 1).otherwise(0))
-    j = j.withColumn("ranked", ranked)
+
+    def first_three(found: Column) -> Column:
+        return F.slice(F.array_sort(found, lambda a, b: F.when(a["score"] > b["score"], -1)
+                                    .when(a["score"] < b["score"], 1)
+                                    .when(a["match"] < b["match"], -1)
+                                    .when(a["match"] > b["match"], 1).otherwise(0)), 1, 3)
+
+    best = (j.select("name", first_three(scored).alias("ranked")).groupBy("name")
+            .agg(F.flatten(F.collect_list("ranked")).alias("ranked"))
+            .select("name", first_three(F.col("ranked")).alias("ranked")))
     pick = [F.get(F.col("ranked"), i) for i in range(3)]
-    return j.select("name_id", "name", pick[0]["match"].alias("match"),
-                    pick[0]["score"].alias("score"), pick[1]["match"].alias("alternate_1"),
-                    pick[2]["match"].alias("alternate_2"))
+    return _to_all(names, best).select(
+        "name_id", "name", pick[0]["match"].alias("match"), pick[0]["score"].alias("score"),
+        pick[1]["match"].alias("alternate_1"), pick[2]["match"].alias("alternate_2"))
 
 
 # Cascade tiers, tried in order: (tier name, catalog field, kind).
@@ -101,16 +117,17 @@ def _tier_row(rank: int, tier: str, field: str):
     return row
 
 
-def match_cascade(names: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_cascade(names: DataFrame, catalog: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Match each name (``name_id``, ``name``) to a catalog entry (``tag``,
     ``column_name``, ``cat_name``) through eight tiers from exact to similar; the first
     tier with a hit wins (a ``contains`` tier
     asks for entries that hold the whole name), and within a tier the best similarity, then the smaller
     column name.  Names with no hit stay, with NULLs."""
-    cat = _gathered(catalog, ["tag", "column_name", "cat_name"])
-    j = attach_row(names.withColumn("key", F.lower(F.trim(F.col("name")))), cat)
+    texts = names.select("name").distinct().withColumn("key", F.lower(F.trim(F.col("name"))))
+    j = _with_blocks(texts, catalog, ["tag", "column_name", "cat_name"], block_rows)
     cands = [F.transform(F.filter("cat", _tier_hit(field, kind)), _tier_row(rank, tier, field))
              for rank, (tier, field, kind) in enumerate(CASCADE_TIERS, start=1)]
-    best = F.array_min(F.flatten(F.array(*cands)))
-    return j.select("name_id", "name", best["tier"].alias("tier"),
-                    best["column_name"].alias("column_name"), best["tag"].alias("tag"))
+    best = (j.select("name", F.array_min(F.flatten(F.array(*cands))).alias("best"))
+            .groupBy("name").agg(F.min("best").alias("best")))
+    return _to_all(names, best).select(
+        "name_id", "name", *[F.col(f"best.{c}").alias(c) for c in ("tier", "column_name", "tag")])

@@ -125,3 +125,23 @@ def remaining_reserves(monthly: DataFrame, fits: DataFrame) -> DataFrame:
     j = monthly.select("well_id", "month", "oil").join(newest, "well_id", "left")
     return j.select("well_id", "month", "eur",
                     (F.col("eur") - F.coalesce(F.col("oil"), F.lit(0.0))).alias("remaining"))
+
+
+def current_results(top: DataFrame, accuracy: DataFrame, inflow: DataFrame, hourly: DataFrame,
+                    monthly: DataFrame) -> DataFrame:
+    """One row per well of ``inflow`` with its newest result of every kind, NULL where it has none.
+
+    ``hourly`` has the ``qmax`` in force each hour, ``monthly`` the ``eur`` and ``remaining``
+    reserves, of which the latest month counts.
+    """
+    hours = hourly.groupBy("well_id").agg(F.count("qmax").alias("hours_with_qmax"))
+    newest = monthly.groupBy("well_id").agg(
+        F.max("month").alias("month"), F.max_by("eur", "month").alias("eur"),
+        F.max_by("remaining", "month").alias("remaining"))
+    return (inflow.join(top.select("well_id", "patron_id"), "well_id", "left")
+            .join(accuracy.select("well_id", "accuracy", F.col("level").alias("accuracy_level")),
+                  "well_id", "left")
+            .join(hours, "well_id", "left").join(newest, "well_id", "left")
+            .select("well_id", "patron_id", "accuracy", "accuracy_level", "qmax", "pwf", "efficiency_pct",
+                    F.coalesce("hours_with_qmax", F.lit(0)).alias("hours_with_qmax"),
+                    "month", "eur", "remaining"))

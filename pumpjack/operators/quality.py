@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.config import CONSISTENCY_RULES, RANGE_RULES, TEMPLATE_WELL
-from pumpjack.functions.joins import attach_row
+from pumpjack.functions.joins import attach_row, bounded_broadcast
+from pumpjack.operators.landing import readable
+from pumpjack.operators.readings import KEY, merge_readings, snapshot
 
 
 def range_verdicts(r: DataFrame, rules: dict = RANGE_RULES) -> DataFrame:
@@ -217,3 +221,69 @@ def status_distribution(parts: dict[str, DataFrame]) -> DataFrame:
                 .select(F.lit(dim).alias("dimension"), "status", "wells"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def broken_rules(rows: DataFrame, required: list[str] = (), unique: list[str] = (),
+                 allowed: Column | None = None) -> DataFrame:
+    """Add ``broken``: which of the rules ``required``, ``unique`` and ``allowed`` a row breaks.
+
+    ``required`` columns may be neither NULL nor blank.  No two rows may share the ``unique``
+    key; if they do, all of them fail, but a key with a NULL never does.  ``allowed`` is a
+    condition that must be true.
+    """
+    checks = []
+    if required:
+        missing = [F.coalesce(F.trim(F.col(c).cast("string")) == "", F.lit(True)) for c in required]
+        checks.append(F.when(reduce(Column.__or__, missing), "required"))
+    if unique:
+        repeated = (rows.dropna(subset=unique).groupBy(*unique).agg(F.count(F.lit(1)).alias("_n"))
+                    .where("_n > 1"))
+        rows = rows.join(repeated, unique, "left").select(*rows.columns, "_n")
+        checks.append(F.when(F.col("_n").isNotNull(), "unique"))
+    if allowed is not None:
+        checks.append(F.when(~F.coalesce(allowed, F.lit(False)), "allowed"))
+    return rows.withColumn("broken", F.array_compact(F.array(*checks))).drop("_n")
+
+
+def trace_missing_values(landing: DataFrame, tag_map: DataFrame, wells: DataFrame,
+                         readings: DataFrame) -> DataFrame:
+    """Where each tag's values get lost: in landing, in the readings, in whole well-days, or
+    in the well's current state.
+
+    Only whether a value is there travels through the shuffles.  Readings are counted by
+    well-day before they are laid out column by column.
+    """
+    tags = tag_map.select("var_id", "column_name").distinct()
+    known = bounded_broadcast(wells.select(F.col("well_id").alias("unit_id"), F.lit(True).alias("known")).distinct())
+    arrived = landing.join(bounded_broadcast(tags), "var_id").join(known, "unit_id", "left")
+    lost = ~readable(F.col("column_name"), F.col("measure"))
+    in_landing = arrived.groupBy("var_id", "column_name").agg(
+        F.count(F.lit(1)).alias("landing_rows"),
+        F.count_if(F.col("known").isNull()).alias("landing_no_well"),
+        F.count_if(F.col("known") & lost).alias("landing_unreadable"))
+
+    measures = [c for c in readings.columns if c not in KEY]
+    present = (readings.select(*KEY, *[F.col(c).isNotNull().alias(c) for c in measures])
+               .join(bounded_broadcast(wells.select("well_id").distinct()), "well_id", "left_semi"))
+    days = (merge_readings(present).groupBy("well_id", F.to_date("timestamp_lectura").alias("day"))
+            .agg(F.count(F.lit(1)).alias("readings"), *[F.count_if(c).alias(c) for c in measures]))
+
+    def by_column(rows: DataFrame, *keep: str) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("found")) for c in measures]
+        return rows.select(*keep, F.inline(F.array(*cells)))
+
+    per_well = by_column(days, "well_id", "readings").groupBy("column_name", "well_id").agg(
+        F.sum("readings").alias("readings"), F.sum("found").alias("found"),
+        F.count_if(F.col("found") == 0).alias("days_without"))
+    now = by_column(snapshot(wells, present), "well_id").withColumnRenamed("found", "current")
+    in_readings = (now.join(per_well, ["column_name", "well_id"], "left").groupBy("column_name").agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
+        F.coalesce(F.sum(F.col("readings") - F.col("found")), F.lit(0)).alias("null_readings"),
+        F.coalesce(F.sum("days_without"), F.lit(0)).alias("days_without"),
+        F.count_if(F.coalesce("found", F.lit(0)) == 0).alias("wells_never"),
+        F.count_if((F.col("found") > 0) & ~F.col("current")).alias("wells_lost_now")))
+    counts = ["landing_rows", "landing_no_well", "landing_unreadable"]
+    return (tag_map.select("column_name", "var_id").join(in_landing, ["var_id", "column_name"], "left")
+            .fillna(0, counts).join(in_readings, "column_name", "left")
+            .select("column_name", "var_id", *counts, "readings", "null_readings", "days_without",
+                    "wells_never", "wells_lost_now"))

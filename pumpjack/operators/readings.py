@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.joins import bounded_broadcast, broadcast_per_key
+from pumpjack.sources.tables import CARD_COLUMNS
 
 KEY = ["well_id", "timestamp_lectura"]
 
@@ -26,6 +27,16 @@ def merge_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in measures])
 
 
+def merge_with_cards(readings: DataFrame) -> DataFrame:
+    """``merge_readings`` for callers that need every column.  The largest text can't use a hash
+    aggregate, so the few rows with dynamometer cards are merged apart and joined by the key,
+    on which both sides are already partitioned."""
+    numbers = merge_readings(readings.drop(*CARD_COLUMNS))
+    carded = F.coalesce(*CARD_COLUMNS).isNotNull()
+    cards = merge_readings(readings.where(carded).select(*KEY, *CARD_COLUMNS))
+    return numbers.join(cards, KEY, "left").select(readings.columns)
+
+
 def with_day_hour(r: DataFrame) -> DataFrame:
     return r.withColumns({
         "day": F.to_date("timestamp_lectura"),
@@ -33,25 +44,33 @@ def with_day_hour(r: DataFrame) -> DataFrame:
     })
 
 
-def latest_readings(readings: DataFrame, wells: DataFrame) -> DataFrame:
+def newest_times(readings: DataFrame, wells: DataFrame) -> DataFrame:
+    """The newest ``timestamp_lectura`` of each well of ``wells``, one row per well."""
+    well_ids = bounded_broadcast(wells.select("well_id").distinct())
+    return (readings.select(*KEY).join(well_ids, "well_id", "left_semi")
+            .groupBy("well_id").agg(F.max("timestamp_lectura").alias("timestamp_lectura")))
+
+
+def latest_readings(readings: DataFrame, wells: DataFrame,
+                    newest: DataFrame | None = None) -> DataFrame:
     """The merged newest reading of every well in ``wells``.
 
     Only the newest timestamp per well is looked up (a small aggregate with one row per
     well, partially aggregated before its shuffle), then only the raw rows at that
     timestamp are merged.  That per-well table is broadcast when the list of wells is
-    small enough, so the full readings table is not shuffled for the semi join.
+    small enough, so the full readings table is not shuffled for the semi join.  Pass
+    ``newest`` (see ``newest_times``) where the newest times are already known.
     """
-    well_ids = bounded_broadcast(wells.select("well_id").distinct())
-    newest = (readings.select(*KEY).join(well_ids, "well_id", "left_semi")
-              .groupBy("well_id").agg(F.max("timestamp_lectura").alias("timestamp_lectura")))
+    if newest is None:
+        newest = newest_times(readings, wells)
     rows = readings.join(broadcast_per_key(newest, wells.select("well_id")), KEY, "left_semi")
     return merge_readings(rows)
 
 
-def snapshot(wells: DataFrame, readings: DataFrame) -> DataFrame:
+def snapshot(wells: DataFrame, readings: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """One row per well of ``wells`` with its merged newest reading (NULLs for a well
     that never reported) and ``last_ts``."""
-    latest = latest_readings(readings, wells).withColumnRenamed("timestamp_lectura", "last_ts")
+    latest = latest_readings(readings, wells, newest).withColumnRenamed("timestamp_lectura", "last_ts")
     return wells.select("well_id").join(latest, "well_id", "left")
 
 
@@ -67,20 +86,6 @@ def newest_reserve(reserves: DataFrame) -> DataFrame:
     return newest.select("well_id", "fecha_registro", "r.*")
 
 
-def latest_non_null(readings: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    """Per well, the value of ``column`` at the newest timestamp where it is non-null
-    (rows at that timestamp give their largest value).
-
-    Two hash aggregates instead of one sort-based pick over a struct: the newest time
-    per well, then the largest value among the rows at that time.  The per-well times
-    are a small table that adaptive execution broadcasts into the semi join.
-    """
-    rows = readings.where(F.col(column).isNotNull()).select("well_id", "timestamp_lectura", column)
-    newest = rows.groupBy("well_id").agg(F.max("timestamp_lectura").alias("timestamp_lectura"))
-    return (rows.join(newest, ["well_id", "timestamp_lectura"], "left_semi")
-            .groupBy("well_id").agg(F.max(column).alias(alias or column)))
-
-
 def refresh_snapshot(wells: DataFrame, previous: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Newest row per well over a previous snapshot (``last_ts`` and measures) and new
     merged readings; rows at the same time merge column by column, so a late row never

@@ -7,7 +7,7 @@ the same points, and later steps read the rounded values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpjack.config import (GLOBAL_DEFAULTS, HOURLY_PI, HOURLY_VOLUME_DIVISOR, HP_TO_KW,
@@ -166,8 +166,13 @@ def hourly_kpis(hourly: DataFrame, wells: DataFrame) -> DataFrame:
                           F.lit(GLOBAL_DEFAULTS["efficiency_cap"])))).alias("vol_eff_pct"))
 
 
-def daily_rollup(r: DataFrame) -> DataFrame:
-    """One row per well and day, computed from merged readings (not from hours)."""
+def day_facts(r: DataFrame) -> DataFrame:
+    """One row per well and day, computed from merged readings (not from hours).
+
+    Besides the columns of ``daily_rollup`` it keeps what later steps would otherwise read all
+    readings for again: the time of the last reading, the last known lifetime run hours, and
+    the means that ``daily_averages`` falls back on.
+    """
     hours, energy = F.col("horas_operacion_acumuladas"), F.col("energia_medidor_acumulada")
     return (r.withColumn("day", F.to_date("timestamp_lectura"))
             .groupBy("well_id", "day").agg(
@@ -192,7 +197,27 @@ def daily_rollup(r: DataFrame) -> DataFrame:
                 F.max("conteo_poc_diario").cast("long").alias("failures"),
                 F.bool_or(~F.col("estado_motor")).alias("failure_flag"),
                 F.count(F.lit(1)).alias("readings"),
-                F.count("pip").alias("valid_readings")))
+                F.count("pip").alias("valid_readings"),
+                F.max("timestamp_lectura").alias("last_ts"),
+                F.max_by(hours, F.when(hours.isNotNull(), F.col("timestamp_lectura")))
+                .alias("lifetime_hours"),
+                *[F.avg(raw).alias(f"raw_{name}") for name, (_, raw) in DAILY_MEANS.items()]))
+
+
+def daily_rollup(r: DataFrame) -> DataFrame:
+    """Production, run time, energy, loads and failures of every well-day of merged readings."""
+    return daily_columns(day_facts(r))
+
+
+def daily_columns(facts: DataFrame) -> DataFrame:
+    """The daily facts that reports show, from ``day_facts``."""
+    return facts.drop("last_ts", "lifetime_hours", *[f"raw_{name}" for name in DAILY_MEANS])
+
+
+def lifetime_hours(facts: DataFrame) -> DataFrame:
+    """Each well's newest known lifetime run hours, from ``day_facts``."""
+    return (facts.where(F.col("lifetime_hours").isNotNull()).groupBy("well_id")
+            .agg(F.max_by("lifetime_hours", "day").alias("lifetime_hours")))
 
 
 def end_of_day_state(r: DataFrame) -> DataFrame:
@@ -240,24 +265,52 @@ def daily_completeness(daily: DataFrame) -> DataFrame:
          .alias("state"))
 
 
-def monthly_rollup(daily: DataFrame) -> DataFrame:
-    """One row per well and calendar month from daily facts (always whole months)."""
+MONTH_SUMS = ("oil", "water", "gas", "fluid", "energy_kwh", "run_hours", "downtime")
+
+
+def _uptime_and_energy() -> list[Column]:
+    """Uptime and energy per barrel of summed days; ``_uptime_den`` sums the hours of the days
+    whose downtime is known."""
+    den = F.col("_uptime_den")
+    return [F.when(den > 0, F.col("run_hours") / den * 100).otherwise(F.lit(0.0)).alias("uptime_pct"),
+            F.when(F.col("oil") > 0, F.col("energy_kwh") / F.col("oil")).alias("kwh_bbl")]
+
+
+def _monthly_sums(daily: DataFrame) -> DataFrame:
     run, down = F.col("run_hours"), F.col("downtime")
     m = daily.withColumn("month", F.date_format("day", "yyyy-MM"))
-    agg = m.groupBy("well_id", "month").agg(
-        *[F.sum(c).alias(c) for c in ("oil", "water", "gas", "fluid", "energy_kwh",
-                                      "run_hours", "downtime")],
+    return m.groupBy("well_id", "month").agg(
+        *[F.sum(c).alias(c) for c in MONTH_SUMS],
         F.sum("failures").cast("long").alias("failures"),
         *[F.avg(c).alias(c) for c in ("spm_avg", "whp", "pip", "water_cut")],
         F.count(F.lit(1)).alias("days"),
         F.sum(F.when(down.isNotNull(), run + down)).alias("_uptime_den"))
-    den = F.col("_uptime_den")
-    return agg.select(
-        "well_id", "month", "oil", "water", "gas", "fluid", "energy_kwh", "run_hours",
-        "downtime", "failures", "spm_avg", "whp", "pip", "water_cut", "days",
-        (F.col("fluid") / F.col("days")).alias("fluid_per_day"),
-        F.when(den > 0, F.col("run_hours") / den * 100).otherwise(F.lit(0.0)).alias("uptime_pct"),
-        F.when(F.col("oil") > 0, F.col("energy_kwh") / F.col("oil")).alias("kwh_bbl"))
+
+
+def monthly_rollup(daily: DataFrame) -> DataFrame:
+    """One row per well and calendar month from daily facts (always whole months)."""
+    return _monthly_sums(daily).select(
+        "well_id", "month", *MONTH_SUMS, "failures", "spm_avg", "whp", "pip", "water_cut", "days",
+        (F.col("fluid") / F.col("days")).alias("fluid_per_day"), *_uptime_and_energy())
+
+
+def field_months(daily: DataFrame, fields: DataFrame) -> DataFrame:
+    """One row per region, field (``campo``) and month with well-days, ranked by oil.
+
+    ``fields`` gives each well's region and field; wells without either form a group of their
+    own.  Ratios are taken of the field's sums, not averaged over its wells.
+    """
+    keys = ["region", "campo", "month"]
+    sums = (_monthly_sums(daily).join(fields.select("well_id", "region", "campo"), "well_id")
+            .groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("wells"),
+                *[F.sum(c).alias(c) for c in (*MONTH_SUMS, "failures", "_uptime_den")]))
+    by_oil = Window.partitionBy("month").orderBy(F.coalesce("oil", F.lit(0.0)).desc())
+    return sums.select(
+        *keys, "wells", "oil", "water", "gas", "fluid", "energy_kwh", "run_hours", "failures",
+        *_uptime_and_energy(),
+        F.when(F.col("failures") > 0, F.col("run_hours") / F.col("failures")).alias("mtbf_hours"),
+        F.rank().over(by_oil).alias("oil_rank"))
 
 
 def daily_gap_fill(kpis: DataFrame, daily: DataFrame, latest_hours: DataFrame,
@@ -322,13 +375,12 @@ DAILY_MEANS = {
 RAW_MEAN_GATE = ["avg_lift_eff_pct", "avg_buoyant_rod_weight", "avg_fluid_level_ft"]
 
 
-def daily_averages(daily: DataFrame, hourly: DataFrame, physics: DataFrame,
-                   r: DataFrame) -> DataFrame:
+def daily_averages(facts: DataFrame, hourly: DataFrame, physics: DataFrame) -> DataFrame:
     """Seven daily means per well-day: the mean of the hourly values first; the mean of
     the day's merged readings fills what is left, but only on days where lift
     efficiency, buoyant rod weight or fluid level is still missing.
 
-    Both sources are aggregated to one row per well-day before the joins.
+    ``facts`` are ``day_facts``, which hold the means of the readings.
     """
     keys = ["well_id", "day", "hour"]
     hours = hourly.select(*keys, "pdp", "tank_temp", "power_hp", "fluid_flow").join(
@@ -336,14 +388,11 @@ def daily_averages(daily: DataFrame, hourly: DataFrame, physics: DataFrame,
         keys, "left")
     from_hours = hours.groupBy("well_id", "day").agg(
         *[F.avg(h).alias(f"h_{name}") for name, (h, _) in DAILY_MEANS.items()])
-    from_raw = (r.withColumn("day", F.to_date("timestamp_lectura")).groupBy("well_id", "day")
-                .agg(*[F.avg(raw).alias(f"r_{name}") for name, (_, raw) in DAILY_MEANS.items()]))
-    j = (daily.select("well_id", "day").join(from_hours, ["well_id", "day"], "left")
-         .join(from_raw, ["well_id", "day"], "left"))
+    j = facts.join(from_hours, ["well_id", "day"], "left")
     gate = F.lit(False)
     for name in RAW_MEAN_GATE:
         gate = gate | F.col(f"h_{name}").isNull()
-    cols = [F.coalesce(F.col(f"h_{name}"), F.when(gate, F.col(f"r_{name}"))).alias(name)
+    cols = [F.coalesce(F.col(f"h_{name}"), F.when(gate, F.col(f"raw_{name}"))).alias(name)
             for name in DAILY_MEANS]
     return j.select("well_id", "day", *cols)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.config import GREEN, GREY, PSI_PER_FT_WATER
 from pumpjack.functions.cards import card_max, parse_card
+from pumpjack.functions.joins import counted_broadcast
 from pumpjack.functions.numeric import dec, pct_variance, r2
 from pumpjack.operators.readings import merge_readings
 from pumpjack.sources.tables import CARD_COLUMNS
@@ -123,18 +124,19 @@ def load_extremes_since(readings: DataFrame) -> DataFrame:
     """Minimum and maximum pump load since the previous snapshot reading of each well.
 
     The previous snapshot stands at the well's second-newest timestamp; with a single
-    reading the window opens one hour before it.
+    reading the window opens one hour before it.  The tables of one row per well
+    are counted and broadcast if small, so the readings are not shuffled by well.
     """
     keys = readings.select("well_id", "timestamp_lectura")
-    latest = keys.groupBy("well_id").agg(F.max("timestamp_lectura").alias("latest_ts"))
+    latest = counted_broadcast(keys.groupBy("well_id").agg(F.max("timestamp_lectura").alias("latest_ts")))
     previous = (keys.join(latest, "well_id")
                 .where(F.col("timestamp_lectura") < F.col("latest_ts"))
                 .groupBy("well_id").agg(F.max("timestamp_lectura").alias("previous_ts")))
-    windows = latest.join(previous, "well_id", "left").select(
+    windows = counted_broadcast(latest.join(previous, "well_id", "left").select(
         "well_id",
         F.coalesce("previous_ts", F.col("latest_ts") - F.expr("INTERVAL 1 HOUR"))
          .alias("window_start"),
-        "latest_ts")
+        "latest_ts"))
     inside = (readings.select("well_id", "timestamp_lectura", "monitor_carga_bomba")
               .join(windows, "well_id")
               .where((F.col("timestamp_lectura") > F.col("window_start"))

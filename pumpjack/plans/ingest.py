@@ -8,14 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpjack.operators import landing, rollups
+from pumpjack.operators import forms, landing, rollups
 from pumpjack.operators.readings import merge_readings
 from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import (BACKFILL_END, BACKFILL_START, TAG_DAY, UPSERT_BATCH_START,
                                    UPSERT_TARGET_END, WATERMARK)
 from pumpjack.session import run_dir
-from pumpjack.sources.sinks import replace_partitions, table_exists, upsert, write_new
-from pumpjack.sources.tables import LANDING_COLUMNS
+from pumpjack.sources.sinks import (merge_rows, publish, published, replace_partitions,
+                                    table_exists, upsert, write_new)
+from pumpjack.sources.tables import LANDING_COLUMNS, RESERVE_FIELDS
 
 # Default controller tag of the well name; pass the tag your controllers use.
 WELL_NAME_TAG = 306
@@ -147,3 +148,21 @@ def backfill_reporting_range(spark: SparkSession, base_dir: str, start: str = BA
                 F.date_format(start_d, "yyyy-MM"), F.date_format(end_d, "yyyy-MM")))
                 .groupBy(F.col("month").cast("string").alias("period")).count()
                 .select(F.lit("monthly").alias("grain"), "period", F.col("count").alias("rows"))))
+
+
+def load_reserve_forms(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand-typed reserve forms, one record each, and whether their well is known.
+
+    Accepted records replace or join those of the reserve history of the same well and date
+    in ``<out_dir>/reserve_records``, which starts from the stored history; the others go to
+    ``<out_dir>/quarantine``.  Both are written as new versions, the same ones on a rerun.
+    """
+    out_dir = out_dir or run_dir(spark, "reserves")
+    w = Warehouse(spark, base_dir)
+    loaded = write_new(forms.reserve_forms(w.t.reserve_forms, w.wells, RESERVE_FIELDS), "reserve-forms")
+    history = published(spark, f"{out_dir}/reserve_records")
+    merged = merge_rows(w.t.reserve_records if history is None else history,
+                        forms.newest_forms(loaded), ["well_id", "fecha_registro"], list(RESERVE_FIELDS))
+    publish(merged, f"{out_dir}/reserve_records")
+    publish(loaded.where("not accepted"), f"{out_dir}/quarantine")
+    return loaded.drop("uploaded_at")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pumpjack.operators import models
 from pumpjack.plans.context import Warehouse
+from pumpjack.session import run_dir
+from pumpjack.sources.sinks import publish
 
 
 def top_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,3 +40,24 @@ def remaining_reserves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest decline-fit EUR minus each month's oil."""
     w = Warehouse(spark, base_dir)
     return models.remaining_reserves(w.monthly, w.t.decline_fits)
+
+
+def sync_model_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest card diagnosis, inflow result and decline fit of every well.
+
+    Writes new versions of three tables under ``out_dir``: ``hourly`` facts with the maximum
+    rate in force, ``monthly`` facts with their remaining reserves, and the ``current`` state
+    that is returned.  A well that lacks one kind of result keeps the others.
+    """
+    out_dir = out_dir or run_dir(spark, "model-results")
+    w = Warehouse(spark, base_dir).keep("hourly", "monthly")
+    hour, month = ["well_id", "day", "hour"], ["well_id", "month"]
+    rates = models.inflow_asof_hourly(w.hourly.select(*hour), w.t.inflow_results)
+    hourly = publish(w.hourly.join(rates, hour, "left"), f"{out_dir}/hourly")
+    reserves = models.remaining_reserves(w.monthly, w.t.decline_fits)
+    monthly = publish(w.monthly.join(reserves, month, "left"), f"{out_dir}/monthly")
+    top = models.top_diagnosis(w.t.card_strokes, w.t.stroke_diagnoses)
+    accuracy = models.diagnosis_accuracy(top, w.t.expert_reviews)
+    state = models.current_results(top, accuracy, models.inflow_to_snapshot(w.snapshot, w.t.inflow_results),
+                                   hourly, monthly)
+    return publish(state, f"{out_dir}/current")

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.operators import dimensions, grading, landing, quality, rollups, serving
-from pumpjack.operators.readings import merge_readings, refresh_snapshot
+from pumpjack.operators.readings import merge_readings, merge_with_cards, refresh_snapshot
 from pumpjack.operators.readings import snapshot as build_snapshot
 from pumpjack.operators.snapshot import link_status
 from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import AS_OF
-from pumpjack.plans.serving import KPI_METRICS, kpi_wide_of
+from pumpjack.plans.quality import consistency_of
+from pumpjack.plans.serving import KPI_METRICS, fill_defaults_of, kpi_wide_of
 from pumpjack.session import run_dir
-from pumpjack.sources.sinks import insert_missing, replace_partitions, table_exists
+from pumpjack.sources.sinks import insert_missing, publish, replace_partitions, table_exists
 
 
 class _Writer:
@@ -49,21 +50,25 @@ class _Writer:
 
 def full_reporting_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            as_of: str = AS_OF) -> DataFrame:
-    """Rebuild every reporting table from the raw inputs, in dependency order:
-    merged readings, readings pivoted from landing, range verdicts, dimensions, hourly,
-    daily and monthly facts, the snapshot, its grades and the wide KPI table.  Returns
-    the row count of each table written."""
+    """Rebuild every reporting table from the raw inputs, in dependency order: readings (those
+    stored, with those that only landing holds), range verdicts, dimensions, hourly, daily and
+    monthly facts with their derived values, the snapshot, its grades, consistency and filled
+    defaults, and the wide KPI table.  Returns the row count of each table written.
+
+    Every run writes a folder of its own under ``out_dir``, so nothing is left of dates that the
+    inputs no longer hold; the table ``current`` there names the newest complete run."""
     w = Warehouse(spark, base_dir)
-    out = _Writer(spark, out_dir or run_dir(spark, "warehouse"))
+    run = run_dir(spark, "warehouse")
+    out = _Writer(spark, os.path.join(out_dir, os.path.basename(run)) if out_dir else run)
     day = F.to_date("timestamp_lectura")
     big = ["well_id", "timestamp_lectura"]
-    readings = out.save("readings", w.merged.withColumn("date", day), ["date"], big).drop("date")
+    landed = out.save("landing_readings",
+                      landing.pivot_tags(w.t.scada_landing, w.t.tag_map, w.wells).withColumn("date", day),
+                      ["date"], big).drop("date")
+    readings = out.save("readings", merge_with_cards(w.readings.unionByName(landed)).withColumn("date", day),
+                        ["date"], big).drop("date")
     # Every later step reads the written readings, not the raw table.
-    w.readings = readings
-    w.merged = readings
-    out.save("landing_readings",
-             landing.pivot_tags(w.t.scada_landing, w.t.tag_map, w.wells).withColumn("date", day),
-             ["date"], big)
+    w.readings = w.merged = readings
     out.save("dq_results", quality.range_verdicts(readings).withColumn("date", day), ["date"],
              big + ["rule"])
     out.paths["dim_date"] = os.path.join(out.root, "dim_date")
@@ -72,13 +77,22 @@ def full_reporting_rebuild(spark: SparkSession, base_dir: str, out_dir: str | No
     out.save("dim_hour", dimensions.dim_hour(spark))
     out.save("dim_well", dimensions.dim_well(w.wells, w.reserve))
     w.hourly = out.save("hourly", w.hourly, ["day"])
-    w.daily = out.save("daily", w.daily.withColumn("month", F.date_format("day", "yyyy-MM")),
-                       ["month"]).drop("month")
+    w.day_facts = out.save("daily", w.day_facts.withColumn("month", F.date_format("day", "yyyy-MM")),
+                           ["month"]).drop("month")
+    out.save("hourly_kpis", w.hourly_kpis, ["day"])
     w.daily_kpis = out.save("daily_kpis", w.daily_kpis)
-    w.monthly = out.save("monthly", rollups.monthly_rollup(w.daily), ["month"])
+    w.hourly_physics = out.save("hourly_physics", w.hourly_physics, ["day"])
+    w.gap_fill = out.save("daily_gap_fill", w.gap_fill)
+    w.daily_averages = out.save("daily_averages", w.daily_averages)
+    w.monthly = out.save("monthly", w.monthly, ["month"])
+    out.save("monthly_refresh", w.monthly_refresh, ["month"])
     w.snapshot = out.save("snapshot", w.snapshot)
     out.save("grades", grading.grade_snapshot_kpis(w.snapshot, w.targets, w.metrics))
+    out.save("dq_consistency", consistency_of(w))
+    out.save("filled_snapshot", fill_defaults_of(w))
     out.save("kpi_wide", kpi_wide_of(w, as_of))
+    if out_dir:
+        publish(spark.range(1).select(F.lit(out.root).alias("path")), os.path.join(out_dir, "current"))
     return out.census()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pumpjack.operators.snapshot import link_status as link_state
 from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import AS_OF
 from pumpjack.session import run_dir
-from pumpjack.sources.sinks import insert_missing, replace_partitions, write_new
+from pumpjack.sources.sinks import insert_missing, publish, replace_partitions, write_new
 
 
 VERDICT_COLUMNS = ["well_id", "timestamp_lectura", "rule", "value", "min_value", "max_value",
@@ -38,7 +40,11 @@ def dq_range_check(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def dq_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wells breaking each consistency rule on their current values."""
-    w = Warehouse(spark, base_dir)
+    return consistency_of(Warehouse(spark, base_dir))
+
+
+def consistency_of(w: Warehouse) -> DataFrame:
+    """The broken consistency rules of a warehouse context."""
     rows = (w.snapshot.join(w.wells.select("well_id", "profundidad_vertical_bomba",
                                            "profundidad_vertical_yacimiento", "radio_pozo",
                                            "radio_drenaje"), "well_id", "left")
@@ -86,6 +92,50 @@ def validate_diagnoses(spark: SparkSession, base_dir: str, out_dir: str | None =
     return checked.select("diagnostico_id", "stroke_id", "valid", "failed")
 
 
+# What every row of a table has to keep: see ``quality.broken_rules``.
+CONSTRAINTS = {
+    "well_master": {"required": ["nombre_pozo"], "unique": ["nombre_pozo"]},
+    "well_readings": {"unique": ["well_id", "timestamp_lectura"]},
+    "reserve_records": {"unique": ["well_id", "fecha_registro"]},
+    "well_limits": {"allowed": "min_warning <= max_warning"},
+    "card_strokes": {
+        "required": ["estado"],
+        "allowed": "estado IS NULL OR estado IN ('PENDIENTE', 'EN_PROCESO', 'COMPLETADO', 'ERROR')"},
+    "expert_reviews": {"required": ["experto"]},
+    "inflow_results": {"unique": ["well_id", "fecha_calculo", "metodo", "origen"]},
+    "decline_fits": {"unique": ["well_id", "fecha_analisis", "tipo_curva"]},
+}
+
+
+def check_constraints(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows checked and failed for every rule of ``CONSTRAINTS``.
+
+    Each table is checked and written once, as a new version under ``<out_dir>/<table>``: rows
+    that keep all rules in the partition ``state=clean``, the others in ``state=quarantine``
+    with the rules they break.
+    """
+    out_dir = out_dir or run_dir(spark, "constraints")
+    tables = Warehouse(spark, base_dir).t
+    counts = []
+    for name, rules in CONSTRAINTS.items():
+        given = rules | ({"allowed": F.expr(rules["allowed"])} if "allowed" in rules else {})
+        checked = quality.broken_rules(getattr(tables, name), **given).withColumn(
+            "state", F.when(F.size("broken") == 0, "clean").otherwise("quarantine"))
+        broken = publish(checked, f"{out_dir}/{name}", ["state"]).select("broken")
+        found = broken.agg(F.count(F.lit(1)).alias("checked"), *[
+            F.count_if(F.array_contains("broken", rule)).alias(rule) for rule in rules])
+        counts.append(found.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(rule).alias("rule"), "checked", F.col(rule).alias("failed"))
+            for rule in rules]))))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def trace_missing_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each measurement's values get lost between controller tags and current state."""
+    w = Warehouse(spark, base_dir)
+    return quality.trace_missing_values(w.t.scada_landing, w.t.tag_map, w.wells, w.readings)
+
+
 def find_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """References without a parent and wells without children."""
     w = Warehouse(spark, base_dir)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pumpjack.config import WELL_DEFAULTS
 from pumpjack.functions.grading import grade_level
-from pumpjack.operators import rollups
-from pumpjack.operators.readings import latest_non_null, merge_readings, newest_reserve
+from pumpjack.operators import dimensions, rollups, stops
+from pumpjack.operators.readings import merge_readings
+from pumpjack.plans.context import Warehouse
 from pumpjack.session import run_dir
 from pumpjack.sources.sinks import replace_partitions
 from pumpjack.sources.tables import Tables
@@ -93,45 +94,32 @@ def monthly_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return replace_partitions(monthly, out_dir, ["month"]).select(*monthly.columns)
 
 
+def field_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Production, energy, uptime and failures of each oil field by month, ranked by oil."""
+    w = Warehouse(spark, base_dir)
+    return rollups.field_months(w.daily, dimensions.dim_well(w.wells, w.reserve))
+
+
+def motor_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stop of each well's motor with its start, restart and length."""
+    return stops.motor_stops(Warehouse(spark, base_dir).merged)
+
+
 def daily_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily MTBF filled from lifetime hours on days without failures, plus the EUR."""
-    t = Tables(spark, base_dir)
-    daily = rollups.daily_rollup(_merged(t))
-    kpis = rollups.daily_kpis(daily, t.well_master)
-    hours = latest_non_null(t.well_readings, "horas_operacion_acumuladas", "lifetime_hours")
-    return rollups.daily_gap_fill(kpis, daily, hours, newest_reserve(t.reserve_records))
+    return Warehouse(spark, base_dir).keep("day_facts").gap_fill
 
 
 def hourly_physics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly fluid level, tank temperature, buoyant rod weight and lift efficiency."""
-    t = Tables(spark, base_dir)
-    r = _merged(t)
-    daily = rollups.daily_rollup(r)
-    day_kpis = rollups.daily_kpis(daily, t.well_master).join(
-        daily.select("well_id", "day", "fluid"), ["well_id", "day"])
-    return rollups.hourly_physics(rollups.hourly_rollup(r), day_kpis, t.well_master,
-                                  newest_reserve(t.reserve_records))
-
-
-def _physics_inputs(t: Tables):
-    r = _merged(t)
-    daily = rollups.daily_rollup(r)
-    day_kpis = rollups.daily_kpis(daily, t.well_master).join(
-        daily.select("well_id", "day", "fluid"), ["well_id", "day"])
-    hourly = rollups.hourly_rollup(r)
-    reserve = newest_reserve(t.reserve_records)
-    physics = rollups.hourly_physics(hourly, day_kpis, t.well_master, reserve)
-    return r, daily, hourly, physics, reserve
+    return Warehouse(spark, base_dir).keep("day_facts").hourly_physics
 
 
 def daily_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven daily means from hourly values first and merged readings second."""
-    r, daily, hourly, physics, _ = _physics_inputs(Tables(spark, base_dir))
-    return rollups.daily_averages(daily, hourly, physics, r)
+    return Warehouse(spark, base_dir).keep("day_facts", "hourly").daily_averages
 
 
 def monthly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly facts with the means of their enriched days and remaining reserves."""
-    r, daily, hourly, physics, reserve = _physics_inputs(Tables(spark, base_dir))
-    averages = rollups.daily_averages(daily, hourly, physics, r)
-    return rollups.monthly_refresh(rollups.monthly_rollup(daily), averages, reserve)
+    return Warehouse(spark, base_dir).keep("day_facts", "hourly").monthly_refresh

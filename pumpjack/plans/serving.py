@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.operators import dimensions, grading, models, serving
+from pumpjack.operators.readings import newest_times
 from pumpjack.operators.snapshot import link_status
 from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import AS_OF
@@ -62,60 +63,67 @@ def _loads(w: Warehouse) -> DataFrame:
 
 def well_selector(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Wells in the operator picker's order."""
-    w = Warehouse(spark, base_dir)
+    w = Warehouse(spark, base_dir).keep("snapshot")
     return serving.well_selector(w.wells, link_status(w.snapshot, as_of), w.snapshot)
 
 
 def well_alerts(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Wells with KPI alerts, an offline link or a stopped motor."""
-    w = Warehouse(spark, base_dir)
+    w = Warehouse(spark, base_dir).keep("snapshot")
     return serving.well_alerts(_levels(w), _loads(w), link_status(w.snapshot, as_of), w.snapshot)
 
 
 def dashboard(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """One dashboard row per well."""
-    w = Warehouse(spark, base_dir)
+    w = Warehouse(spark, base_dir).keep("snapshot")
     return serving.dashboard(dimensions.dim_well(w.wells, w.reserve), w.snapshot, w.metrics,
                              w.physics, _levels(w), link_status(w.snapshot, as_of))
 
 
 def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value and grade per well for the six headline KPIs."""
-    w = Warehouse(spark, base_dir)
+    w = Warehouse(spark, base_dir).keep("snapshot")
     return serving.status_summary(_levels(w), _loads(w), w.metrics)
 
 
-def fill_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Snapshot with its remaining gaps filled after grading."""
-    w = Warehouse(spark, base_dir)
+def fill_defaults_of(w: Warehouse) -> DataFrame:
+    """The filled snapshot of a warehouse context."""
     acc = models.diagnosis_accuracy(models.top_diagnosis(w.t.card_strokes, w.t.stroke_diagnoses),
                                     w.t.expert_reviews)
     return serving.fill_defaults(w.snapshot, w.targets, dimensions.dim_well(w.wells, w.reserve),
                                  _loads(w), acc, models.newest_inflow(w.t.inflow_results))
 
 
+def fill_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot with its remaining gaps filled after grading."""
+    return fill_defaults_of(Warehouse(spark, base_dir).keep("snapshot"))
+
+
+def _kept_for_kpis(spark: SparkSession, base_dir: str) -> Warehouse:
+    """Daily facts and the snapshot as written tables: two scans of the readings in all."""
+    w = Warehouse(spark, base_dir).keep("day_facts")
+    w.newest = newest_times(w.day_facts.withColumnRenamed("last_ts", "timestamp_lectura"), w.wells)
+    return w.keep("snapshot")
+
+
 def kpi_wide_of(w: Warehouse, as_of: str) -> DataFrame:
     """The wide KPI table of a warehouse context."""
-    from pumpjack.operators import rollups
-    from pumpjack.operators.readings import latest_non_null
-    hours = latest_non_null(w.readings, "horas_operacion_acumuladas", "lifetime_hours")
-    gap = rollups.daily_gap_fill(w.daily_kpis, w.daily, hours, w.reserve)
     levels = _levels(w)
     current = (levels.select("well_id", *[F.col(c).alias(f"current_{c}")
                                           for c in levels.columns if c != "well_id"])
                .join(w.targets.select("well_id", "mtbf_target", "uptime_target",
                                       "kwh_bbl_target", "vol_eff_target"), "well_id", "left"))
-    return serving.kpi_wide(w.daily, w.daily_kpis, gap, w.monthly, current, w.wells, as_of)
+    return serving.kpi_wide(w.daily, w.daily_kpis, w.gap_fill, w.monthly, current, w.wells, as_of)
 
 
 def kpi_wide(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The wide KPI serving table."""
-    return kpi_wide_of(Warehouse(spark, base_dir), as_of)
+    return kpi_wide_of(_kept_for_kpis(spark, base_dir), as_of)
 
 
 def kpi_daily_history(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Wide KPI rows that carry a daily MTBF."""
-    wide = kpi_wide_of(Warehouse(spark, base_dir), as_of)
+    wide = kpi_wide_of(_kept_for_kpis(spark, base_dir), as_of)
     return wide.where(F.col("mtbf_day_hours").isNotNull()).select(
         "well_id", "day", "mtbf_day_hours", "mtbf_day_days", "uptime_pct", "kwh_bbl",
         "vol_eff_pct", "oil", "fluid", "run_hours", "failures", "mtbf_target", "uptime_target",
@@ -124,7 +132,7 @@ def kpi_daily_history(spark: SparkSession, base_dir: str, as_of: str = AS_OF) ->
 
 def kpi_monthly_summary(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Wide KPI rows with a monthly MTBF, labelled ``Mon YYYY`` (still one row per day)."""
-    wide = kpi_wide_of(Warehouse(spark, base_dir), as_of)
+    wide = kpi_wide_of(_kept_for_kpis(spark, base_dir), as_of)
     return wide.where(F.col("mtbf_month_hours").isNotNull()).select(
         "well_id", "day", "month", F.date_format("day", "MMM yyyy").alias("month_label"),
         "mtbf_month_hours", "mtbf_month_days", "month_uptime_pct", "month_kwh_bbl",

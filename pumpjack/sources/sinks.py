@@ -8,6 +8,7 @@ written table back, which also cuts the lineage of long plans.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,15 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it
     holds (dynamic overwrite); other partitions stay.  Returns the table as written.
 
-    Rows are first clustered so that each task writes few partition folders: hashed by
-    the partition columns (one file per folder; right for aggregated facts), or, for
-    large tables, range-partitioned by the partition columns plus ``spread`` columns, so
-    tasks stay balanced when one partition value holds far more rows than others.
+    Rows are first clustered so that each task writes few partition folders: by the
+    partition columns, where adaptive execution splits large partitions over several tasks,
+    or range-partitioned by the partition columns plus ``spread`` columns, which also keeps
+    neighbouring rows in one file.
     """
     if spread:
         df = df.repartitionByRange(*partition_cols, *spread)
     else:
-        df = df.repartition(*partition_cols)
+        df = df.hint("rebalance", *partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     return df.sparkSession.read.parquet(path)
@@ -69,15 +70,41 @@ def write_new(df: DataFrame, job: str, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def publish(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and read it back.
+
+    Every version is a folder of its own and counts once it is complete, so a table can be
+    rewritten from itself and a failed run leaves the last version in force.
+    """
+    version = os.path.join(path, f"v{time.time_ns():020d}")
+    df.write.mode("error").partitionBy(*partition_cols or []).parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, if there is one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "v*", "_SUCCESS"))
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    versions = sorted(str(f.getPath().getParent()) for f in found or [])
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str], update_cols: list[str],
            out_path: str) -> DataFrame:
-    """Merge ``updates`` into ``target`` by ``keys`` and write the result to ``out_path``.
+    """``merge_rows`` written to ``out_path``, which must not be the folder the target was read
+    from; callers swap a pointer to the new version once it is written."""
+    merge_rows(target, updates, keys, update_cols).write.mode("error").parquet(out_path)
+    return target.sparkSession.read.parquet(out_path)
+
+
+def merge_rows(target: DataFrame, updates: DataFrame, keys: list[str],
+               update_cols: list[str]) -> DataFrame:
+    """``target`` with ``updates`` merged in by ``keys``.
 
     Keys only in the target keep their row.  Matched keys take the update's values for
     ``update_cols``, even NULL, and the target's for the other columns; new keys take the
     update's row.  One full outer join with presence markers does it, so neither side is
-    collected.  ``out_path`` must not be the folder the target was read from; callers
-    swap a pointer to the new version once it is written.
+    collected.
     """
     t = target.select(*[F.col(c).alias(f"t_{c}") if c not in keys else F.col(c)
                         for c in target.columns]).withColumn("_in_t", F.lit(True))
@@ -94,5 +121,4 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str], update_cols:
             cols.append(F.when(in_u, F.col(f"u_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
         else:
             cols.append(F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"u_{c}")).alias(c))
-    j.select(*cols).write.mode("error").parquet(out_path)
-    return target.sparkSession.read.parquet(out_path)
+    return j.select(*cols)

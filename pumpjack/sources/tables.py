@@ -85,6 +85,10 @@ _COLUMNS = {
         ("llenado_bomba_minimo", DOUBLE), ("q_esperado", DOUBLE),
         ("reserva_inicial_teorica", DOUBLE), ("contenido_finos", DOUBLE), ("otros_pvt", STRING),
     ],
+    "reserve_forms": [
+        ("line_id", LONG), ("form_no", LONG), ("uploaded_at", TS), ("well_ref", LONG),
+        ("field", STRING), ("value", STRING),
+    ],
     "tag_map": [
         ("var_id", INT), ("form_id", INT), ("column_name", STRING), ("value_type", STRING),
         ("description", STRING),
@@ -124,6 +128,7 @@ SCHEMAS: dict[str, T.StructType] = {
     for name, cols in _COLUMNS.items()
 }
 
+RESERVE_FIELDS = dict(_COLUMNS["reserve_records"][2:])
 READING_COLUMNS = [c for c, _ in _COLUMNS["well_readings"]]
 LANDING_COLUMNS = [c for c, _ in _COLUMNS["scada_landing"]]
 READING_TYPES = dict(_COLUMNS["well_readings"])

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["scada_landing", "api_payloads", "well_readings", "well_master", "reserve_records",
           "tag_map", "well_limits", "card_strokes", "stroke_diagnoses", "expert_reviews",
-          "inflow_results", "decline_fits"]
+          "inflow_results", "decline_fits", "reserve_forms"]
 
 
 def duck(sql: str, base_dir: str) -> pd.DataFrame:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from pumpjack.plans import pipeline, reporting
+from pumpjack.plans import ingest, pipeline, reporting
 from pumpjack.plans.snapshots import link_status
 from tests.conftest import data_dir
 
@@ -16,8 +16,13 @@ def test_full_rebuild_writes_all_tables(spark, tmp_path):
     assert set(census) >= {"readings", "dq_results", "dim_date", "dim_hour", "dim_well", "hourly",
                            "daily", "monthly", "snapshot", "grades", "kpi_wide"}
     assert census["dim_hour"] == 24
-    assert census["hourly"] == reporting.hourly_rollup(spark, base).count()
-    assert census["daily"] == reporting.daily_rollup(spark, base).count()
+    # Readings that only landing holds count as well.
+    landed = ingest.pivot_tags(spark, base).select("well_id", "timestamp_lectura")
+    times = (spark.read.parquet(f"{base}/well_readings.parquet").select("well_id", "timestamp_lectura")
+             .union(landed).distinct().withColumn("day", F.to_date("timestamp_lectura")))
+    assert census["readings"] == times.count() > reporting.hourly_rollup(spark, base).count()
+    assert census["hourly"] == times.select("well_id", "day", F.hour("timestamp_lectura")).distinct().count()
+    assert census["daily"] == times.select("well_id", "day").distinct().count()
     assert census["snapshot"] == spark.read.parquet(f"{base}/well_master.parquet").count()
 
 
