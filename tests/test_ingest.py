@@ -1,5 +1,7 @@
 """Landing and ingest jobs against their reference SQL, plus their write semantics."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +52,9 @@ def test_upsert_rerun_changes_nothing(spark, tmp_path):
     from pumpjack.sources.sinks import upsert
     out = str(tmp_path / "readings")
     merged = ingest.upsert_readings(spark, data_dir("odd"), out)
-    batch = spark.read.parquet(f"{out}/batch")
+    rerun = ingest.upsert_readings(spark, data_dir("odd"), out)
+    assert merged.exceptAll(rerun).count() == 0 and rerun.exceptAll(merged).count() == 0
+    batch = spark.read.parquet(f"{out}/{sorted(os.listdir(out))[0]}/batch")
     again = upsert(merged, batch, ["well_id", "timestamp_lectura"],
                    ["pip", "presion_cabezal", "estado_motor"], f"{out}/v2")
     assert merged.exceptAll(again).count() == 0 and again.exceptAll(merged).count() == 0
