@@ -1,7 +1,9 @@
 """Choose documents that read like a target text, by importance resampling.
 
 Two generative models over hashed n-grams, one of target text and one of raw text that also
-holds an unwanted kind, give every document a weight: the ratio of its likelihoods.  Adding
+holds an unwanted kind, give every document a weight: the ratio of its likelihoods.  N-grams
+that tell an unwanted kind by themselves also count alone, so that no amount of harmless text
+makes up for them.  Adding
 Gumbel noise to the log weights and taking the largest k samples k documents without
 replacement in proportion to their weights.
 """
@@ -29,6 +31,11 @@ PRIOR = 1.0
 # up, and long clean texts lose their weight.
 ERRORS = 1.0
 ALLOWANCE = 0.005
+# An n-gram tells an unwanted kind if, less one standard error, its log odds against target text
+# are this large.
+TELLING = 2.0
+# Bytes in the stem of a word.  Stems find forms of a word that no label has.
+STEM = 5
 
 # Kinds of letters for the shape of a token: 0 lower case or beyond ASCII, 1 upper case,
 # 2 digit, 3 punctuation that ends clauses, 4 all others.
@@ -43,8 +50,9 @@ KIND[[ord(c) for c in ".,;:"]] = 3
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Of each text, the buckets of its n-grams: (text numbers, buckets).
 
-    N-grams are lower-cased words, and the shapes of blank-separated tokens: the kinds of
-    their first and last two bytes, and whether a token repeats the one before it.
+    N-grams are lower-cased words, the stems of longer words, and the shapes of blank-separated
+    tokens: the kinds of their first and last two bytes, and whether a token repeats the one
+    before it.  Stems have the upper half of the buckets.
     """
     spread = flat.flatten(texts)
     words = flat.split_words(spread, flat.ALPHANUMERIC)
@@ -59,68 +67,130 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
               ) * 5 + KIND[raw[tokens.end - 1]]
     shapes = flat.scrambled((2 * shapes + repeats + 1).astype(np.uint64))
     grams = np.concatenate([flat.hash_spans(spread.data, words.start, words.end), shapes])
-    text = np.concatenate([np.repeat(np.arange(len(texts)), np.diff(x.first)) for x in (words, tokens)])
-    return text, (grams % np.uint64(BUCKETS)).astype(np.int64)
+    of_words, of_tokens = (np.repeat(np.arange(len(texts)), np.diff(x.first)) for x in (words, tokens))
+    longer = words.end - words.start > STEM
+    stems = flat.hash_spans(spread.data, words.start[longer], words.start[longer] + STEM)
+    buckets = np.concatenate([grams % np.uint64(BUCKETS), stems % np.uint64(BUCKETS) + np.uint64(BUCKETS)])
+    return np.concatenate([of_words, of_tokens, of_words[longer]]), buckets.astype(np.int64)
 
 
-def fit(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """Of each unwanted kind, every bucket's log ratio of target text to raw text.
+def sketches(texts: pa.Array) -> np.ndarray:
+    """The least hash of any three words in a row: mostly equal for near copies, and only for them."""
+    spread = flat.flatten(texts)
+    words = flat.split_words(spread, flat.ALPHANUMERIC)
+    first, last = words.first[:-1], words.first[1:]
+    result = np.zeros(len(texts), np.uint64)
+    some = last > first
+    if some.any():
+        text = np.repeat(np.arange(len(texts)), last - first)
+        third = np.minimum(np.arange(len(words.start)) + 2, last[text] - 1)
+        hashes = flat.hash_spans(spread.data, words.start, words.end[third])
+        whole = (np.arange(len(hashes)) + 2 < last[text]) | (np.arange(len(hashes)) == first[text])
+        hashes[~whole] = np.iinfo(np.uint64).max
+        result[some] = np.minimum.reduceat(hashes, first[some])
+    return result.view(np.int64)
+
+
+def distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Of ``labelled`` (``text`` and ``kind``), one text of each kind's near copies.
+
+    Many copies of one text would make its chance words look typical of its kind.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in flat.slices(batches):
+            yield pa.RecordBatch.from_arrays(
+                [part.column("kind"), part.column("text"), pa.array(sketches(part.column("text")))],
+                ["kind", "text", "sketch"])
 
-    ``labelled`` has ``text`` and ``kind``: ``target`` or the name of an unwanted kind.  Raw
-    text for a kind is the target text and that kind together.  A ratio that may be due to
-    chance counts as one.  The counts have a fixed number of buckets, whatever the corpus.
+    rows = labelled.where("kind is not null").select("text", "kind")
+    return (rows.mapInArrow(task, "kind string, text string, sketch bigint")
+            .groupBy("kind", "sketch").agg(F.min("text").alias("text")).select("text", "kind"))
+
+
+def fit(labelled: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Of each unwanted kind, two log ratios of target text to others for every bucket.
+
+    ``labelled`` has ``text`` and ``kind``: ``target`` or the name of an unwanted kind.  The
+    first ratio compares how often n-grams occur in target text and in raw text, which is the
+    target text and that kind together.  A ratio that may be due to chance counts as one.  The
+    second compares how many texts have the n-gram, and is zero but for telling n-grams.  The
+    counts have a fixed number of buckets, whatever the corpus.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for part in flat.slices(batches):
             text, bucket = features(part.column("text"))
+            once = np.unique(text * (2 * BUCKETS) + bucket)
             kinds = np.array(part.column("kind").to_pylist())
             for kind in set(kinds.tolist()):
-                found = np.bincount(bucket[(kinds == kind)[text]], minlength=BUCKETS)
-                counts[kind] = counts.get(kind, 0) + found
+                own = kinds == kind
+                found = np.stack([
+                    np.bincount(bucket[own[text]], minlength=2 * BUCKETS),
+                    np.bincount(once[own[once // (2 * BUCKETS)]] % (2 * BUCKETS), minlength=2 * BUCKETS)])
+                # The bucket after the last one counts all texts.
+                counts[kind] = counts.get(kind, 0) + np.pad(found, ((0, 0), (0, 1)), constant_values=own.sum())
         for kind, found in counts.items():
-            used = np.flatnonzero(found)
+            used = np.flatnonzero(found[0])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(used), pa.string()), pa.array(used), pa.array(found[used])],
-                ["kind", "bucket", "n"])
+                [pa.array([kind] * len(used), pa.string()), pa.array(used), *map(pa.array, found[:, used])],
+                ["kind", "bucket", "n", "texts"])
 
-    rows = labelled.where("kind is not null").select("text", "kind")
-    found = (rows.mapInArrow(task, "kind string, bucket bigint, n bigint")
-             .groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    found = (distinct_texts(labelled).mapInArrow(task, "kind string, bucket bigint, n bigint, texts bigint")
+             .groupBy("kind", "bucket").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).toArrow())
     counts = {}
     for kind in found.column("kind").unique().to_pylist():
         own = found.filter(pc.equal(found.column("kind"), kind))
-        counts[kind] = np.bincount(own.column("bucket").to_numpy(), own.column("n").to_numpy(), BUCKETS)
-    target = counts.pop(TARGET, np.zeros(BUCKETS))
-    ratios = {}
-    for kind, unwanted in counts.items():
-        raw = target + unwanted
-        expected = raw * (target.sum() / max(raw.sum(), 1))
-        ratio = np.log((target + PRIOR) / (expected + PRIOR))
-        error = ERRORS * np.sqrt(1 / (target + PRIOR) + 1 / (expected + PRIOR))
-        ratios[kind] = (np.sign(ratio) * np.maximum(np.abs(ratio) - error, 0)).astype(np.float32)
-    return ratios
-
-
-def log_weights(docs: DataFrame, ratios: dict[str, np.ndarray], id_column: str = "doc_id",
+        counts[kind] = [np.bincount(own.column("bucket").to_numpy(), own.column(name).to_numpy(), 2 * BUCKETS + 1)
+                        for name in ("n", "texts")]
+    target, target_texts = counts.pop(TARGET, np.zeros((2, 2 * BUCKETS + 1)))
+    return {kind: (_overall(target[:BUCKETS], unwanted[:BUCKETS]), _telling(target_texts, texts))
+            for kind, (unwanted, texts) in counts.items()}
+
+
+def _overall(target: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
+    raw = target + unwanted
+    expected = raw * (target.sum() / max(raw.sum(), 1))
+    ratio = np.log((target + PRIOR) / (expected + PRIOR))
+    error = ERRORS * np.sqrt(1 / (target + PRIOR) + 1 / (expected + PRIOR))
+    shrunk = np.sign(ratio) * np.maximum(np.abs(ratio) - error, 0) + ALLOWANCE
+    return np.pad(shrunk, (0, BUCKETS)).astype(np.float32)
+
+
+def _telling(target: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
+    """From the numbers of texts with each n-gram; the last element counts all texts."""
+    scale = target[-1] / unwanted[-1]
+    expected = unwanted[:-1] * scale
+    ratio = np.log((target[:-1] + PRIOR) / (expected + PRIOR))
+    error = np.sqrt(1 / (target[:-1] + PRIOR) + scale / (expected + PRIOR))
+    return np.where(ratio + error < -TELLING, ratio, 0).astype(np.float32)
+
+
+def log_weights(docs: DataFrame, ratios: dict[str, tuple[np.ndarray, np.ndarray]], id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """One row (id, log_weight) per row of ``docs``: its least log ratio over all unwanted kinds.
 
+    Of each kind counts the lesser of the whole text's ratio and that of its telling n-grams.
     Null and empty texts have no n-grams and the weight of one, as has every text if nothing
     unwanted was labelled.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in flat.slices(batches):
-            text, bucket = features(part.column("text"))
-            least = np.zeros(part.num_rows) if not ratios else np.min(
-                [np.bincount(text, ratio[bucket] + ALLOWANCE, part.num_rows) for ratio in ratios.values()], axis=0)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(least)], ["id", "log_weight"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(weigh(part.column("text"), ratios))], ["id", "log_weight"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(task, f"id {kind}, log_weight double").withColumnRenamed("id", id_column)
 
 
+def weigh(texts: pa.Array, ratios: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The log weight of every text."""
+    if not ratios:
+        return np.zeros(len(texts))
+    text, bucket = features(texts)
+    return np.min([np.bincount(text, ratio[bucket], len(texts)) for both in ratios.values() for ratio in both], axis=0)
+
+
 def kth_largest(values: DataFrame, column: str, k: int) -> float:
     """The k-th largest value of a column without nulls, by counting ever narrower bins."""
     low, high = values.agg(F.min(column), F.max(column)).first()
@@ -139,7 +209,7 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
     return high
 
 
-def resample(docs: DataFrame, labelled: DataFrame, least_log_weight: float = -3.0, seed: int = 0,
+def resample(docs: DataFrame, labelled: DataFrame, least_log_weight: float = -5.0, seed: int = 0,
              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (id, log_weight, key, kept) per row of ``docs``.
 
@@ -147,7 +217,7 @@ def resample(docs: DataFrame, labelled: DataFrame, least_log_weight: float = -3.
     documents are sampled as have a log weight of ``least_log_weight`` or more: those with the
     largest ``key``, the log weight with Gumbel noise.  The noise follows from ``seed`` and the
     id, so a repeated task draws the same.  Rows with equal ids and texts share their fate.
-    Labels without a kind, an id or a document count for nothing; an id labelled twice counts twice.
+    Labels without a kind, an id or a document count for nothing, and near copies count once.
     """
     kinds = labelled.select(F.col(id_column).alias("label_id"), "kind")
     texts = docs.select(F.col(id_column).alias("label_id"), F.col(text_column).alias("text"))

@@ -305,6 +305,25 @@ def test_quality_sample(spark, odd_docs, no_docs):
     assert quality.resample(no_docs, labels).count() == 0
 
 
+def test_few_insults_in_long_texts_weigh_enough(spark):
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(300)]
+    text = lambda n, rude=(): " ".join([*map(str, rng.choice(words, n)), *rude])
+    rows = [(text(80), "target") for _ in range(300)] + [
+        (text(80, [f"nasty{end}" for end in rng.choice(list("klmnop"), 2)]), "rude") for _ in range(60)]
+    ratios = quality.fit(spark.createDataFrame(rows, "text string, kind string"))
+    # Twenty insults among 20,000 words, in known forms and in a new one.
+    found = quality.weigh(pa.array([text(20000), text(20000, ["nastyk"] * 20), text(20000, ["nastyx"] * 20)]), ratios)
+    assert found[0] > -5 and max(found[1:]) < -50
+
+
+def test_near_copies_of_a_labelled_text_count_once(spark):
+    long = " ".join(f"w{k}" for k in range(200))
+    rows = [(f"{long} end{k}", "rude") for k in range(30)] + [("one two", "rude"), (None, "rude"), (long, "target")]
+    found = quality.distinct_texts(spark.createDataFrame(rows, "text string, kind string")).collect()
+    assert Counter(row.kind for row in found) == {"rude": 3, "target": 1}
+
+
 def test_kth_largest(spark):
     values = [0.5, 0.5, -3.0, 1e6, 2.0, 2.0, 2.0, -1e5]
     table = spark.createDataFrame([(x,) for x in values], "x double")
