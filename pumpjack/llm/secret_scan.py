@@ -87,12 +87,13 @@ def fit(samples: DataFrame, prior: float = 0.1) -> list[float]:
     return [row[0] for row in grid.join(totals, "first").orderBy("pair").select(ratio).collect()]
 
 
-def scan(docs: DataFrame, samples: DataFrame | None = None, least_ratio: float = 12.0,
+def scan(docs: DataFrame, samples: DataFrame | None = None, least_ratio: float = -2.0,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (id, spans) per row of ``docs``; a span is (start, kind, end, value), in order.
 
     ``kind`` counts in ``KINDS``.  Spans of the kind ``random`` are identifiers of 16 or more
     characters, outside all other spans, whose log likelihood ratio is ``least_ratio`` or more.
+    The default lies just above the scores of ordinary identifiers, long numbers among them.
     The models are trained from ``samples`` (see ``fit``); without them, from the corpus:
     secrets that the patterns find are random, all other identifiers ordinary.  Null and empty
     texts have no spans.

@@ -156,7 +156,7 @@ def test_proximity_search():
 def test_secret_spans(spark, no_docs):
     texts = ["password=hunter2x, Token : 'abc' é api_key=\"A1b2C3\" AKIA" + "Z9" * 8, None, "",
              "passwd=token: abcdefgh", "AKIA123 " + "0af3" * 6 + " " + "0af3" * 5,
-             "key qZ7Kx0vB3nW9tY2mR8sLt5eNa1 and internationalization_of_everything"]
+             "key qZ7Kx0vB3nW9tY2mR8sL and internationalization_of_everything"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rng = np.random.default_rng(1)
     letters = list(secret_scan.ALPHABET[:62])
@@ -167,10 +167,23 @@ def test_secret_spans(spark, no_docs):
              for row in secret_scan.scan(docs, samples).collect()}
     assert found == {
         0: [("assign", "password=hunter2x"), ("assign", 'api_key="A1b2C3'), ("access", "AKIA" + "Z9" * 8)],
-        1: [], 2: [], 3: [], 4: [("hex", "0af3" * 6), ("random", "0af3" * 5)], 5: [("random", "qZ7Kx0vB3nW9tY2mR8sLt5eNa1")]}
+        1: [], 2: [], 3: [], 4: [("hex", "0af3" * 6), ("random", "0af3" * 5)], 5: [("random", "qZ7Kx0vB3nW9tY2mR8sL")]}
     assert secret_scan.scan(no_docs).count() == 0
 
 
+def test_short_random_secrets(spark):
+    rng = np.random.default_rng(2)
+    letters = list(secret_scan.ALPHABET[:62])
+    samples = [("".join(rng.choice(letters, 24)), True) for _ in range(1000)] + [
+        (word, False) for word in ["internationalization", "of_everything", "configuration_value"] * 50]
+    secrets = ["".join(rng.choice(letters, 16)) for _ in range(300)]
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate([*secrets, "configuration_of_everything"])],
+                                 "doc_id long, text string")
+    found = secret_scan.scan(docs, spark.createDataFrame(samples, "value string, random boolean"))
+    found = {row.doc_id for row in found.where("size(spans) > 0").collect()}
+    assert len(found) >= 297 and len(secrets) not in found
+
+
 def test_url_rules(spark, odd_docs):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = ["http://example.com/en/1", "https://WWW.Example.com/en/", "http://a.example.com/fr?x", "http://b.com",
