@@ -1,23 +1,27 @@
 """Prepare a training corpus from the table ``documents``, stage by stage.
 
 Every stage takes (spark, docs, tables_dir) and returns the documents that go on, each
-written before the next one reads it.  Run it with ``run(spark, tables_dir)``.
+written before the next one reads it.  Ids may be null or shared: a document is known by its
+id and text together.  Run it with ``run(spark, tables_dir)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.functions.joins import bounded_broadcast
 from pumpjack.llm import decontaminate, exact_dedup, jobs, mixing, quality, simhash
 from pumpjack.llm.stored import stored
 
+# The column by which the stages tell documents apart.
+KEY = "_document"
+
 
 def keep_target_like(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read like text labelled as junk or toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    sampled = quality.resample(docs, jobs.unwanted_kinds(labels))
+    sampled = quality.resample(_keyed(docs), jobs.unwanted_kinds(labels), id_column=KEY, label_column="doc_id")
     return _without(docs, sampled.where("not kept"))
 
 
@@ -28,25 +32,37 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    groups = simhash.near_duplicates(_keyed(docs), id_column=KEY)
+    return _without(docs, groups.where(F.col(KEY) != F.col("component_id")))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold too much benchmark text."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, decontaminate.contamination(docs, benchmark).where("contaminated"))
+    return _without(docs, decontaminate.contamination(_keyed(docs), benchmark, id_column=KEY).where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the ``position`` of every document in the mix of sources."""
-    places = mixing.interleave(docs, mixing.natural_weights(docs)).select("doc_id", "position")
-    return docs.join(places, "doc_id")
+    # Equal rows need places of their own, so here every row gets a stored number.
+    rows = stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "numbered-documents")
+    places = mixing.interleave(rows, mixing.natural_weights(rows), id_column=KEY, order=_key())
+    return rows.join(places.select(KEY, "position"), KEY).drop(KEY)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less those whose id is in ``dropped``; a null id is never in it."""
-    ids = stored(dropped.select("doc_id").distinct(), "dropped-documents")
-    return docs.join(bounded_broadcast(ids), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less those whose key is in ``dropped``."""
+    keys = stored(dropped.select(KEY).distinct(), "dropped-documents")
+    return _keyed(docs).join(bounded_broadcast(keys), KEY, "left_anti").select(docs.columns)
+
+
+def _key() -> Column:
+    """The id and a hash of the text; never null itself."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, _key())
 
 
 STAGES = [

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.ordering import global_position
@@ -55,11 +55,13 @@ def natural_weights(docs: DataFrame, exponent: float = 0.5, source_column: str =
 
 
 def interleave(docs: DataFrame, weights: dict[str, float], block_rows: int = 16, period: int = 1000,
-               id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
+               id_column: str = "doc_id", source_column: str = "source",
+               order: Column | None = None) -> DataFrame:
     """One row per row of ``docs``: id, source, and its place in the mix.
 
     ``weights`` names the sources of the mix; there are far fewer of them than documents.
-    Blocks have ``block_rows`` documents of one source in a shuffled but fixed order.  Slots
+    Blocks have ``block_rows`` documents of one source in a shuffled but fixed order, which
+    follows from ``order``, by default the id.  Slots
     repeat in periods of ``period``, or ten for each source if that is more, to which the
     weights are rounded.  ``slot``, ``release`` and ``deadline`` count blocks from the start;
     ``position`` orders the documents.  Where a source has run out, its slots stay empty and
@@ -68,13 +70,14 @@ def interleave(docs: DataFrame, weights: dict[str, float], block_rows: int = 16,
     """
     spark = docs.sparkSession
     weights = {name: weight for name, weight in weights.items() if weight > 0}
-    names = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"))
+    names = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+                        F.xxhash64(F.col(id_column) if order is None else order).alias("shuffled"))
     slots = max(period, 10 * len(weights))
     plan = small_table(spark, schedule(slot_counts(weights, slots)) if weights else [],
                        "source string, k long, first_release long, first_deadline long, first_slot long")
     # All rows in one order, source by source, numbered across partitions: a source may hold
     # most rows, so no task may need a whole one.
-    numbered = global_position(names, [F.col("source"), F.xxhash64("id"), F.col("id")], "place")
+    numbered = global_position(names, [F.col("source"), F.col("shuffled"), F.col("id")], "place")
     starts = numbered.groupBy("source").agg(F.min("place").alias("start"))
     blocks = (plan.groupBy("source").agg(F.count("*").alias("blocks")).join(starts, "source"))
     number = F.col("place") - F.col("start")

@@ -210,17 +210,19 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
 
 
 def resample(docs: DataFrame, labelled: DataFrame, least_log_weight: float = -5.0, seed: int = 0,
-             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+             id_column: str = "doc_id", text_column: str = "text", label_column: str | None = None) -> DataFrame:
     """One row (id, log_weight, key, kept) per row of ``docs``.
 
-    ``labelled`` has the ids of some documents and their ``kind`` (see ``fit``).  As many
+    ``labelled`` has the ids of some documents and their ``kind`` (see ``fit``); both tables have
+    these ids in ``label_column``, by default ``id_column``.  As many
     documents are sampled as have a log weight of ``least_log_weight`` or more: those with the
     largest ``key``, the log weight with Gumbel noise.  The noise follows from ``seed`` and the
     id, so a repeated task draws the same.  Rows with equal ids and texts share their fate.
     Labels without a kind, an id or a document count for nothing, and near copies count once.
     """
-    kinds = labelled.select(F.col(id_column).alias("label_id"), "kind")
-    texts = docs.select(F.col(id_column).alias("label_id"), F.col(text_column).alias("text"))
+    label_column = label_column or id_column
+    kinds = labelled.select(F.col(label_column).alias("label_id"), "kind")
+    texts = docs.select(F.col(label_column).alias("label_id"), F.col(text_column).alias("text"))
     ratios = fit(texts.join(bounded_broadcast(kinds), "label_id"))
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) + 0.5) / float(1 << 53)
     keyed = checkpointed(log_weights(docs, ratios, id_column, text_column).withColumn(

@@ -349,6 +349,28 @@ def test_slices_keep_all_rows():
     assert len(parts) > 1 and pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist()
 
 
+def test_pipeline_tells_documents_with_null_and_shared_ids_apart(spark, sf01):
+    import corpus_pipeline
+
+    rng = np.random.default_rng(11)
+    benchmark = spark.read.parquet(f"{sf01}/benchmark.parquet").where("length(text) > 200").first().text
+    text = lambda: " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(60))
+    near = text()
+    clean = [(None, text()), (None, text()), (1, text()), (1, text()), (2, text()), (3, text()), (4, near)]
+    rows = clean + [(1, clean[2][1]), (3, benchmark), (None, benchmark + " end"), (2, near + "."), (5, near + "!")]
+    docs = spark.createDataFrame([(*row, "web") for row in rows], "doc_id long, text string, source string")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf01).checkpoint()
+    found = docs.collect()
+    assert Counter((row.doc_id, row.text.rstrip(".!")) for row in found) == Counter(
+        [*clean[:-1], (2, near)])
+    assert len({row.position for row in found}) == len(found)
+    twins = spark.createDataFrame([(None, "a", "web"), (None, "a", "web"), (1, "b", "web"), (1, "c", None)],
+                                  "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, twins, sf01).collect()
+    assert len(mixed) == 4 and len({row.position for row in mixed}) == 4
+
+
 def test_pipeline_keeps_clean_documents(spark, sf01):
     import corpus_pipeline
 
