@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpjack.llm import (decontaminate, exact_dedup, language_id, language_model, mixing, quality,
-                          secret_scan, simhash, token_counts, url_filter)
+from pumpjack.llm import (centroids, decontaminate, exact_dedup, html_text, language_id, language_model, mixing,
+                          quality, secret_scan, simhash, token_counts, url_filter)
+from pumpjack.llm.stored import small_table
 
 # Which pages to take: a domain and the start of a path, and the verdict.
 URL_RULES = {
@@ -114,3 +116,21 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = language_model.score(docs, train="not held_out")
     return scores.withColumn("held_out", _fold(10) == 0).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every whole embedding, its squared distance, and the sums of those."""
+    found = centroids.cluster(_table(spark, tables_dir, "embeddings"))
+    sums = {row.cluster: row.inertia for row in
+            found.assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    clusters = small_table(spark, [(k, sums.get(k, 0), sum(sums.values()), digest) for k, digest in enumerate(digests)],
+                           "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
