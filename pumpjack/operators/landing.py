@@ -167,9 +167,16 @@ def pivot_tags(landing: DataFrame, tag_map: DataFrame, wells: DataFrame,
 
 
 def discover_wells(landing: DataFrame, name_tag: int) -> DataFrame:
-    """Legacy well list: one row per non-null landing unit, named by the largest value
-    its name tag ever reported (NULL when it never reported one)."""
-    name = F.max(F.when(F.col("var_id") == name_tag, F.trim("measure")))
-    return (landing.where(F.col("unit_id").isNotNull()).groupBy("unit_id")
-            .agg(name.alias("nombre_pozo"), F.count(F.lit(1)).alias("rows"))
-            .select(F.col("unit_id").alias("well_id"), "nombre_pozo", "rows"))
+    """Legacy well list: one row per non-null landing unit, named by the largest text that its
+    name tag ever reported, as it stands (NULL when it never reported one)."""
+    return (landing.where(F.col("unit_id").isNotNull()).groupBy(F.col("unit_id").alias("well_id"))
+            .agg(F.max(F.when(F.col("var_id") == name_tag, F.col("measure"))).alias("nombre_pozo")))
+
+
+def changed_names(found: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``found`` that are new or have another name than in ``known``.  A well without
+    a name keeps the one it had."""
+    before = known.select("well_id", F.col("nombre_pozo").alias("_before"), F.lit(True).alias("_known"))
+    new_name = F.col("nombre_pozo").isNotNull() & ~F.col("nombre_pozo").eqNullSafe(F.col("_before"))
+    return (found.join(before, "well_id", "left").where(F.col("_known").isNull() | new_name)
+            .select(*found.columns))

@@ -17,11 +17,13 @@ from pumpjack.operators.readings import merge_readings, merge_with_cards, refres
 from pumpjack.operators.readings import snapshot as build_snapshot
 from pumpjack.operators.snapshot import link_status
 from pumpjack.plans.context import Warehouse
+from pumpjack.plans.ingest import take_payloads
 from pumpjack.plans.params import AS_OF
 from pumpjack.plans.quality import consistency_of
 from pumpjack.plans.serving import KPI_METRICS, fill_defaults_of, kpi_wide_of
 from pumpjack.session import run_dir
-from pumpjack.sources.sinks import insert_missing, publish, replace_partitions, table_exists
+from pumpjack.sources.sinks import insert_missing, publish, replace_partitions, write_new
+from pumpjack.sources.store import Store
 
 
 class _Writer:
@@ -102,42 +104,26 @@ def polling_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = No
     append them to the polled readings, refresh the snapshot from the previous one, and
     write the serving row of every well (link state and KPI grades).
 
-    ``state_dir`` holds digests of the payloads taken in, so one that is stored late is still
-    read and none is read twice, and the folder of the current snapshot; the first poll starts from the snapshot of the stored readings.
+    All of it is kept in the store in ``state_dir`` and counts in one step at the end, so a poll that
+    stops early is repeated in full by the next one.  Payloads are known by their digests: one that
+    is stored late is still read, and none is read twice.  The first poll starts from the snapshot
+    of the stored readings.
     """
-    state_dir = state_dir or run_dir(spark, "polling")
-    poll = os.path.basename(run_dir(spark, "poll"))
+    store = Store(spark, state_dir or run_dir(spark, "polling"))
     w = Warehouse(spark, base_dir)
-    state_path = os.path.join(state_dir, "state")
-    payloads = w.t.api_payloads
-    prev_state = spark.read.parquet(state_path).first() if table_exists(spark, state_path) else None
-    digest = F.sha2(F.to_json(F.struct("received_at", "source", "body")), 256).alias("digest")
-    taken_path = f"{state_dir}/taken"
-    if prev_state is not None:
-        payloads = payloads.select("*", digest).join(
-            spark.read.parquet(taken_path).select("digest"), "digest", "left_anti").drop("digest")
-    parsed = landing.parse_payloads(payloads)
-    landing.unreadable_payloads(parsed).write.mode("append").parquet(f"{state_dir}/quarantine")
-    batch_path = f"{state_dir}/landing/poll={poll}"
-    landing.payload_rows(parsed).write.mode("error").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
-    new = merge_readings(landing.pivot_tags(batch, w.t.tag_map, w.wells))
-    readings_path = f"{state_dir}/readings"
-    new.withColumn("date", F.to_date("timestamp_lectura")).write.mode("append") \
-        .partitionBy("date").parquet(readings_path)
-    previous = (spark.read.parquet(prev_state["snapshot_path"]) if prev_state is not None
-                else build_snapshot(w.wells, w.readings))
-    snap_path = f"{state_dir}/snapshot/poll={poll}"
-    refresh_snapshot(w.wells, previous, new).write.mode("error").parquet(snap_path)
-    snap = spark.read.parquet(snap_path)
-    w.snapshot = snap
+    taken = take_payloads(store, w.t.api_payloads)
+    new = write_new(merge_readings(landing.pivot_tags(store.read_written(taken["landing"]), w.t.tag_map, w.wells)),
+                    "polled-readings")
+    previous = store.read("snapshot")
+    if previous is None:
+        previous = build_snapshot(w.wells, w.readings)
+    one = F.lit("all")
+    snapshot = store.write(refresh_snapshot(w.wells, previous, new), one)
+    w.snapshot = snap = store.read_written(snapshot)
     levels = serving.kpi_levels(grading.grade_snapshot_kpis(snap, w.targets, w.metrics),
                                 KPI_METRICS)
-    row = (snap.select("well_id", "last_ts", "estado_motor")
-           .join(link_status(snap, as_of), "well_id", "left").join(levels, "well_id", "left"))
-    serving_path = f"{state_dir}/serving/poll={poll}"
-    row.write.mode("error").parquet(serving_path)
-    payloads.select(digest).distinct().write.mode("error").parquet(f"{taken_path}/poll={poll}")
-    state = spark.createDataFrame([(snap_path,)], "snapshot_path string")
-    state.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(serving_path)
+    row = store.write(snap.select("well_id", "last_ts", "estado_motor")
+                      .join(link_status(snap, as_of), "well_id", "left").join(levels, "well_id", "left"), one)
+    store.commit(replaced={"snapshot": snapshot, "serving": row},
+                 added=taken | {"readings": store.write(new, F.to_date("timestamp_lectura"))})
+    return store.read("serving")

@@ -89,14 +89,6 @@ def published(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1]) if versions else None
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: list[str], update_cols: list[str],
-           out_path: str) -> DataFrame:
-    """``merge_rows`` written to ``out_path``, which must not be the folder the target was read
-    from; callers swap a pointer to the new version once it is written."""
-    merge_rows(target, updates, keys, update_cols).write.mode("error").parquet(out_path)
-    return target.sparkSession.read.parquet(out_path)
-
-
 def merge_rows(target: DataFrame, updates: DataFrame, keys: list[str],
                update_cols: list[str]) -> DataFrame:
     """``target`` with ``updates`` merged in by ``keys``.

@@ -123,6 +123,9 @@ _COLUMNS = {
     ],
 }
 
+# Text tags that controllers send about themselves, in their older numbering.
+_COLUMNS["identity_landing"] = _COLUMNS["scada_landing"]
+
 SCHEMAS: dict[str, T.StructType] = {
     name: T.StructType([T.StructField(c, t, True) for c, t in cols])
     for name, cols in _COLUMNS.items()

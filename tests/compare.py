@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["scada_landing", "api_payloads", "well_readings", "well_master", "reserve_records",
+TABLES = ["scada_landing", "identity_landing", "api_payloads", "well_readings", "well_master", "reserve_records",
           "tag_map", "well_limits", "card_strokes", "stroke_diagnoses", "expert_reviews",
           "inflow_results", "decline_fits", "reserve_forms"]
 

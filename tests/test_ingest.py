@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.plans import ingest, reference_sql
 from pumpjack.plans.reporting import daily_rollup, hourly_rollup, monthly_rollup
+from pumpjack.sources.store import Store
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -17,6 +18,7 @@ CASES = {
     "latest_tag_values": (ingest.latest_tag_values, ["unit_id", "location_id", "var_id"]),
     "upsert_readings": (ingest.upsert_readings, ["well_id", "timestamp_lectura"]),
     "pivot_tags": (ingest.pivot_tags, ["well_id", "timestamp_lectura"]),
+    "discover_wells": (ingest.discover_wells, ["well_id"]),
 }
 
 
@@ -31,7 +33,7 @@ def test_matches_reference_sql(spark, name, scale):
 def test_unreadable_payloads_quarantined(spark, tmp_path):
     out = str(tmp_path / "landing")
     ingest.ingest_api_payloads(spark, data_dir("odd"), out)
-    q = spark.read.parquet(f"{out}/quarantine")
+    q = Store(spark, out).read("quarantine")
     assert q.count() > 0 and set(q.columns) >= {"body", "received_at"}
 
 
@@ -48,16 +50,55 @@ def test_extract_saves_watermark_and_reruns_same(spark, tmp_path):
     assert saved == newest
 
 
+def test_payload_rerun_adds_nothing(spark, tmp_path):
+    out = str(tmp_path / "landing")
+    first = ingest.ingest_api_payloads(spark, data_dir("odd"), out)
+    rows = {name: Store(spark, out).read(name).count() for name in ("landing", "quarantine", "taken")}
+    assert rows["landing"] == first.count() > 0
+    assert ingest.ingest_api_payloads(spark, data_dir("odd"), out).count() == 0
+    assert {name: Store(spark, out).read(name).count() for name in rows} == rows
+
+
+def test_redelivered_rows_are_not_stored_again(spark, tmp_path):
+    # Responses made up for the test: the second repeats a row of the first in another body.
+    item = '{"unit_idn": 1, "var_idn": %d, "measure": null, "moddate": "2025-09-0%dT00:00:00", "modtime": "00:00:01"}'
+    store = Store(spark, str(tmp_path / "store"))
+    counts = []
+    for body in (f"[{item % (5, 1)}, {item % (5, 2)}]", f"[{item % (5, 2)}, {item % (6, 2)}]", "[]", "{"):
+        payloads = spark.createDataFrame([(None, "x", body)], "received_at timestamp_ntz, source string, body string")
+        store.commit(added=ingest.take_payloads(store, payloads))
+        counts.append(store.read("landing").count())
+    assert counts == [2, 3, 3, 3] and store.read("quarantine").count() == 1
+
+
 def test_upsert_rerun_changes_nothing(spark, tmp_path):
-    from pumpjack.sources.sinks import upsert
     out = str(tmp_path / "readings")
     merged = ingest.upsert_readings(spark, data_dir("odd"), out)
     rerun = ingest.upsert_readings(spark, data_dir("odd"), out)
-    assert merged.exceptAll(rerun).count() == 0 and rerun.exceptAll(merged).count() == 0
-    batch = spark.read.parquet(f"{out}/{sorted(os.listdir(out))[0]}/batch")
-    again = upsert(merged, batch, ["well_id", "timestamp_lectura"],
-                   ["pip", "presion_cabezal", "estado_motor"], f"{out}/v2")
-    assert merged.exceptAll(again).count() == 0 and again.exceptAll(merged).count() == 0
+    assert merged.count() > 0 and _same(merged, rerun)
+
+
+def test_wells_are_added_and_renamed(spark, tmp_path):
+    tables, out = tmp_path / "tables", str(tmp_path / "wells")
+    schema = ("idn long, unit_id long, location_id int, var_id int, measure string, moddate timestamp_ntz, "
+              "modtime string, createuser string")
+    row = lambda unit, tag, text: (0, unit, None, tag, text, None, None, None)
+    spark.createDataFrame([row(1, 5, "7"), row(2, 5, "zz"), row(None, 306, "No unit")], schema).write.parquet(
+        str(tables / "scada_landing.parquet"))
+
+    def discovered(*rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(str(tables / "identity_landing.parquet"))
+        found = ingest.discover_wells(spark, str(tables), out_dir=out)
+        store = Store(spark, out)
+        assert _same(found, store.read("wells"))
+        return dict(found.collect()), store.read("names").count(), store.tables
+
+    names, changes, _ = discovered(row(1, 306, " Pozo á "), row(1, 307, "zz"))
+    assert names == {1: " Pozo á ", 2: None} and changes == 2
+    names, changes, files = discovered(row(1, 306, "pozo"), row(3, 306, ""))
+    assert names == {1: "pozo", 2: None, 3: ""} and changes == 4
+    names, changes, same_files = discovered(row(1, 306, "A"))
+    assert names == {1: "pozo", 2: None, 3: ""} and changes == 4 and same_files == files
 
 
 def _same(a, b):
@@ -67,15 +108,33 @@ def _same(a, b):
 def test_backfill_equals_rebuild(spark, tmp_path):
     base, out = data_dir("odd"), str(tmp_path / "facts")
     ingest.backfill_reporting_range(spark, base, "2025-09-01", "2025-09-30", out)
+    before = Store(spark, out).tables
     # A partial range replaces only its own days and rebuilds its month whole.
     ingest.backfill_reporting_range(spark, base, "2025-09-10", "2025-09-12", out)
-    cols = hourly_rollup(spark, base).columns
-    assert _same(spark.read.parquet(f"{out}/hourly").select(*cols), hourly_rollup(spark, base))
-    cols = daily_rollup(spark, base).columns
-    assert _same(spark.read.parquet(f"{out}/daily").select(*cols), daily_rollup(spark, base))
-    cols = monthly_rollup(spark, base).columns
-    assert _same(spark.read.parquet(f"{out}/monthly").select(*cols),
-                 monthly_rollup(spark, base).where(F.col("month") == "2025-09"))
+    store = Store(spark, out)
+    for table, job in (("hourly", hourly_rollup), ("daily", daily_rollup)):
+        want = job(spark, base)
+        assert _same(store.read(table).select(*want.columns), want)
+        assert {day for day, files in store.tables[table].items() if files != before[table][day]} == {
+            "2025-09-10", "2025-09-11", "2025-09-12"}
+    want = monthly_rollup(spark, base)
+    assert _same(store.read("monthly").select(*want.columns), want.where(F.col("month") == "2025-09"))
+
+
+def test_backfill_removes_facts_of_lost_days(spark, tmp_path):
+    tables, out = tmp_path / "tables", str(tmp_path / "facts")
+    readings = spark.read.parquet(f"{data_dir('odd')}/well_readings.parquet")
+    readings.write.parquet(str(tables / "well_readings.parquet"))
+    ingest.backfill_reporting_range(spark, str(tables), "2025-09-09", "2025-09-13", out)
+    readings.where("to_date(timestamp_lectura) <> date '2025-09-11'").write.mode("overwrite").parquet(
+        str(tables / "well_readings.parquet"))
+    periods = ingest.backfill_reporting_range(spark, str(tables), "2025-09-10", "2025-09-12", out).collect()
+    assert sorted((row.grain, row.period) for row in periods) == [
+        ("daily", "2025-09-10"), ("daily", "2025-09-12"), ("hourly", "2025-09-10"), ("hourly", "2025-09-12"),
+        ("monthly", "2025-09")]
+    for table in ("hourly", "daily"):
+        assert {str(row.day) for row in Store(spark, out).read(table).select("day").distinct().collect()} == {
+            "2025-09-09", "2025-09-10", "2025-09-12", "2025-09-13"}
 
 
 def test_backfill_rejects_reversed_range(spark):

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pumpjack.plans import ingest, pipeline, reporting
 from pumpjack.plans.snapshots import link_status
+from pumpjack.sources.store import Store
 from tests.conftest import data_dir
 
 
@@ -59,8 +61,19 @@ def test_polls_take_in_late_payloads_once(spark, sf001, tmp_path):
     taken = []
     for _ in range(3):
         pipeline.polling_cycle(spark, str(source), state)
-        taken.append(spark.read.parquet(f"{state}/taken").count())
+        taken.append(Store(spark, state).read("taken").count())
         if len(taken) == 1:  # the oldest payload arrives after the first poll
             payloads.where(F.col("received_at") == F.lit(oldest)).write.mode("append").parquet(
                 str(source / "api_payloads.parquet"))
     assert taken[0] < taken[1] == taken[2]
+
+
+def test_stopped_poll_is_repeated(spark, sf001, tmp_path, monkeypatch):
+    whole = pipeline.polling_cycle(spark, sf001, str(tmp_path / "whole")).toPandas()
+    state = str(tmp_path / "stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "commit", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.polling_cycle(spark, sf001, state)
+    again = pipeline.polling_cycle(spark, sf001, state).toPandas()
+    assert again.sort_values("well_id").reset_index(drop=True).equals(whole.sort_values("well_id").reset_index(drop=True))

@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pumpjack.plans import ingest, reporting, serving
+from pumpjack.plans import reporting, serving
 from pumpjack.plans.params import AS_OF
 from tests.conftest import data_dir
 
@@ -52,10 +52,3 @@ def test_fill_defaults_leaves_no_gaps(spark, base):
               "qmax", "load_legend", "mtbf_baseline"):
         assert filled.where(F.col(c).isNull()).count() == 0, c
     assert filled.where(F.col("qmax") < 0).count() == 0
-
-
-def test_discover_wells_counts_every_landing_row(spark, base):
-    found = ingest.discover_wells(spark, base)
-    landing = spark.read.parquet(f"{base}/scada_landing.parquet").where("unit_id IS NOT NULL")
-    assert found.agg(F.sum("rows")).first()[0] == landing.count()
-    assert found.count() == landing.select("unit_id").distinct().count()
