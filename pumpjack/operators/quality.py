@@ -26,9 +26,19 @@ def range_verdicts(r: DataFrame, rules: dict = RANGE_RULES) -> DataFrame:
              for col, (lo, hi) in rules.items()]
     rows = (r.select("well_id", "timestamp_lectura", F.inline(F.array(*specs)))
             .where(F.col("value").isNotNull()))
+    return rows.withColumn("verdict", _verdict())
+
+
+def _verdict() -> Column:
     fail = ((F.col("value") < F.col("min_value")) | (F.col("value") > F.col("max_value")))
-    return rows.withColumn("verdict", F.when(F.coalesce(fail, F.lit(False)), "FAIL")
-                           .otherwise("PASS"))
+    return F.when(F.coalesce(fail, F.lit(False)), "FAIL").otherwise("PASS")
+
+
+def merged_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One verdict per reading and rule from those of the reading's copies: as in merged readings,
+    the largest value counts."""
+    values = [F.max(c).alias(c) for c in ("value", "min_value", "max_value")]
+    return verdicts.groupBy(*KEY, "rule").agg(*values).withColumn("verdict", _verdict())
 
 
 def _compare(left: Column, op: str, right: Column) -> Column:
@@ -164,24 +174,34 @@ def reconcile_layers(wells: DataFrame, readings: DataFrame, reserves: DataFrame)
                     .alias("status"))
 
 
-def profile_completeness(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows, non-null count, approximate distinct count and coverage of every column.
+# Binary logarithm of the registers in a sketch of distinct values: a standard error of about 1 %.
+SKETCH_SIZE = 13
+
+
+def column_profiles(df: DataFrame, day: Column) -> DataFrame:
+    """Rows, non-null values and a sketch of the distinct values of every column, one row per day
+    and column.
 
-    Each row is unpivoted into (column, hash of value) cells and one aggregate groups them
-    by column name, so the map side keeps one HyperLogLog++ sketch per column (fixed
-    memory, relative standard deviation ``rsd``) and only the sketches are shuffled.  A
-    single sketch expression keeps the aggregation buffer small however many columns the
-    table has.  Values are hashed to 64 bits first so that every column fits one type.
+    One aggregate by day fills all columns' sketches, which have a bounded size, so only a row per
+    day is shuffled and turned into rows by column.  Profiles of different days can be merged.
     """
-    cells = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
-        for c in df.columns])))
-    stats = cells.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("h").alias("non_null"),
-        F.approx_count_distinct("h", rsd).alias("distinct_approx"))
-    return stats.withColumn("coverage_pct",
-                            F.when(F.col("rows") > 0, F.col("non_null") / F.col("rows") * 100))
+    cells = [cell for k, c in enumerate(df.columns) for cell in (
+        F.count(c).alias(f"n_{k}"),
+        F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), SKETCH_SIZE).alias(f"sketch_{k}"))]
+    days = df.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"), *cells)
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"n_{k}").alias("non_null"),
+                     F.col(f"sketch_{k}").alias("sketch")) for k, c in enumerate(df.columns)]
+    return days.select(F.col("_day").alias("day"), F.inline(F.array(*rows)))
+
+
+def profile_completeness(profiles: DataFrame) -> DataFrame:
+    """Rows, non-null count, approximate distinct count and coverage of every column over all days
+    of its ``column_profiles``."""
+    merged = profiles.groupBy("column_name").agg(
+        F.sum("rows").alias("rows"), F.sum("non_null").alias("non_null"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_approx"))
+    return merged.withColumn("coverage_pct",
+                             F.when(F.col("rows") > 0, F.col("non_null") / F.col("rows") * 100))
 
 
 def tag_coverage(landing: DataFrame, k: int = 20) -> DataFrame:

@@ -48,7 +48,8 @@ def hourly_base(r: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings")))
 
 
-def _rounded_hourly(base: DataFrame) -> list:
+def rounded_hourly(base: DataFrame) -> list:
+    """The columns of the hourly facts, from ``hourly_base``."""
     return ([F.col(c) for c in ("well_id", "day", "hour")]
             + [r2(F.col(n)).cast("double").alias(n)
                for n in list(HOURLY_MEANS) + list(HOURLY_MAXIMA)]
@@ -66,7 +67,7 @@ def hourly_rollup(r: DataFrame) -> DataFrame:
     capped at 60; a missing meter counts as a full hour.
     """
     base = hourly_base(r)
-    return base.select(*_rounded_hourly(base))
+    return base.select(*rounded_hourly(base))
 
 
 def _increments(base: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def hourly_facts(r: DataFrame) -> DataFrame:
     column, so hourly queries share a single plan.
     """
     base = _increments(hourly_base(r))
-    rounded = _rounded_hourly(base)
+    rounded = rounded_hourly(base)
     out = base.select(*rounded, "oil_inc", "water_inc", "gas_inc", "fluid_inc",
                       "failures_inc", "day_oil")
     run = Window.partitionBy("well_id", "day").orderBy("hour").rowsBetween(

@@ -14,6 +14,7 @@ from pumpjack.plans.context import Warehouse
 from pumpjack.plans.params import AS_OF
 from pumpjack.session import run_dir
 from pumpjack.sources.sinks import insert_missing, publish, replace_partitions, write_new
+from pumpjack.sources.store import Store
 
 
 VERDICT_COLUMNS = ["well_id", "timestamp_lectura", "rule", "value", "min_value", "max_value",
@@ -149,9 +150,22 @@ def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.reconcile_layers(w.wells, w.readings, w.t.reserve_records)
 
 
-def profile_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows, non-null and approximate distinct counts and coverage per readings column."""
-    return quality.profile_completeness(Warehouse(spark, base_dir).readings, rsd=0.01)
+def profile_completeness(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         since: str | None = None) -> DataFrame:
+    """Rows, non-null and approximate distinct counts and coverage per readings column.
+
+    The profile of every day is kept in the store in ``out_dir``.  With ``since``, a date, only the
+    readings from then on are read, and the earlier days count as they were stored.
+    """
+    store, day = Store(spark, out_dir or run_dir(spark, "profiles")), F.to_date("timestamp_lectura")
+    readings = Warehouse(spark, base_dir).readings
+    outdated = list(store.tables.get("profiles", {}))
+    if since:
+        readings = readings.where(F.col("timestamp_lectura") >= F.to_timestamp_ntz(F.lit(since)))
+        outdated = [stored_day for stored_day in outdated if stored_day >= since]
+    store.commit(replaced={"profiles": store.write(quality.column_profiles(readings, day), "day")},
+                 emptied={"profiles": outdated})
+    return quality.profile_completeness(store.read("profiles"))
 
 
 def tag_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

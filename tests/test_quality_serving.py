@@ -4,6 +4,7 @@ import pytest
 
 from pumpjack.plans import models, quality, reference_sql, serving
 from pumpjack.plans.grades import grade_hourly
+from pumpjack.sources.store import Store
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -57,6 +58,15 @@ def test_profile_completeness(spark, scale):
         assert abs(g["distinct_approx"] - row.distinct_approx) <= 0.05 * row.distinct_approx + 1
 
 
+def test_a_new_day_is_profiled_alone(spark, tmp_path):
+    base, out = data_dir("odd"), str(tmp_path / "profiles")
+    whole = sorted(map(tuple, quality.profile_completeness(spark, base, out).collect()))
+    before = Store(spark, out).tables["profiles"]
+    assert sorted(map(tuple, quality.profile_completeness(spark, base, out, since="2025-09-27").collect())) == whole
+    after = Store(spark, out).tables["profiles"]
+    assert {day for day in before if before[day] != after[day]} == {day for day in before if day >= "2025-09-27"}
+
+
 def test_dq_range_check_rerun_replaces_dates(spark, tmp_path):
     base = data_dir("sf0.001")
     out = str(tmp_path / "dq")
