@@ -216,12 +216,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2,
 
     ``component_id`` is the smallest id that a chain of links reaches, the row's own included.
     Rows with the same fingerprint are always linked, also those of null or empty texts, whose
-    fingerprint is zero.  Rows with a null id take part; a group of them alone has a null
-    component.  An empty table gives an empty result.
+    fingerprint is zero.  Rows with a null id link others too; a group of them alone has a null
+    component.  Unlike texts that share an id stay apart, though both components may have its name.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     prints = checkpointed(fingerprints(docs, shingle_words, id_column, text_column))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min(id_column).alias("node")))
-    groups = connected_components(similar_links(distinct, distance))
-    labels = distinct.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Fingerprints are the nodes: an id may be null, or shared by unlike texts.
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min(id_column).alias("smallest")))
+    groups = connected_components(similar_links(distinct.withColumn("node", F.col("fingerprint")), distance))
+    members = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("group"))
+    smallest = members.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    labels = members.join(smallest, "group").select("fingerprint", "component_id")
     return prints.join(labels, "fingerprint").select(id_column, "fingerprint", "component_id")
