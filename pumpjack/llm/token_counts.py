@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,28 +12,46 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpjack.llm import flat
 from pumpjack.llm.stored import checkpointed
 
 # How byte-level vocabularies split a text before they merge bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Runs of blanks (Unicode's White_Space) on which the pattern above could run out of stack.
+BLANK_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 @lru_cache(maxsize=1)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
+def _encodings(vocabulary: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The vocabulary's encoding, and one that takes a text as a single piece."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                 for pattern in (SPLIT, r"[\s\S]+"))
+
+
+def count_tokens(text: str, vocabulary: bytes) -> int:
+    """How many tokens a text of any length has."""
+    split, whole = _encodings(vocabulary)
+    total = at = 0
+    for run in BLANK_RUN.finditer(text):
+        # A run is one piece, but for its last blank if a word follows, which may belong to that.
+        end = run.end() - (run.end() < len(text))
+        total += len(split.encode_ordinary(text[at:run.start()])) + len(whole.encode_ordinary(text[run.start():end]))
+        at = end
+    return total + len(split.encode_ordinary(text[at:]))
 
 
 def encoded_lengths(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """One row (id, n_tokens) per row of ``docs``; a null text has no tokens.
+    """One row (id, n_tokens) per row of ``docs``; a null or empty text has no tokens.  Texts of any
+    length are encoded whole, and an empty table gives an empty result.
 
     ``vocabulary`` is the content of a file of ranks: a token in base64 and its rank per line.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(vocabulary)
-        for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text or "")) for text in batch.column("text").to_pylist()]
+        for batch in flat.slices(batches):
+            lengths = [count_tokens(text or "", vocabulary) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(lengths, pa.int64())],
                                              ["id", "n_tokens"])
 
