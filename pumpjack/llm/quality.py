@@ -2,8 +2,8 @@
 
 Two generative models over hashed n-grams, one of target text and one of raw text that also
 holds an unwanted kind, give every document a weight: the ratio of its likelihoods.  N-grams
-that tell an unwanted kind by themselves also count alone, so that no amount of harmless text
-makes up for them.  Adding
+that tell an unwanted kind by themselves also count alone, passage by passage: no amount of
+harmless text makes up for them, and their chance occurrences don't add up over a long one.  Adding
 Gumbel noise to the log weights and taking the largest k samples k documents without
 replacement in proportion to their weights.
 """
@@ -34,6 +34,8 @@ ALLOWANCE = 0.005
 # An n-gram tells an unwanted kind if, less one standard error, its log odds against target text
 # are this large.
 TELLING = 2.0
+# Tokens in the passages over which telling n-grams are summed.
+PASSAGE = 200
 # Bytes in the stem of a word.  Stems find forms of a word that no label has.
 STEM = 5
 
@@ -47,8 +49,8 @@ KIND[ord("0"):ord("9") + 1] = 2
 KIND[[ord(c) for c in ".,;:"]] = 3
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Of each text, the buckets of its n-grams: (text numbers, buckets).
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets of all n-grams: (text numbers, buckets, token numbers).
 
     N-grams are lower-cased words, the stems of longer words, and the shapes of blank-separated
     tokens: the kinds of their first and last two bytes, and whether a token repeats the one
@@ -71,7 +73,10 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     longer = words.end - words.start > STEM
     stems = flat.hash_spans(spread.data, words.start[longer], words.start[longer] + STEM)
     buckets = np.concatenate([grams % np.uint64(BUCKETS), stems % np.uint64(BUCKETS) + np.uint64(BUCKETS)])
-    return np.concatenate([of_words, of_tokens, of_words[longer]]), buckets.astype(np.int64)
+    # Every word lies in a token.
+    token = np.searchsorted(tokens.start, words.start, side="right") - 1
+    token = np.concatenate([token, np.arange(len(tokens.start)), token[longer]])
+    return np.concatenate([of_words, of_tokens, of_words[longer]]), buckets.astype(np.int64), token
 
 
 def sketches(texts: pa.Array) -> np.ndarray:
@@ -119,7 +124,7 @@ def fit(labelled: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for part in flat.slices(batches):
-            text, bucket = features(part.column("text"))
+            text, bucket, _ = features(part.column("text"))
             once = np.unique(text * (2 * BUCKETS) + bucket)
             kinds = np.array(part.column("kind").to_pylist())
             for kind in set(kinds.tolist()):
@@ -169,7 +174,8 @@ def log_weights(docs: DataFrame, ratios: dict[str, tuple[np.ndarray, np.ndarray]
                 text_column: str = "text") -> DataFrame:
     """One row (id, log_weight) per row of ``docs``: its least log ratio over all unwanted kinds.
 
-    Of each kind counts the lesser of the whole text's ratio and that of its telling n-grams.
+    Of each kind counts the lesser of the whole text's ratio and that of the telling n-grams in its
+    worst passage.  Texts of any length are read whole.
     Null and empty texts have no n-grams and the weight of one, as has every text if nothing
     unwanted was labelled.
     """
@@ -187,8 +193,23 @@ def weigh(texts: pa.Array, ratios: dict[str, tuple[np.ndarray, np.ndarray]]) ->
     """The log weight of every text."""
     if not ratios:
         return np.zeros(len(texts))
-    text, bucket = features(texts)
-    return np.min([np.bincount(text, ratio[bucket], len(texts)) for both in ratios.values() for ratio in both], axis=0)
+    text, bucket, token = features(texts)
+    return np.min([found for overall, telling in ratios.values() for found in (
+        np.bincount(text, overall[bucket], len(texts)), _worst_passage(text, token, telling[bucket], len(texts)))], axis=0)
+
+
+def _worst_passage(text: np.ndarray, token: np.ndarray, ratio: np.ndarray, texts: int) -> np.ndarray:
+    """The least sum of ratios over ``PASSAGE`` tokens in a row of each text; of each token counts
+    its most telling n-gram."""
+    some = np.flatnonzero(ratio)
+    order = some[np.lexsort((ratio[some], token[some]))]
+    first = np.diff(token[order], prepend=-1) > 0
+    text, token, ratio = text[order][first], token[order][first], ratio[order][first]
+    sums = np.concatenate([[0], np.cumsum(ratio, dtype=np.float64)])
+    begin = np.maximum(np.searchsorted(token, token - PASSAGE + 1), np.searchsorted(text, text))
+    worst = np.zeros(texts)
+    np.minimum.at(worst, text, sums[1:] - sums[begin])
+    return worst
 
 
 def kth_largest(values: DataFrame, column: str, k: int) -> float:
@@ -209,7 +230,7 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
     return high
 
 
-def resample(docs: DataFrame, labelled: DataFrame, least_log_weight: float = -5.0, seed: int = 0,
+def resample(docs: DataFrame, labelled: DataFrame, least_log_weight: float = -6.0, seed: int = 0,
              id_column: str = "doc_id", text_column: str = "text", label_column: str | None = None) -> DataFrame:
     """One row (id, log_weight, key, kept) per row of ``docs``.
 

@@ -99,6 +99,16 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("ids, want", [((5, 9, 7), [5, 5, 5]), ((5, None, 7), [5, 5, 5]), ((3, 3, 7), [3, 3, 3])])
+def test_chains_through_any_id_are_one_component(spark, monkeypatch, ids, want):
+    # Fingerprints in a chain, each two bits from the next, and one far from all that shares an id.
+    prints = [(ids[0], 0b0), (ids[1], 0b11), (ids[2], 0b1111), (ids[0], -1)]
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, *args: docs)
+    table = spark.createDataFrame(prints, "doc_id long, fingerprint long")
+    found = {row.fingerprint: row.component_id for row in simhash.near_duplicates(table).collect()}
+    assert found == {0b0: want[0], 0b11: want[1], 0b1111: want[2], -1: ids[0]}
+
+
 def test_exact_duplicates(odd_docs, no_docs):
     found = exact_dedup.duplicate_groups(exact_dedup.digests(odd_docs)).collect()
     groups = {}
@@ -205,27 +215,48 @@ def test_cascade_is_exact(spark):
     assert wrong.count() == 0
 
 
-def test_schedule_stays_within_one_block():
-    counts = mixing.slot_counts({"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.01}, 200)
-    done = Counter()
-    for source, block, release, deadline, slot in mixing.schedule(counts):
-        assert release <= slot < deadline and block == done[source]
-        done[source] += 1
-        assert all(abs(done[name] - (slot + 1) * n / 200) < 1 for name, n in counts.items())
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.01}, {"a": 500_000 ** 0.5, **{f"s{k}": 50_000 ** 0.5 for k in range(20)}},
+    {"a": 1.0, "b": 1e-12}, {"a": 1 / 3, "b": 2 / 3}])
+def test_every_source_keeps_its_share(weights):
+    total, blocks = sum(weights.values()), 4000
+    slots = mixing.schedule({name: math.ceil(blocks * weight / total) + 1 for name, weight in weights.items()}, weights)
+    assert len({slot for found in slots.values() for _, _, slot in found}) == sum(map(len, slots.values()))
+    for name, found in slots.items():
+        assert all(release <= slot < due for release, due, slot in found)
+        share = weights[name] / total
+        for k, (_, _, slot) in enumerate(found):  # before and after each of its blocks
+            if slot < blocks:
+                assert abs(k - share * slot) < 1 + 1e-6 and abs(k + 1 - share * (slot + 1)) < 1 + 1e-6
 
 
 def test_mix_places_every_row(spark, odd_docs, no_docs):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").when(
         F.col("id") % 2 == 0, "small").alias("source"))
-    found = mixing.interleave(docs, {"big": 1.0, "small": 1.0}, block_rows=10).toPandas()
+    found = mixing.interleave(docs, {"big": 1.0, "small": 2.0}, blocks=60, turn_rows=10, turn_blocks=7).toPandas()
     assert len(found) == 3000 and found["position"].isna().sum() == 500
     mixed = found.dropna().sort_values("position")
     assert mixed["position"].is_unique
-    assert abs((mixed["source"].iloc[:800] == "small").sum() - 400) <= 10
+    # Blocks have 50 rows, and no stretch from the start is a block away from its share.
+    small = (mixed["source"] == "small").to_numpy().cumsum()[9:700:10]
+    assert np.abs(small - np.arange(10, 701, 10) * 2 / 3).max() < 50
     assert mixing.interleave(odd_docs, mixing.natural_weights(odd_docs)).count() == odd_docs.count()
     assert mixing.interleave(no_docs, mixing.natural_weights(no_docs)).count() == 0
 
 
+def test_tokens_of_long_runs():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = file.read()
+    split, _ = token_counts._encodings(ranks)
+    for blanks in (" " * 5000, "\n" * 3000, " \t\u00a0\u3000\r\n" * 900):
+        for text in (blanks, f"one{blanks}two", f"{blanks}!", f"one {blanks}", f"a{blanks}\x1c{blanks}\nb{blanks}"):
+            assert token_counts.count_tokens(text, ranks) == len(split.encode_ordinary(text))
+    per_blank = token_counts.count_tokens(" " * 2000, ranks) / 2000
+    assert token_counts.count_tokens(" " * 1_000_000 + "a", ranks) == pytest.approx(per_blank * 1_000_000, abs=2)
+    assert token_counts.count_tokens("a" * 1_000_000, ranks) > 0
+
+
 def test_token_histogram(spark, odd_docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
@@ -330,6 +361,19 @@ def test_few_insults_in_long_texts_weigh_enough(spark):
     assert found[0] > -5 and max(found[1:]) < -50
 
 
+def test_long_clean_texts_keep_their_weight(spark):
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(300)]
+    text = lambda n: " ".join(rng.choice(words, n))
+    rows = [(text(80), "target") for _ in range(300)] + [(text(80) + " nasty", "rude") for _ in range(60)]
+    ratios = quality.fit(spark.createDataFrame(rows, "text string, kind string"))
+    # A telling word now and then in a long text, and as often in one passage.
+    texts = [" nasty ".join(text(1000) for _ in range(30)), text(1000) + " nasty x" * 3, "nasty " + text(1000),
+             text(30000), "", None]
+    found = quality.weigh(pa.array(texts), ratios)
+    assert found[0] == pytest.approx(found[2]) and found[1] < 2 * found[0] < -6 and min(found[3:]) >= 0
+
+
 def test_near_copies_of_a_labelled_text_count_once(spark):
     long = " ".join(f"w{k}" for k in range(200))
     rows = [(f"{long} end{k}", "rude") for k in range(30)] + [("one two", "rude"), (None, "rude"), (long, "target")]
@@ -359,7 +403,9 @@ def test_pipeline_tells_documents_with_null_and_shared_ids_apart(spark, sf01):
     clean = [(None, text()), (None, text()), (1, text()), (1, text()), (2, text()), (3, text()), (4, near)]
     rows = clean + [(1, clean[2][1]), (3, benchmark), (None, benchmark + " end"), (2, near + "."), (5, near + "!")]
     docs = spark.createDataFrame([(*row, "web") for row in rows], "doc_id long, text string, source string")
+    docs = docs.withColumns({"position": F.lit(-1), "node": F.lit("x"), "kept": F.lit(False), "id": F.lit(0)})
     for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), sf01).count() == 0
         docs = stage(spark, docs, sf01).checkpoint()
     found = docs.collect()
     assert Counter((row.doc_id, row.text.rstrip(".!")) for row in found) == Counter(
