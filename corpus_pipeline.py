@@ -2,7 +2,10 @@
 
 Every stage takes (spark, docs, tables_dir) and returns the documents that go on, each
 written before the next one reads it.  Ids may be null or shared: a document is known by its
-id and text together.  Run it with ``run(spark, tables_dir)``.
+id and text together.  A null text counts as an empty one, texts of any length are read whole, and
+an empty table goes through as one.  All other columns are kept as they are, but for ``position``,
+which the last stage sets, and ``_document``, which the stages use.  Run it with
+``run(spark, tables_dir)``.
 """
 
 from __future__ import annotations
@@ -43,9 +46,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the ``position`` of every document in the mix of sources."""
+    """Set the ``position`` of every document in the mix of sources; null without a source."""
     # Equal rows need places of their own, so here every row gets a stored number.
-    rows = stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "numbered-documents")
+    rows = stored(docs.drop("position").withColumn(KEY, F.monotonically_increasing_id()), "numbered-documents")
     places = mixing.interleave(rows, mixing.natural_weights(rows), id_column=KEY, order=_key())
     return rows.join(places.select(KEY, "position"), KEY).drop(KEY)
 
