@@ -25,6 +25,9 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 IDENTIFIER = "[A-Za-z0-9+/_-]{16,}"
 SIZE = len(ALPHABET)
 
+SPANS = "array<struct<start:int,end:int,value:string>>"
+CHUNK = 256  # matches gathered at once
+
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches from left to right: an array of (start, end, value) with ``value`` the group.
@@ -36,8 +39,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     pieces = F.transform(F.split(text, pattern, -1), F.length)
     found = F.arrays_zip(pieces.alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("whole"),
                          F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    none = F.array().cast(SPANS)
 
     def add(state: Column, item: Column) -> Column:
         start = state["at"] + item["gap"]
@@ -45,8 +47,18 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(F.filter(found, lambda x: x["whole"].isNotNull()), begin, add,
-                        lambda state: state["spans"])
+    def add_chunk(found: Column, state: Column, number: Column) -> Column:
+        chunk = F.aggregate(F.slice(found, number * CHUNK + 1, CHUNK),
+                            F.struct(state["at"].alias("at"), none.alias("spans")), add)
+        return F.transform(F.array(chunk), lambda done: F.struct(done["at"].alias("at"), F.concat(
+            state["chunks"], F.array(done["spans"])).alias("chunks")))[0]
+
+    # An array is copied whenever it grows, so spans are gathered in chunks.  The matches go through a
+    # lambda's argument, so that they are found once.
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("chunks"))
+    spans = F.transform(F.array(F.filter(found, lambda x: x["whole"].isNotNull())), lambda found: F.aggregate(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(found) - 1, F.lit(0)) / CHUNK).cast("int")), begin,
+        lambda state, number: add_chunk(found, state, number), lambda state: F.flatten(state["chunks"])))[0]
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
@@ -66,9 +78,9 @@ def _span(match: Column, kind: int) -> Column:
 
 def pairs(value: Column) -> Column:
     """The pairs of neighbouring characters, as numbers from 0 to ``SIZE`` squared."""
-    place = lambda k: F.instr(F.lit(ALPHABET), F.substring(value, k, F.lit(1))) - 1
-    return F.transform(F.sequence(F.lit(1), F.length(value) - 1),
-                       lambda k: place(k) * SIZE + place(k + 1))
+    places = F.transform(F.split(value, "(?!^)(?!$)"), lambda x: F.instr(F.lit(ALPHABET), x) - 1)
+    count = F.length(value) - 1
+    return F.zip_with(F.slice(places, 1, count), F.slice(places, 2, count), lambda a, b: a * SIZE + b)
 
 
 def fit(samples: DataFrame, prior: float = 0.1) -> list[float]:
@@ -96,7 +108,8 @@ def scan(docs: DataFrame, samples: DataFrame | None = None, least_ratio: float =
     The default lies just above the scores of ordinary identifiers, long numbers among them.
     The models are trained from ``samples`` (see ``fit``); without them, from the corpus:
     secrets that the patterns find are random, all other identifiers ordinary.  Null and empty
-    texts have no spans.
+    texts have no spans, and an empty table gives an empty result.  Texts of any length are read whole,
+    in time in proportion to their length.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.select(F.col(id_column).alias("id"), rule_spans(text).alias("fixed"),

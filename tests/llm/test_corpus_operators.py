@@ -181,6 +181,13 @@ def test_secret_spans(spark, no_docs):
     assert secret_scan.scan(no_docs).count() == 0
 
 
+def test_places_of_many_secrets_in_one_text(spark):
+    text = "".join(f"é{'x' * (k % 7)} token={k:06d} AKIA{'B' * (k % 20)} " for k in range(1500)) + "z" * 100_000
+    found = secret_scan.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    for kind, pattern in enumerate((r"token=\d{6}", "AKIAB{16,}")):
+        assert [(x.start, x.end) for x in found if x.kind == kind] == [m.span() for m in re.finditer(pattern, text)]
+
+
 def test_short_random_secrets(spark):
     rng = np.random.default_rng(2)
     letters = list(secret_scan.ALPHABET[:62])
