@@ -40,6 +40,16 @@ def pivot_forms(cells: DataFrame, fields: list[tuple[int, str, T.DataType]],
     return wide.select("form_no", *out)
 
 
+def form_records(cells: DataFrame, master: list[tuple[int, str, T.DataType]],
+                 reserves: list[tuple[int, str, T.DataType]], as_of: str,
+                 key: str = "well_id") -> tuple[DataFrame, DataFrame]:
+    """The master row and the reserve row of every form, which share the ``key`` field of ``master``.
+    Reserve rows are dated ``as_of``; a form without reserve cells gives one without values."""
+    shared = [field for field in master if field[1] == key]
+    dated = pivot_forms(cells, shared + reserves, key).withColumn("fecha_registro", F.to_date(F.lit(as_of)))
+    return pivot_forms(cells, master, key), dated
+
+
 def reserve_forms(cells: DataFrame, wells: DataFrame, fields: dict[str, T.DataType]) -> DataFrame:
     """One reserve record per hand-typed form, with ``accepted`` and ``uploaded_at``.
 

@@ -3,10 +3,11 @@ picker and alerts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.config import GLOBAL_DEFAULTS, WELL_DEFAULTS
+from pumpjack.functions.grading import level_severity
 from pumpjack.functions.ordering import global_position
 
 
@@ -98,18 +99,28 @@ def dashboard(dim_well: DataFrame, snap: DataFrame, metrics: DataFrame, physics:
         F.col("maximum_rod_load"), F.col("minimum_rod_load"))
 
 
-def status_summary(levels: DataFrame, loads: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Value and grade per well for MTBF, uptime, kWh/bbl, volumetric efficiency, pump
-    fill and rod load (graded by its load band)."""
-    j = (levels.join(loads.select("well_id", "rod_load_level", "rod_load_label"), "well_id", "left")
-         .join(metrics.select("well_id", "rod_load_pct"), "well_id", "left"))
-    out = ["well_id"]
-    for m, name in [("kpi_mtbf", "mtbf"), ("kpi_uptime", "uptime"), ("kpi_kwh_bbl", "kwh_bbl"),
-                    ("kpi_vol_eff", "vol_eff"), ("pump_fill_monitor", "pump_fill")]:
-        out += [F.col(f"{m}_value").alias(name), F.col(f"{m}_level").alias(f"{name}_level")]
-    out += [F.col("rod_load_pct").alias("rod_load"), F.col("rod_load_level"),
-            F.col("rod_load_label")]
-    return j.select(*out)
+SUMMARY_METRICS = {"mtbf": "kpi_mtbf", "uptime": "kpi_uptime", "kwh_bbl": "kpi_kwh_bbl", "vol_eff": "kpi_vol_eff",
+                   "pump_fill": "pump_fill_monitor", "rod_load": "road_load"}
+
+
+def status_summary(graded: DataFrame, loads: DataFrame) -> DataFrame:
+    """For MTBF, uptime, kWh/bbl, volumetric efficiency, pump fill and rod load, each well's value,
+    target, variance and grade: level, label, severity and colour.
+
+    ``graded`` are the graded snapshot KPIs.  Rod load takes level, label and colour from its load
+    band, and variance and severity from its grade."""
+    def of(metric: str, column: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col(column)))
+
+    parts = {"": "value", "_target": "reference", "_variance": "variance", "_level": "level", "_label": "status",
+             "_colour": "colour"}
+    wide = graded.groupBy("well_id").agg(*[of(metric, column).alias(f"{name}{part}")
+                                           for name, metric in SUMMARY_METRICS.items() for part, column in parts.items()])
+    severity = lambda name: level_severity(F.col(f"{name}_level")).alias(f"{name}_severity")
+    wide = wide.select("*", *map(severity, SUMMARY_METRICS)).drop("rod_load_level", "rod_load_label", "rod_load_colour")
+    bands = loads.select("well_id", "rod_load_level", "rod_load_label", "rod_load_colour")
+    return wide.join(bands, "well_id", "left").select(
+        "well_id", *[f"{name}{part}" for name in SUMMARY_METRICS for part in (*parts, "_severity")])
 
 
 def fill_defaults(snap: DataFrame, targets: DataFrame, dim_well: DataFrame,

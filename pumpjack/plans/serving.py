@@ -81,9 +81,9 @@ def dashboard(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFra
 
 
 def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Value and grade per well for the six headline KPIs."""
+    """Value, target, variance and grade per well for the six headline KPIs."""
     w = Warehouse(spark, base_dir).keep("snapshot")
-    return serving.status_summary(_levels(w), _loads(w), w.metrics)
+    return serving.status_summary(grading.grade_snapshot_kpis(w.snapshot, w.targets, w.metrics), _loads(w))
 
 
 def fill_defaults_of(w: Warehouse) -> DataFrame:

@@ -45,6 +45,16 @@ def test_dashboard_and_summary_one_row_per_well(spark, base):
         assert set(ids) <= wells(spark, base)
 
 
+def test_summary_explains_its_grades(spark, base):
+    for row in serving.status_summary(spark, base).collect():
+        for name in ("mtbf", "uptime", "kwh_bbl", "vol_eff", "pump_fill", "rod_load"):
+            value, target, variance = (row[f"{name}{part}"] for part in ("", "_target", "_variance"))
+            assert (row[f"{name}_level"] == 7) == (value is None)
+            assert row[f"{name}_label"] and row[f"{name}_severity"] and row[f"{name}_colour"].startswith("#")
+            if value is not None and target:
+                assert abs(variance - (value - target) / target * 100) < 0.006
+
+
 def test_fill_defaults_leaves_no_gaps(spark, base):
     filled = serving.fill_defaults(spark, base)
     assert filled.count() == len(wells(spark, base))
