@@ -3,13 +3,16 @@
 The catalog is dealt into blocks of bounded size, each gathered into one array.  Every distinct
 name meets every block once and scores its entries with array functions inside that row, which
 keeps only the best few; the best of all blocks are then compared.  No pair rows are made, and a
-catalog of any size gives the same matches.
+catalog of any size gives the same matches.  Names that equal an entry are matched by a plain join
+first, and an entry whose words and length rule a match out is never compared letter by letter.
 
 Similarity is ``1 - levenshtein(a, b) / max(len a, len b)`` on lower-cased text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,15 @@ def similarity(a: Column, b: Column) -> Column:
         1 - F.levenshtein(a, b).cast("double") / longest)
 
 
+def most_similar(length_a: Column, length_b: Column) -> Column:
+    """The largest similarity that texts of these lengths can have: every missing letter is an edit."""
+    return F.coalesce(F.try_divide(F.least(length_a, length_b), F.greatest(length_a, length_b)), F.lit(0.0))
+
+
+def text_length(text: Column) -> Column:
+    return F.length(F.lower(F.coalesce(text, F.lit(""))))
+
+
 def words(text: Column) -> Column:
     plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "áéíóúüñ", "aeiouun")
     return F.array_distinct(F.filter(F.split(plain, r"[^a-z0-9]+"),
@@ -60,9 +72,18 @@ def match_weighted(names: DataFrame, catalog: DataFrame, block_rows: int = BLOCK
     Names without a match stay, with NULLs.
     """
     w_words, w_desc, w_name = MATCH_WEIGHTS
-    entries = catalog.withColumn("cat_words", words(F.col("cat_name")))
-    texts = names.select("name").distinct().withColumn("name_words", words(F.col("name")))
-    j = _with_blocks(texts, entries, ["cat_name", "description", "cat_words"], block_rows)
+    entries = catalog.withColumns({
+        "cat_words": words(F.col("cat_name")), "cat_length": text_length(F.col("cat_name")),
+        "text_length": text_length(F.col("description"))})
+    texts = names.select("name").distinct().withColumns({
+        "name_words": words(F.col("name")), "name_length": text_length(F.col("name"))})
+    j = _with_blocks(texts, entries, ["cat_name", "description", "cat_words", "cat_length", "text_length"], block_rows)
+
+    def hopeful(c):
+        """Without a common word, only similar texts can score enough."""
+        most = (w_desc * most_similar(F.col("name_length"), c["text_length"])
+                + w_name * most_similar(F.col("name_length"), c["cat_length"]))
+        return (most > MATCH_MIN_SCORE) | F.arrays_overlap("name_words", c["cat_words"])
 
     def score(c):
         shared = F.size(F.array_intersect(F.col("name_words"), c["cat_words"]))
@@ -72,7 +93,7 @@ def match_weighted(names: DataFrame, catalog: DataFrame, block_rows: int = BLOCK
                  + w_name * similarity(F.col("name"), c["cat_name"]))
         return F.struct(F.round(total, 6).alias("score"), c["cat_name"].alias("match"))
 
-    scored = F.filter(F.transform("cat", score), lambda s: s["score"] > MATCH_MIN_SCORE)
+    scored = F.filter(F.transform(F.filter("cat", hopeful), score), lambda s: s["score"] > MATCH_MIN_SCORE)
 
     def first_three(found: Column) -> Column:
         return F.slice(F.array_sort(found, lambda a, b: F.when(a["score"] > b["score"], -1)
@@ -101,11 +122,10 @@ CASCADE_TIERS = [
 def _tier_hit(field: str, kind: str):
     def hit(c):
         value = F.lower(F.trim(c[field]))
-        if kind == "exact":
-            return value == F.col("key")
         if kind == "contains":
             return (F.length("key") > 0) & value.contains(F.col("key"))
-        return similarity(F.col("key"), value) >= CASCADE_MIN_SIMILARITY
+        near = most_similar(text_length(F.col("key")), text_length(value)) >= CASCADE_MIN_SIMILARITY
+        return near & (similarity(F.col("key"), value) >= CASCADE_MIN_SIMILARITY)
     return hit
 
 
@@ -124,10 +144,18 @@ def match_cascade(names: DataFrame, catalog: DataFrame, block_rows: int = BLOCK_
     asks for entries that hold the whole name), and within a tier the best similarity, then the smaller
     column name.  Names with no hit stay, with NULLs."""
     texts = names.select("name").distinct().withColumn("key", F.lower(F.trim(F.col("name"))))
-    j = _with_blocks(texts, catalog, ["tag", "column_name", "cat_name"], block_rows)
+    ranked = [*enumerate(CASCADE_TIERS, start=1)]
+    entry = F.struct("tag", "column_name", "cat_name")
+    equal = reduce(DataFrame.union, [
+        catalog.withColumn("key", F.lower(F.trim(F.col(field)))).select("key", _tier_row(rank, tier, field)(entry).alias("best"))
+        for rank, (tier, field, kind) in ranked if kind == "exact"])
+    exact = texts.join(equal.groupBy("key").agg(F.min("best").alias("best")), "key").select("name", "best")
+    # Only names that equal no entry meet the whole catalog.
+    others = texts.where(F.col("name").isNotNull()).join(exact, "name", "left_anti")
+    j = _with_blocks(others, catalog, ["tag", "column_name", "cat_name"], block_rows)
     cands = [F.transform(F.filter("cat", _tier_hit(field, kind)), _tier_row(rank, tier, field))
-             for rank, (tier, field, kind) in enumerate(CASCADE_TIERS, start=1)]
+             for rank, (tier, field, kind) in ranked if kind != "exact"]
     best = (j.select("name", F.array_min(F.flatten(F.array(*cands))).alias("best"))
-            .groupBy("name").agg(F.min("best").alias("best")))
+            .groupBy("name").agg(F.min("best").alias("best"))).union(exact)
     return _to_all(names, best).select(
         "name_id", "name", *[F.col(f"best.{c}").alias(c) for c in ("tier", "column_name", "tag")])
