@@ -1,5 +1,7 @@
 """Readers and matchers on small inputs built here, odd rows included."""
 
+import re
+
 from pyspark.sql import types as T
 
 from pumpjack.operators import linkage
@@ -69,3 +71,52 @@ def test_matchers_keep_unmatched_and_empty_names(spark):
     assert cascade[1]["tier"] == "exact_name" and cascade[1]["column_name"] == "presion_cabezal"
     assert cascade[4]["tier"] is None
     assert len(cascade) == 4
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_matchers_equal_a_comparison_of_all_pairs(spark):
+    # Names and entries made up for the test, some alike by words, some by letters, some by neither.
+    entries = [("P1", "pump pressure", "pressure at the pump"), ("P2", "casing pressure", "gas in the casing"),
+               ("T1", "tank temperature", "oil in the tank"), ("S", "spm", "strokes"), ("X9", "a", "b"), ("", "", "")]
+    names = ["pump presure", "temperature", "PRESSURE AT THE PUMP", " spm ", "stroke", "x9", "zzzzzzzzzzzzzzzzzzzzzzzz", "", "p", "ta"]
+    table = spark.createDataFrame([*enumerate(names), (99, None)], "name_id long, name string")
+    catalog = spark.createDataFrame(entries, "tag string, column_name string, cat_name string")
+
+    def similarity(a, b):
+        longest = max(len(a), len(b))
+        return 1 - edits(a.lower(), b.lower()) / longest if longest else 0.0
+
+    def weighted(name):
+        scores = []
+        for _, entry, text in entries:
+            own, other = (set(re.findall("[a-z0-9]+", x.lower())) for x in (name, entry))
+            shared = len(own & other) / max(len(own), len(other), 1)
+            score = round(0.5 * shared + 0.35 * similarity(name, text) + 0.15 * similarity(name, entry), 6)
+            if score > 0.25:
+                scores.append((-score, entry))
+        return [entry for _, entry in sorted(scores)[:3]] + [None] * (3 - len(scores))
+
+    found = linkage.match_weighted(table, catalog.selectExpr("column_name AS cat_name", "cat_name AS description"), 2)
+    found = {row.name_id: [row.match, row.alternate_1, row.alternate_2] for row in found.collect()}
+    assert found == {**{k: weighted(name) for k, name in enumerate(names)}, 99: [None] * 3}
+
+    def cascade(name):
+        key, hits = name.strip().lower(), []
+        for rank, (tier, field, kind) in enumerate(linkage.CASCADE_TIERS):
+            for entry in entries:
+                value = entry[("tag", "column_name", "cat_name").index(field)]
+                text = value.strip().lower()
+                if {"exact": text == key, "contains": bool(key) and key in text, "similar": similarity(key, text) >= 0.65}[kind]:
+                    hits.append((rank, -similarity(key, value), entry[1], entry[0], tier))
+        return min(hits)[-1:1:-1] if hits else (None, None, None)
+
+    found = {row.name_id: (row.tier, row.tag, row.column_name) for row in linkage.match_cascade(table, catalog, 2).collect()}
+    assert found == {**{k: cascade(name) for k, name in enumerate(names)}, 99: (None, None, None)}
