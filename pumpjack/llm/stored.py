@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from pumpjack.session import run_dir, shared_dir
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder and read back.
+def stored(df: DataFrame, job: str, by: Sequence[str] = ()) -> DataFrame:
+    """``df`` written as Parquet to a new folder, in one part for each value of ``by``, and read back.
 
     Later steps read the files, so neither a lost executor nor a second use repeats the
     work behind them.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path, compression="zstd")
+    df.write.parquet(path, partitionBy=list(by) or None, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -109,8 +109,12 @@ def test_chains_through_any_id_are_one_component(spark, monkeypatch, ids, want):
     assert found == {0b0: want[0], 0b11: want[1], 0b1111: want[2], -1: ids[0]}
 
 
-def test_exact_duplicates(odd_docs, no_docs):
-    found = exact_dedup.duplicate_groups(exact_dedup.digests(odd_docs)).collect()
+@pytest.mark.parametrize("most_bits", [exact_dedup.MOST_BITS, 64])
+def test_exact_duplicates(odd_docs, no_docs, most_bits):
+    """With few bits to a filter, several filters share the work and give the same result."""
+    odd_docs = odd_docs.union(odd_docs.withColumn("text", F.concat("text", F.lit("!"))))
+    assert len(exact_dedup.may_repeat(exact_dedup.digests(odd_docs), most_bits).filters) == (2 if most_bits == 64 else 1)
+    found = exact_dedup.duplicate_groups(exact_dedup.digests(odd_docs), most_bits=most_bits).collect()
     groups = {}
     for row in odd_docs.collect():
         groups.setdefault(lowered(row.text), []).append(row.doc_id)
@@ -120,12 +124,24 @@ def test_exact_duplicates(odd_docs, no_docs):
         for own in ids:
             want[own, keep, len(ids), own == keep, hashlib.sha256(text.encode()).hexdigest()] += 1
     assert Counter(map(tuple, found)) == want
-    kept = exact_dedup.drop_duplicates(odd_docs)
+    kept = exact_dedup.drop_duplicates(odd_docs, most_bits=most_bits)
     assert kept.columns == odd_docs.columns
     assert sorted(lowered(row.text) for row in kept.collect()) == sorted(groups)
     assert exact_dedup.drop_duplicates(no_docs).count() == 0
 
 
+def test_few_unique_texts_count_as_repeated(spark):
+    """One text makes up a third of the rows; however small the filters, few others are taken for repeated."""
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.col("id")).cast("string").alias("text"))
+    known = exact_dedup.digests(docs)
+    for most_bits in (exact_dedup.MOST_BITS, 256):
+        repeats = exact_dedup.may_repeat(known, most_bits)
+        assert 10_000 <= repeats.pick(repeats.with_part(known, "text_sha256"), "text_sha256", repeated=True).count() < 10_500
+    sizes = exact_dedup.duplicate_groups(known).groupBy("keep_id", "group_size").count().where("group_size > 1").collect()
+    assert [tuple(row) for row in sizes] == [(29_997, 10_000, 10_000)]
+    assert exact_dedup.drop_duplicates(docs).count() == 20_001
+
+
 def test_contamination(spark, odd_docs, no_docs):
     words = [f"w{k}" for k in range(40)]
     items = [(1, " ".join(words[:20])), (2, "Short item"), (3, None), (4, ""), (10, " ".join(words[10:30]))]
