@@ -21,18 +21,21 @@ Level = tuple[Column, int]
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
     """Filters that tell the keys in ``listed`` from all others in ``universe``.
 
-    Both have a column ``key`` without nulls or repeats.
+    Both have a column ``key`` without nulls or repeats.  Each level has enough bits that about as
+    many other keys pass as it holds, so a huge corpus doesn't make the next one large.  A filter has
+    2^28 bits at most; with up to some 50 million listed keys the levels still shrink to nothing.
     """
     inside, outside, levels = listed, universe.join(listed, "key", "left_anti"), []
+    count, others = listed.count(), universe.count()
     while True:
-        seed, count = len(levels), inside.count()
+        seed = len(levels)
         if not count:
             return levels
-        bits = bloom.filter_size(count)
+        bits = bloom.filter_size(count, bits_per_key=max(16, round(bloom.HASHES * (others / count) ** (1 / bloom.HASHES))))
         cells = inside.select(F.explode(F.array(*bloom.places(F.col("key"), bits, seed))).alias("cell"))
         levels.append((bloom.with_bits(cells, bits), bits))
         passed = checkpointed(outside.where(bloom.may_contain(levels[-1][0], F.col("key"), bits, seed)))
-        inside, outside = passed, inside
+        inside, outside, count, others = passed, inside, passed.count(), count
 
 
 def is_listed(levels: list[Level], key: Column) -> Column:

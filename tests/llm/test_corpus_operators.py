@@ -236,6 +236,9 @@ def test_cascade_is_exact(spark):
     assert len(cascade) > 1
     wrong = universe.where(url_filter.is_listed(cascade, F.col("key")) != (F.col("key").cast("int") % 7 == 0))
     assert wrong.count() == 0
+    # The fewer keys are listed, the more bits each gets, and hardly any other passes.
+    few = url_filter.build_cascade(universe.where("int(key) % 5000 = 0"), universe)
+    assert few[0][1] >= 4 * 3 * (20000 / 4) ** (1 / 3) and len(few) <= 3
 
 
 @pytest.mark.parametrize("weights", [
