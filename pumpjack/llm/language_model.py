@@ -25,7 +25,7 @@ from pumpjack.llm import flat
 from pumpjack.llm.stored import stored
 
 DEPTH = 4  # bytes of context
-BLOCK_BYTES = 32 << 20  # text in a block
+BLOCK_BYTES = 16 << 20  # text in a block; a task holds its distinct n-grams too, a few hundred MB
 PART_GRAMS = 1 << 19  # distinct n-grams in one part of the tree
 END = 1  # the key of the token that ends every document
 WORD, GRAM = 0, 1
