@@ -25,8 +25,9 @@ from pumpjack.llm import flat
 from pumpjack.llm.stored import stored
 
 DEPTH = 4  # bytes of context
-BLOCK_BYTES = 32 << 20  # text in a block
+BLOCK_BYTES = 16 << 20  # text in a block
 PART_GRAMS = 1 << 19  # distinct n-grams in one part of the tree
+PIECE_GRAMS = 1 << 16  # of them, handled at once; the work arrays take about 1 KB for each
 END = 1  # the key of the token that ends every document
 WORD, GRAM = 0, 1
 
@@ -67,9 +68,13 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def pack(docs: DataFrame) -> DataFrame:
     """Blocks of documents (``id``, ``text``, ``train``), each with its distinct keys.
 
-    ``keys`` has an array for words and one for n-grams, ``counts`` how often each occurs in
-    the block's training texts.
+    A block has one row for every text, and one of a ``kind`` for every word and n-gram in them:
+    the ``key`` and how often it occurs in the block's training texts.  As no row holds more than
+    that, Spark reads, writes and shuffles blocks piece by piece.
     """
+    names = ["block", "id", "text", "kind", "key", "n"]
+    id_type = docs.schema["id"].dataType
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
         for block in flat.slices(batches, limit=BLOCK_BYTES):
@@ -78,17 +83,24 @@ def pack(docs: DataFrame) -> DataFrame:
                 train = part.column("train").to_numpy(zero_copy_only=False).astype(np.float64)
                 for kind, (text, key) in enumerate((tokens(part.column("text")), grams(part.column("text")))):
                     found[kind].append(_summed(key, train[text]))
-            sums = [_summed(*(np.concatenate(x) for x in zip(*parts))) for parts in found]
-            arrays = [pa.array([number]),
-                      *[pa.ListArray.from_arrays([0, len(x)], x) for x in block.select(["id", "text"]).columns],
-                      *[pa.array([[x[k] for x in sums]], pa.list_(pa.list_(pa.int64()))) for k in (0, 1)]]
-            yield pa.RecordBatch.from_arrays(arrays, ["block", "ids", "texts", "keys", "counts"])
+                n = part.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, number)), part.column("id"), part.column("text"), pa.nulls(n, pa.int32()),
+                     pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
+            for kind, parts in enumerate(found):
+                keys, counts = _summed(*(np.concatenate(x) for x in zip(*parts)))
+                order = np.argsort(keys)  # neighbours compress well
+                for some in np.split(order, range(PIECE_GRAMS, len(order), PIECE_GRAMS)):
+                    n = len(some)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(n, number)), pa.nulls(n, block.column("id").type),
+                         pa.nulls(n, block.column("text").type), pa.array(np.full(n, kind, np.int32)),
+                         pa.array(keys[some]), pa.array(counts[some])], names)
             number += 1
 
-    kind = docs.schema["id"].dataType.simpleString()
     return stored(docs.select("id", "text", "train").mapInArrow(
-        task, f"block bigint, ids array<{kind}>, texts array<string>, keys array<array<bigint>>, "
-              "counts array<array<bigint>>"), "language-model-blocks")
+        task, f"block bigint, id {id_type.simpleString()}, text string, kind int, key bigint, n bigint"),
+        "language-model-blocks")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -162,6 +174,23 @@ def deep_chances(gram: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.nd
     return chance.reshape(-1, 8), seen.reshape(-1, 8), levels[-1]
 
 
+def whole_contexts(batches: Iterable[pa.RecordBatch], most: int = PIECE_GRAMS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted n-grams and their counts in pieces of about ``most``, all that share the last two bytes
+    of context in one."""
+    gram = count = np.zeros(0, np.int64)
+    shift = 8 * (DEPTH - 1)
+    for batch in batches:
+        gram = np.append(gram, batch.column("key").to_numpy())
+        count = np.append(count, batch.column("n").to_numpy())
+        if len(gram) >= most:
+            cut = np.searchsorted(gram, gram[-1] >> shift << shift)  # the last context may go on
+            if cut:
+                yield gram[:cut], count[:cut]
+                gram, count = gram[cut:], count[cut:]
+    if len(gram):
+        yield gram, count
+
+
 def price_grams(counts: DataFrame) -> DataFrame:
     """The log10 probability (``key``, ``value``) of the last byte of each n-gram in ``counts``."""
     counts = stored(counts, "language-model-ngrams")
@@ -169,26 +198,22 @@ def price_grams(counts: DataFrame) -> DataFrame:
     context = F.shiftright("key", 8 * (DEPTH - 1))
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        gram = table.column("key").to_numpy()
-        chance, seen, level = deep_chances(gram, table.column("n").to_numpy())
-        # Unseen contexts are marked by a chance of zero.
-        chances = pa.FixedSizeListArray.from_arrays(pa.array(np.where(seen, chance, 0).ravel()), 8)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(gram), chances.cast(pa.list_(pa.float64())), *[pa.nulls(len(gram), x) for x in (
-                pa.int64(), pa.float64(), pa.float64(), pa.float64())]], names)
-        node = (level.node >> 16 << 8) | (level.node & 255)
-        at, distinct = pd.factorize(node)
-        sums = [np.bincount(at, x, len(distinct)) for x in (level.zeros, level.ones, level.weighted)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.list_(pa.float64())),
-             pa.array(distinct), *map(pa.array, sums)], names)
+        for gram, count in whole_contexts(batches):
+            chance, seen, level = deep_chances(gram, count)
+            # Unseen contexts are marked by a chance of zero.
+            chances = pa.FixedSizeListArray.from_arrays(pa.array(np.where(seen, chance, 0).ravel()), 8)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(gram), chances.cast(pa.list_(pa.float64())), *[pa.nulls(len(gram), x) for x in (
+                    pa.int64(), pa.float64(), pa.float64(), pa.float64())]], names)
+            node = (level.node >> 16 << 8) | (level.node & 255)
+            at, distinct = pd.factorize(node)
+            sums = [np.bincount(at, x, len(distinct)) for x in (level.zeros, level.ones, level.weighted)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.list_(pa.float64())),
+                 pa.array(distinct), *map(pa.array, sums)], names)
 
     names = ["key", "chances", "node", "zeros", "ones", "weighted"]
-    priced = stored(counts.repartition(parts, context).mapInArrow(
+    priced = stored(counts.repartition(parts, context).sortWithinPartitions("key").mapInArrow(
         subtrees, "key bigint, chances array<double>, node bigint, zeros double, ones double, weighted double"),
         "language-model-subtrees")
 
@@ -228,8 +253,7 @@ def score(docs: DataFrame, train: str = "true", id_column: str = "doc_id",
                               F.coalesce(F.expr(train), F.lit(False)).alias("train")))
 
     def listed(kind: int) -> DataFrame:
-        both = F.arrays_zip(F.get("keys", F.lit(kind)).alias("key"), F.get("counts", F.lit(kind)).alias("n"))
-        return blocks.select("block", F.explode(both).alias("x")).select("block", "x.key", "x.n")
+        return blocks.where(F.col("kind") == kind).select("block", "key", "n")
 
     # A word's count goes to all its blocks; the first of them counts the word as distinct.
     same = Window.partitionBy("key")
@@ -241,8 +265,12 @@ def score(docs: DataFrame, train: str = "true", id_column: str = "doc_id",
         "block", F.lit(GRAM).alias("kind"), "key", "value", F.lit(False).alias("first"))
 
     kind = docs.schema[id_column].dataType.simpleString()
-    scored = stored(blocks.select("block", "ids", "texts").groupBy("block").cogroup(
-        words.union(found).withColumnRenamed("block", "owner").groupBy("owner")).applyInArrow(
+    texts = blocks.where("kind is null").select("block", "id", "text")
+    # A task takes a few blocks, however many there are.
+    parts = max(1, texts.select("block").distinct().count())
+    values = words.union(found).withColumnRenamed("block", "owner")
+    scored = stored(texts.repartition(parts, "block").groupBy("block").cogroup(
+        values.repartition(parts, "owner").groupBy("owner")).applyInArrow(
             _score_block, f"id {kind}, n_tokens bigint, n_known bigint, known_score double, score double, "
                           "n_bytes bigint, distinct bigint, seen bigint"), "language-model-scores")
     totals = scored.agg(F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct"),
@@ -269,20 +297,16 @@ def _score_block(block: pa.Table, values: pa.Table) -> pa.Table:
     first = values.column("first").to_numpy()
     new, seen = int(first.sum()), int(value[first].sum())
     results = []
-    for row in range(block.num_rows):
-        ids, texts = (block.column(x).chunk(0) if block.column(x).num_chunks == 1 else
-                      block.column(x).combine_chunks() for x in ("ids", "texts"))
-        batch = pa.RecordBatch.from_arrays([ids[row].values, texts[row].values], ["id", "text"])
-        for part in flat.slices([batch]):
-            n = part.num_rows
-            text, token = tokens(part.column("text"))
-            count = lookup(tables[WORD], token)
-            place, gram = grams(part.column("text"))
-            sums = [np.bincount(text, minlength=n), np.bincount(text, count > 0, n).astype(np.int64),
-                    np.bincount(text, np.log10(count + 0.1), n),
-                    np.bincount(place, lookup(tables[GRAM], gram), n), np.bincount(place, minlength=n),
-                    np.append(new, np.zeros(n - 1, np.int64)), np.append(seen, np.zeros(n - 1, np.int64))]
-            new = seen = 0
-            results.append(pa.Table.from_arrays([part.column("id"), *map(pa.array, sums)], [
-                "id", "n_tokens", "n_known", "known_score", "score", "n_bytes", "distinct", "seen"]))
+    for part in flat.slices(block.combine_chunks().to_batches()):
+        n = part.num_rows
+        text, token = tokens(part.column("text"))
+        count = lookup(tables[WORD], token)
+        place, gram = grams(part.column("text"))
+        sums = [np.bincount(text, minlength=n), np.bincount(text, count > 0, n).astype(np.int64),
+                np.bincount(text, np.log10(count + 0.1), n),
+                np.bincount(place, lookup(tables[GRAM], gram), n), np.bincount(place, minlength=n),
+                np.append(new, np.zeros(n - 1, np.int64)), np.append(seen, np.zeros(n - 1, np.int64))]
+        new = seen = 0
+        results.append(pa.Table.from_arrays([part.column("id"), *map(pa.array, sums)], [
+            "id", "n_tokens", "n_known", "known_score", "score", "n_bytes", "distinct", "seen"]))
     return pa.concat_tables(results)

@@ -342,6 +342,26 @@ def test_context_trees_give_the_ratio_of_weighted_probabilities(spark):
     assert math.isclose(found.score, total, rel_tol=1e-6)
 
 
+def test_language_model_packs_no_row_larger_than_a_text(spark):
+    docs = spark.sql("SELECT id, string(id % 7) || ' words' AS text, true AS train FROM range(0, 300, 1, 2)")
+    packed = language_model.pack(docs)
+    assert not [field.name for field in packed.schema if field.dataType.typeName() == "array"]
+    assert packed.where("kind is null").count() == 300
+    words = packed.where(packed.kind == language_model.WORD).groupBy("key").sum("n").collect()
+    assert len(words) == 9 and sum(row[1] for row in words) == 900
+
+
+def test_language_model_takes_whole_contexts_in_pieces():
+    context, rest = np.divmod(np.arange(5000), 100)
+    grams = (context << 24) + rest
+    batches = pa.Table.from_arrays([pa.array(grams), pa.array(grams + 1)], ["key", "n"]).to_batches(70)
+    pieces = list(language_model.whole_contexts(batches, 250))
+    assert max(len(gram) for gram, _ in pieces) <= 400
+    assert all(len(gram) % 100 == 0 for gram, _ in pieces)
+    assert np.array_equal(np.concatenate([gram for gram, _ in pieces]), grams)
+    assert np.array_equal(np.concatenate([count for _, count in pieces]), grams + 1)
+
+
 def test_language_model_on_odd_rows(odd_docs, no_docs):
     found = language_model.score(odd_docs, train="doc_id < 9").collect()
     assert len(found) == odd_docs.count() and all(math.isfinite(x.score) and x.score < 0 for x in found)
