@@ -128,27 +128,28 @@ def pivot_tags(landing: DataFrame, tag_map: DataFrame, wells: DataFrame,
     e.g. ``'minute'``).  Unknown wells and unmapped tags are dropped; repeated values of
     a tag in a bucket take the largest (``on`` if any for the motor state).
 
-    Each measure is parsed once.  Numeric tags go through Spark's pivot with the column
-    list given (no extra job to find it): an aggregate by (well, time, column) and a
-    placement aggregate, both hash-based with partial aggregation before the shuffle.
+    Each measure is parsed once.  Numeric tags are placed by one hash aggregate with a buffer for
+    every reading, not for every tag of it, so partial aggregation takes little memory and leaves
+    few rows to shuffle.  The tag's place is a number found once, in the small catalog.
     Text tags (dynamometer cards, a few percent of rows) are pivoted on their own, since
     the largest text cannot use hash aggregation, and joined back by key.
     """
-    tags = bounded_broadcast(tag_map.select("var_id", "column_name"))
+    place = F.array_position(F.array(*map(F.lit, NUMBER_COLUMNS)), F.col("column_name"))
+    tags = bounded_broadcast(tag_map.select("var_id", "column_name", place.alias("place")))
     known = bounded_broadcast(wells.select(F.col("well_id").alias("unit_id")).distinct())
     rows = (landing.join(known, "unit_id", "left_semi").join(tags, "var_id")
             .transform(with_event_ts).where(F.col("event_ts").isNotNull()))
     ts = F.date_trunc(bucket, "event_ts").cast("timestamp_ntz") if bucket else F.col("event_ts")
     keys = ["well_id", "timestamp_lectura"]
     rows = rows.select(F.col("unit_id").alias("well_id"), ts.alias("timestamp_lectura"),
-                       "column_name", "measure")
+                       "column_name", "place", "measure")
     name = F.col("column_name")
     number = measure_number(F.col("measure"))
     # Counters only take whole numbers; anything else is unreadable for them.
     number = F.when(~name.isin(WHOLE_COLUMNS) | (number == F.floor(number)), number)
-    numbers = (rows.where(~name.isin(TEXT_COLUMNS)).select(*keys, "column_name",
-                                                          number.alias("num"))
-               .groupBy(*keys).pivot("column_name", NUMBER_COLUMNS).agg(F.max("num")))
+    numbers = (rows.where(~name.isin(TEXT_COLUMNS)).select(*keys, "place", number.alias("num"))
+               .groupBy(*keys).agg(*[F.max(F.when(F.col("place") == k, F.col("num"))).alias(c)
+                                     for k, c in enumerate(NUMBER_COLUMNS, 1)]))
     texts = (rows.where(name.isin(TEXT_COLUMNS))
              .select(*keys, "column_name",
                      F.when(F.trim("measure") != "", F.col("measure")).alias("txt"))

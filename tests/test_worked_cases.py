@@ -12,6 +12,7 @@ from pumpjack.operators.readings import latest_readings
 from pumpjack.operators.rollups import counter_deltas
 from pumpjack.plans import ingest
 from pumpjack.plans import quality as quality_jobs
+from pumpjack.sources.store import Store
 from pumpjack.sources.tables import READING_COLUMNS, SCHEMAS, Tables
 
 
@@ -123,12 +124,26 @@ def test_reruns_in_one_folder_add_nothing(spark, sf001, tmp_path):
         counts = []
         for _ in range(2):
             job(spark, sf001, f"{folder}/{name}")
-            counts.append([spark.read.parquet(f"{folder}/{name}/{table}").count() for table in tables])
+            stored = (Store(spark, f"{folder}/{name}").read if name == "payloads" else
+                      lambda table: spark.read.parquet(f"{folder}/{name}/{table}"))
+            counts.append([stored(table).count() for table in tables])
         assert counts[0] == counts[1]
     first, second = (ingest.upsert_readings(spark, sf001, f"{folder}/readings") for _ in range(2))
     assert first.exceptAll(second).count() == 0
 
 
+def test_pivot_groups_numbers_by_reading_only(spark):
+    landed = spark.sql("SELECT 1L AS unit_id, int(id % 3) AS var_id, string(id) AS measure, '10:00:00' AS modtime, "
+                       "timestamp_ntz '2025-09-01 00:00:00' AS moddate FROM range(9)")
+    tags = spark.sql("SELECT * FROM VALUES (0, 'pip'), (1, 'spm_promedio'), (2, 'surface_rod_load') "
+                     "AS t(var_id, column_name)")
+    found = landing.pivot_tags(landed, tags, spark.sql("SELECT 1L AS well_id"))
+    row = found.first()
+    assert (row["pip"], row["spm_promedio"], row["surface_rod_load"]) == (6.0, 7.0, "8")
+    # Spark's own pivot of numbers first keeps a group for every tag of every reading.
+    assert "pivotfirst" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_newest_readings_need_no_shuffle_of_all_readings(spark, sf001):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
