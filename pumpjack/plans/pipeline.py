@@ -66,9 +66,9 @@ def full_reporting_rebuild(spark: SparkSession, base_dir: str, out_dir: str | No
     big = ["well_id", "timestamp_lectura"]
     landed = out.save("landing_readings",
                       landing.pivot_tags(w.t.scada_landing, w.t.tag_map, w.wells).withColumn("date", day),
-                      ["date"], big).drop("date")
+                      ["date"]).drop("date")
     readings = out.save("readings", merge_with_cards(w.readings.unionByName(landed)).withColumn("date", day),
-                        ["date"], big).drop("date")
+                        ["date"]).drop("date")
     # Every later step reads the written readings, not the raw table.
     w.readings = w.merged = readings
     out.save("dq_results", quality.range_verdicts(readings).withColumn("date", day), ["date"],

@@ -77,3 +77,17 @@ def test_stopped_poll_is_repeated(spark, sf001, tmp_path, monkeypatch):
             pipeline.polling_cycle(spark, sf001, state)
     again = pipeline.polling_cycle(spark, sf001, state).toPandas()
     assert again.sort_values("well_id").reset_index(drop=True).equals(whole.sort_values("well_id").reset_index(drop=True))
+
+
+def test_rebuild_computes_each_reading_once(spark, sf001, tmp_path, monkeypatch):
+    """Dealing rows by range samples them first, which would compute the readings twice."""
+    ranged = []
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", lambda df, *cols: ranged.append(cols) or df)
+
+    def stop(readings):
+        raise InterruptedError
+
+    monkeypatch.setattr(pipeline.quality, "range_verdicts", stop)
+    with pytest.raises(InterruptedError):
+        pipeline.full_reporting_rebuild(spark, sf001, str(tmp_path))
+    assert not ranged
