@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +82,8 @@ def _pieces(text: str, run: re.Pattern) -> Iterator[list[str]]:
 
 
 def _counted(counts: Counter[str]) -> pa.RecordBatch:
-    words = [word.translate(LOWER) for word in counts]
-    return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+    words = pc.ascii_lower(pa.array(counts, pa.string()))
+    return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
 
 
 def split_letters(words: list[str]) -> Letters:

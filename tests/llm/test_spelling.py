@@ -65,3 +65,13 @@ def test_long_texts_are_cut_between_words():
     run = re.compile("[a-z]{7,}")
     assert sum(map(len, spelling._pieces(text, run))) == 300_000
     assert [*spelling._pieces("x" * 3_000_000, run)] == [["x" * 3_000_000]]
+
+
+def test_only_ascii_letters_are_lowered_and_all_words_at_once():
+    class Word(str):
+        def translate(self, table):
+            raise AssertionError("words are lowered one by one")
+
+    counts = Counter({Word("ÀBÇDÉFGÿ"): 2, Word("àbçdéfgÿ"): 1, Word("ABCXYZabcxyz"): 3})
+    assert spelling._counted(counts).to_pydict() == {"word": ["ÀbÇdÉfgÿ", "àbçdéfgÿ", "abcxyzabcxyz"], "n": [2, 1, 3]}
+    assert spelling._counted(Counter()).num_rows == 0
