@@ -102,15 +102,19 @@ def _sums(letters: Letters) -> tuple[np.ndarray, np.ndarray]:
     return factor, before
 
 
-def _cells(value: np.ndarray, length: np.ndarray, filters: Filters) -> tuple[np.ndarray, np.ndarray]:
-    """The block of each word hash, and its four bits there."""
-    value = flat.scrambled(value)
+def _blocks(value: np.ndarray, length: np.ndarray, filters: Filters) -> np.ndarray:
+    """The block of each scrambled word hash."""
     kind = np.minimum(length, LONG)
     block = (value >> np.uint64(32)) * filters.blocks[kind] >> np.uint64(32)
+    return (block + filters.first[kind]).astype(np.int64)
+
+
+def _bits(value: np.ndarray) -> np.ndarray:
+    """The four bits of each scrambled word hash in its block."""
     bits = np.zeros(len(value), np.uint64)
     for shift in (0, 6, 12, 18):
         bits |= np.uint64(1) << (value >> np.uint64(shift) & np.uint64(63))
-    return (block + filters.first[kind]).astype(np.int64), bits
+    return bits
 
 
 def plan_filters(vocabulary: DataFrame) -> Filters:
@@ -140,7 +144,11 @@ def edits(words: list[str], alphabet: list[int], filters: Filters, first: int,
     length = letters.length[letters.word]
 
     def listed(at: np.ndarray, value: np.ndarray, length: np.ndarray, letter: str) -> Iterator[tuple[int, str]]:
-        block, bits = _cells(value, length, filters)
+        value = flat.scrambled(value)
+        block = _blocks(value, length, filters)
+        # Most words fail at the first of their bits, so all else is only looked at for the others.
+        some = np.flatnonzero(part.take(block - first, mode="clip") >> (value & np.uint64(63)) & np.uint64(1))
+        at, block, bits, length = at[some], block[some], _bits(value[some]), length[some]
         here = (block >= first) & (block < first + len(part)) & (filters.blocks[np.minimum(length, LONG)] > 0)
         at, block, bits = at[here], block[here], bits[here]
         for k in at[part[block - first] & bits == bits].tolist():
@@ -177,8 +185,9 @@ def near_words(vocabulary: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataF
         for batch in batches:
             letters = split_letters(batch.column("word").to_pylist())
             _, before = _sums(letters)
-            block, bits = _cells(before[letters.start + letters.length] - before[letters.start], letters.length, filters)
-            yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(bits.view(np.int64))], ["block", "bits"])
+            value = flat.scrambled(before[letters.start + letters.length] - before[letters.start])
+            block = pa.array(_blocks(value, letters.length, filters))
+            yield pa.RecordBatch.from_arrays([block, pa.array(_bits(value).view(np.int64))], ["block", "bits"])
 
     words = vocabulary.select("word")
     alphabet = sorted(row.code for row in words.mapInArrow(codes, "code int").distinct().collect())

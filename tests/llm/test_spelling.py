@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from pumpjack.llm import spelling
@@ -75,3 +76,14 @@ def test_only_ascii_letters_are_lowered_and_all_words_at_once():
     counts = Counter({Word("ÀBÇDÉFGÿ"): 2, Word("àbçdéfgÿ"): 1, Word("ABCXYZabcxyz"): 3})
     assert spelling._counted(counts).to_pydict() == {"word": ["ÀbÇdÉfgÿ", "àbçdéfgÿ", "abcxyzabcxyz"], "n": [2, 1, 3]}
     assert spelling._counted(Counter()).num_rows == 0
+
+
+def test_most_edits_are_dropped_at_their_first_bit(monkeypatch):
+    words = ["".join(random.Random(k).choices("abcdefgh", k=8)) for k in range(200)]
+    filters = spelling.Filters(np.zeros(spelling.LONG + 1, np.uint64), np.full(spelling.LONG + 1, 100, np.uint64))
+    looked_at, bits = [], spelling._bits
+    monkeypatch.setattr(spelling, "_bits", lambda value: looked_at.extend(value) or bits(value))
+    search = lambda part: [*spelling.edits(words, [*b"abcdefgh"], filters, 0, part)]
+    assert search(np.zeros(100, np.uint64)) == [] and not looked_at
+    every = search(np.full(100, 2**64 - 1, np.uint64))
+    assert len(every) == len(looked_at) and all(near(words[k], word) for k, word in every)
